@@ -47,4 +47,4 @@ def hour_start(moment: str) -> Column:
 
 def day_name(weekday: Column) -> Column:
     """The short English name of a weekday number, Monday being 0."""
-    return F.lit(list(DAY_NAMES))[weekday]
+    return F.get(F.lit(list(DAY_NAMES)), weekday)

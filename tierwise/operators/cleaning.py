@@ -78,6 +78,14 @@ def broken_rule(rules: TradeRules = DEFAULT_RULES) -> Column:
     return F.when(~_is_product(rules), SERVICE_CODE).when(~_is_priced(), BAD_PRICE)
 
 
+def first_position(order: Sequence[str]) -> Column:
+    """Aggregate: the ``order`` columns of a group's first row, as a struct."""
+    if len(order) > 1:
+        return F.min(F.struct(*order))
+    # The minimum of a plain column, unlike that of a struct, needs no sort.
+    return F.struct(*[F.min(name).alias(name) for name in order])
+
+
 def distinct_lines(lines: DataFrame, order: Sequence[str] = LEDGER_ORDER) -> DataFrame:
     """Keep the first row of each set of repeats, with the size of the set in ``copies``.
 
@@ -86,12 +94,9 @@ def distinct_lines(lines: DataFrame, order: Sequence[str] = LEDGER_ORDER) -> Dat
     """
     require_line_columns(lines, order)
     content = [name for name in lines.columns if name not in order]
-    if len(order) > 1:
-        first = F.min(F.struct(*order))
-    else:
-        # The minimum of a plain column, unlike that of a struct, needs no sort.
-        first = F.struct(*[F.min(name).alias(name) for name in order])
-    grouped = lines.groupBy(*content).agg(first.alias("_first"), F.count("*").alias("copies"))
+    grouped = lines.groupBy(*content).agg(
+        first_position(order).alias("_first"), F.count("*").alias("copies")
+    )
     return grouped.select("_first.*", *content, "copies")
 
 

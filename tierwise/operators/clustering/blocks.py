@@ -4,43 +4,45 @@ Some validity scores are defined over all pairs. No pair is ever emitted: a task
 blocks, reduces their distance matrix on the spot and returns a few numbers per row.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.tasks import apply_to_matches
-from tierwise.runtime import lookup_table
+from tierwise.operators.tasks import apply_to_matches, dealt, repeated
 
 # The number of rows in a block.
-BLOCK_ROWS = 20_000
-# The asking side of a small labelling is still cut into a few blocks, to occupy the cores.
-_SMALL_BLOCK_ROWS, _SMALL_BLOCKS = 3_000, 8
-
-
-def compare_blocks(
-    rows: DataFrame,
-    query_hash: Column,
-    target_hash: Column,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call ``compare`` on each block of queries and each block of targets of the same ``run``.
-
-    Every row is both a query and a target; the two hashes choose its block on either side.
-    """
-    needed = F.ceil(F.count("*") / BLOCK_ROWS)
-    few = F.least(F.ceil(F.count("*") / _SMALL_BLOCK_ROWS), F.lit(_SMALL_BLOCKS))
-    layout = lookup_table(
-        rows.groupBy("run").agg(F.greatest(needed, few).alias("queries"), needed.alias("targets"))
-    )
-    calls = layout.agg(F.sum(F.col("queries") * F.col("targets"))).first()[0] or 0
-
-    def side(own: str, own_hash: Column, opposite: str) -> DataFrame:
-        every_opposite = F.explode(F.sequence(F.lit(0).cast("long"), F.col(opposite) - 1))
-        blocked = rows.join(layout, "run").withColumn(own, F.pmod(own_hash, F.col(own)))
-        return blocked.withColumn(opposite, every_opposite)
-
-    asking, searched = side("queries", query_hash, "targets"), side("targets", target_hash, "queries")
-    return apply_to_matches(asking, searched, layout.columns, calls, compare, schema)
+BLOCK_ROWS = 30_000
+# With few runs, the asking side is cut finer so that every core gets about this many calls.
+_CALLS_PER_CORE = 4
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """How to cut ``runs`` labellings of at most ``longest`` rows each."""
+
+    runs: int
+    longest: int
+
+    def compare(
+        self,
+        rows: DataFrame,
+        query_hash: Column,
+        target_hash: Column,
+        compute: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call ``compute`` on each block of queries and each block of targets of the same ``run``.
+
+        Every row is both a query and a target; the two hashes choose its block on either side.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        targets = max(math.ceil(self.longest / BLOCK_ROWS), 1)
+        queries = max(targets, math.ceil(_CALLS_PER_CORE * cores / max(self.runs * targets, 1)))
+        asking = repeated(dealt(rows, "queries", queries, query_hash), "targets", targets)
+        searched = repeated(dealt(rows, "targets", targets, target_hash), "queries", queries)
+        calls = self.runs * queries * targets
+        return apply_to_matches(asking, searched, ["run", "queries", "targets"], calls, compute, schema)

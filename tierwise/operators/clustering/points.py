@@ -30,9 +30,9 @@ NOISE = -1
 # The largest coordinate at which a squared distance still fits 64 bits.
 MAX_EXTENT = 1_750_000_000
 # A partition is worth a task from the first size on, and fits a worker's memory up to the second.
-_MIN_PARTITION_SITES, _MAX_PARTITION_SITES = 2_000, 1_000_000
+MIN_PARTITION_SITES, MAX_PARTITION_SITES = 2_000, 1_000_000
 # Up to this many partitions, partial sums are collected as they are; beyond, Spark adds them first.
-_DIRECT_PARTITIONS = 32
+DIRECT_PARTITIONS = 32
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class PointSet:
         customers, size = materialize_counted(customers)
         cores = customers.sparkSession.sparkContext.defaultParallelism
         partitions = max(
-            min(cores, size // _MIN_PARTITION_SITES), math.ceil(size / _MAX_PARTITION_SITES), 1
+            min(cores, size // MIN_PARTITION_SITES), math.ceil(size / MAX_PARTITION_SITES), 1
         )
         sites, site_count = materialize_counted(
             customers.groupBy(*AXES)
@@ -96,7 +96,7 @@ class PointSet:
                 yield pa.record_batch([np.arange(slots), *sums.T], ["slot", *MOMENTS])
 
         shares = self.sites.mapInArrow(sum_partition, f"slot bigint, {MOMENTS_SCHEMA}")
-        if self.partitions > _DIRECT_PARTITIONS:
+        if self.partitions > DIRECT_PARTITIONS:
             shares = shares.groupBy("slot").agg(*summed_moments())
         collected = shares.toArrow()
         totals = np.zeros((slots, len(MOMENTS)), dtype=np.int64)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.clustering.points import AXES, matrix
-from tierwise.operators.tasks import apply_to_matches
+from tierwise.operators.tasks import apply_to_matches, dealt, repeated
 
 # The number of sites, and of queries, that one call of a neighbour search receives.
 TILE_SITES = 100_000
@@ -102,6 +102,6 @@ def meet_neighbours(
     hands, so no call grows with the data.
     """
     hands = max(math.ceil(query_count / TILE_QUERIES), 1)
-    dealt = tiling.place(queries, "reach").withColumn("hand", F.pmod(F.hash(*AXES), F.lit(hands)))
-    repeated = tiled_sites.withColumn("hand", F.explode(F.sequence(F.lit(0), F.lit(hands - 1))))
-    return apply_to_matches(dealt, repeated, ["tile", "hand"], tiling.size * hands, search, schema)
+    asking = dealt(tiling.place(queries, "reach"), "hand", hands, F.xxhash64(*AXES))
+    searched = repeated(tiled_sites, "hand", hands)
+    return apply_to_matches(asking, searched, ["tile", "hand"], tiling.size * hands, search, schema)

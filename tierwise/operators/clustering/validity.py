@@ -1,75 +1,47 @@
 """Score labellings of the customers by silhouette, Calinski-Harabasz and Davies-Bouldin.
 
 The input has one row per ``run`` and weighted point, with its ``cluster``. Distances are plain
-Euclidean ones, and noise counts as one more group inside the scores. Any number of runs is scored
-in the same two passes over the points.
+Euclidean ones, and noise counts as one more group inside the scores.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.money import total
 from tierwise.functions.rounding import rounded
-from tierwise.operators.clustering.blocks import compare_blocks
 from tierwise.operators.clustering.geometry import TIE, row_chunks, squared_distances
 from tierwise.operators.clustering.points import AXES, NOISE, matrix
+from tierwise.operators.clustering.shapes import GROUP, Shapes, measure_shapes
 from tierwise.operators.clustering.silhouette import mean_silhouettes
-from tierwise.operators.totals import with_totals
-from tierwise.runtime import lookup_table, materialize
 
 METRICS = ("silhouette", "calinski_harabasz", "davies_bouldin")
 
-# An estimated silhouette cuts each group into cubes, this many to its root-mean-square radius.
-PATCHES_PER_RADIUS = 4
-# Groups up to this size are left as single points even in an estimate.
-SMALL_GROUP = 500
-
-_GROUP = ["run", "cluster"]
-_CENTRES = tuple(f"centre_{axis}" for axis in AXES)
-
-
-@dataclass(frozen=True)
-class _Shapes:
-    """What the scores need to know about the groups, in lattice steps."""
-
-    # One row per run and cluster: ``members``, the centroid as ``AXES``, ``sse`` and ``spread``.
-    groups: DataFrame
-    # Small sets of a group's points: their ``weight``, centroid as ``AXES`` and ``variance``.
-    patches: DataFrame
-
 
 def score_labellings(labelled: DataFrame, unit: Fraction, exact: bool = True) -> DataFrame:
     """One row per run: ``members``, ``noise_points``, ``n_clusters``, ``sse`` and the ``METRICS``.
 
     The metrics are null below two clusters. The ``exact`` silhouette measures all distances, so its
-    work grows with the square of the points. Otherwise it is estimated from patches of points whose
-    number hardly grows with the data; that is good to about 0.002, and the rest stays exact.
+    work grows with the square of the points. Otherwise it is estimated from patches of points,
+    typically to within 0.001. Everything else is exact either way.
     """
-    shapes = _measure(labelled, exact)
-    members, count = F.col("members"), F.col("groups")
-    means = {f"mean_{axis}": F.sum(members * F.col(axis)) / F.sum(members) for axis in AXES}
-    groups = materialize(
-        with_totals(shapes.groups, ["run"], n_clusters=F.count_if(F.col("cluster") != NOISE), **means)
-    )
-    runs = groups.groupBy("run", "n_clusters").agg(
+    shapes = measure_shapes(labelled, single_points=exact)
+    members, groups, is_scored = F.col("members"), F.col("groups"), F.col("n_clusters") >= 2
+    runs = shapes.groups.groupBy("run", "n_clusters").agg(
         F.sum(members).alias("members"),
         total(F.when(F.col("cluster") == NOISE, members)).alias("noise_points"),
         F.count("*").alias("groups"),
         F.sum("sse").alias("within"),
-        F.sum(members * _squared_distance(list(means))).alias("between"),
+        F.sum("between").alias("between"),
     )
-    is_scored = F.col("n_clusters") >= 2
-    scored = groups.where(is_scored)
-    silhouettes = mean_silhouettes(shapes.patches.join(scored, "run", "left_semi"))
-    blurs = _rivals(scored).groupBy("run").agg(F.avg("worst_ratio").alias("blur"))
-    dispersion = F.try_divide(F.col("between") * (members - count), F.col("within") * (count - 1))
+    patches = shapes.patches.join(shapes.groups.where(is_scored), "run", "left_semi")
+    blurs = _rivals(shapes).groupBy("run").agg(F.avg("worst_ratio").alias("blur"))
+    contrast = F.try_divide(F.col("between") * (members - groups), F.col("within") * (groups - 1))
     return (
-        runs.join(silhouettes, "run", "left")
+        runs.join(mean_silhouettes(patches, shapes.patch_blocks), "run", "left")
         .join(blurs, "run", "left")
         .select(
             "run",
@@ -78,17 +50,17 @@ def score_labellings(labelled: DataFrame, unit: Fraction, exact: bool = True) ->
             "n_clusters",
             rounded(F.col("within") * float(unit**2), 1).alias("sse"),
             rounded(F.col("silhouette"), 4).alias("silhouette"),
-            F.when(is_scored, rounded(F.nvl(dispersion, F.lit(1.0)), 1)).alias("calinski_harabasz"),
-            rounded(F.col("blur"), 4).alias("davies_bouldin"),
+            F.when(is_scored, rounded(F.nvl(contrast, F.lit(1.0)), 1)).alias("calinski_harabasz"),
+            F.when(is_scored, rounded(F.col("blur"), 4)).alias("davies_bouldin"),
         )
     )
 
 
 def group_separation(labelled: DataFrame, unit: Fraction) -> DataFrame:
     """Where each group sits, in rating points, how tight it is and which group it blurs into."""
-    groups, scale = materialize(_measure(labelled, exact=False).groups), float(unit)
-    return groups.join(_rivals(groups), _GROUP, "left").select(
-        *_GROUP,
+    shapes, scale = measure_shapes(labelled), float(unit)
+    return shapes.groups.join(_rivals(shapes), list(GROUP), "left").select(
+        *GROUP,
         "members",
         *[(F.col(axis) * scale).alias(axis) for axis in AXES],
         (F.col("sse") * scale**2).alias("sse"),
@@ -98,53 +70,19 @@ def group_separation(labelled: DataFrame, unit: Fraction) -> DataFrame:
     )
 
 
-def _squared_distance(centre: tuple[str, ...] | list[str]) -> Column:
-    gaps = [F.col(axis) - F.col(name) for axis, name in zip(AXES, centre)]
-    return sum(gap * gap for gap in gaps)
-
-
-def _measure(labelled: DataFrame, exact: bool) -> _Shapes:
-    weight = F.col("weight")
-    means = [F.sum(weight * F.col(axis)) / F.sum(weight) for axis in AXES]
-    # Integer sums keep the side of a patch, and so the estimate, independent of the row order.
-    squares = sum(F.col(axis) * F.col(axis) for axis in AXES).cast("decimal(19,0)")
-    variance = F.sum(squares * weight) / F.sum(weight) - sum(mean * mean for mean in means)
-    side = F.floor(F.sqrt(F.abs(variance)) / PATCHES_PER_RADIUS) + 1
-    outlines = lookup_table(
-        labelled.groupBy(*_GROUP).agg(
-            F.sum(weight).alias("members"),
-            *[mean.alias(name) for mean, name in zip(means, _CENTRES)],
-            F.when(F.lit(not exact) & (F.sum(weight) > SMALL_GROUP), side).otherwise(1).alias("side"),
-        )
-    )
-    cube = [F.floor(F.col(axis) / F.col("side")).alias(f"cube_{axis}") for axis in AXES]
-    patches = materialize(
-        labelled.join(outlines, _GROUP)
-        .groupBy(*outlines.columns, *cube)
-        .agg(
-            F.sum(weight).alias("weight"),
-            *[mean.alias(axis) for mean, axis in zip(means, AXES)],
-            F.sum(weight * _squared_distance(_CENTRES)).alias("sse"),
-            F.sum(weight * F.sqrt(_squared_distance(_CENTRES))).alias("distance"),
-        )
-    )
-    groups = patches.groupBy(
-        *_GROUP, "members", *[F.col(name).alias(axis) for name, axis in zip(_CENTRES, AXES)]
-    ).agg(F.sum("sse").alias("sse"), (F.sum("distance") / F.sum(weight)).alias("spread"))
-    scatter = F.abs(F.col("sse") / weight - _squared_distance(_CENTRES))
-    variance = F.when(F.col("side") > 1, scatter).otherwise(0.0).alias("variance")
-    return _Shapes(groups, patches.select(*_GROUP, "members", "weight", *AXES, variance))
-
-
-def _rivals(groups: DataFrame) -> DataFrame:
+def _rivals(shapes: Shapes) -> DataFrame:
     """For each group, the other with the highest ratio of their spreads to their distance."""
-    shapes, key = groups.select(*_GROUP, *AXES, "spread"), F.xxhash64("cluster")
-    schema = f"{groups.select(*_GROUP).schema.toDDL()}, rival_group int, worst_ratio double"
-    worst = F.struct(F.round(F.log1p("worst_ratio"), 11), -F.col("rival_group").cast("long"))
+    groups, key = shapes.groups.select(*GROUP, *AXES, "spread"), F.xxhash64("cluster")
+    schema = f"{groups.select(*GROUP).schema.toDDL()}, rival_group int, worst_ratio double"
+    # Ratios that differ only by floating-point residue are tied, and the lower group wins.
+    standing = F.struct(-F.round(F.log1p("worst_ratio"), 11), "rival_group")
     return (
-        compare_blocks(shapes, key, key, _rivals_in_block, schema)
-        .groupBy(*_GROUP)
-        .agg(F.max_by("rival_group", worst).alias("rival_group"), F.max("worst_ratio").alias("worst_ratio"))
+        shapes.group_blocks.compare(groups, key, key, _rivals_in_block, schema)
+        .groupBy(*GROUP)
+        .agg(
+            F.min(standing)["rival_group"].alias("rival_group"),
+            F.max("worst_ratio").alias("worst_ratio"),
+        )
     )
 
 
@@ -160,5 +98,5 @@ def _rivals_in_block(groups: pa.Table, others: pa.Table) -> pa.Table:
         ratios[np.equal.outer(numbers[rows], other_numbers)] = -1
         worst[rows] = ratios.max(axis=1)
         rival[rows] = other_numbers[(ratios >= worst[rows, None] * (1 - TIE)).argmax(axis=1)]
-    found = groups.select(_GROUP).append_column("rival_group", pa.array(rival))
+    found = groups.select(GROUP).append_column("rival_group", pa.array(rival))
     return found.append_column("worst_ratio", pa.array(worst)).filter(worst >= 0)

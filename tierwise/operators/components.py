@@ -27,7 +27,7 @@ def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
             root = above
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of each ``graph`` a ``component``, which is one of its nodes.
 
     ``edges`` has the columns ``graph``, ``node`` and ``other``. Tasks contract their share of the
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     chain shrinks geometrically, and edges are shared out by both ends, so a hub is split.
     """
     edges, count = materialize_counted(edges.select("graph", "node", "other").distinct())
-    shares = math.ceil(count / edges_per_task)
+    shares = math.ceil(count / EDGES_PER_TASK)
     share = F.pmod(F.xxhash64("node", "other", F.lit(count)), F.lit(max(shares, 1)))
     ends = edges.withColumns({"share": share, **_lots(count)})
     schema = edges.withColumnRenamed("other", "component").schema
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         .where(F.col("component") != F.col("parent"))
         .select("graph", F.col("component").alias("node"), F.col("parent").alias("other"))
     )
-    above = connected_components(links, edges_per_task).withColumnRenamed("node", "parent")
+    above = connected_components(links).withColumnRenamed("node", "parent")
     component = F.coalesce("component", "parent").alias("component")
     return materialize(
         parents.join(above, ["graph", "parent"], "left").select("graph", "node", component)

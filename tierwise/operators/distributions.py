@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from tierwise.functions.money import ratio
 from tierwise.functions.rounding import rounded, rounded_ratio
-from tierwise.operators.totals import with_running_total, with_totals
+from tierwise.operators.totals import with_running_total
 from tierwise.runtime import lookup_table, materialize, small_table
 from tierwise.schema import MONEY
 
@@ -77,7 +77,8 @@ def moments(counts: DataFrame) -> DataFrame:
     """The ``count``, ``sum``, ``min``, ``max`` and sample ``std`` of each attribute."""
     keys = _group_keys(counts)
     value, n = F.col("value"), F.col("n")
-    centred = with_totals(counts, keys, mean=ratio(F.sum(value * n), F.sum(n)))
+    means = counts.groupBy(*keys).agg(ratio(F.sum(value * n), F.sum(n)).alias("mean"))
+    centred = counts.join(lookup_table(means), keys)
     squares = F.sum(n * F.pow(value - F.col("mean"), 2))
     return centred.groupBy(*keys).agg(
         F.sum(n).alias("count"),

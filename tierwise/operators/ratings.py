@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.rounding import rounded_ratio
-from tierwise.operators.rfm import MEASURES, RFM_COLUMNS, Rfm, build_rfm, customer_totals
+from tierwise.operators.rfm import (
+    MEASURES,
+    RFM_COLUMNS,
+    Rfm,
+    build_rfm,
+    customer_totals_with_traits,
+)
 from tierwise.operators.totals import with_running_total
 from tierwise.runtime import (
     FIELD_BYTES,
@@ -63,11 +69,11 @@ def rate_lines(
     clean: DataFrame, order: Sequence[str] = LEDGER_ORDER, rules: TradeRules = DEFAULT_RULES
 ) -> Ratings:
     """Rate the customers of clean lines, which are read only once."""
-    return rate_rfm(build_rfm(customer_totals(clean, order, rules), rules=rules), rules)
+    return rate_rfm(build_rfm(customer_totals_with_traits(clean, order, rules), rules=rules), rules)
 
 
 def rate_rfm(rfm: Rfm, rules: TradeRules = DEFAULT_RULES) -> Ratings:
-    """Rate a customer table whose totals include the country and the season's spend."""
+    """Rate a customer table that was built from totals with traits."""
     return _rate(rfm.rateable, rfm.dated, rules)
 
 
@@ -78,7 +84,8 @@ def rate_stored(
     rules: TradeRules = DEFAULT_RULES,
 ) -> Ratings:
     """Rate an exported customer table, taking country and season from the exported purchases."""
-    traits = customer_totals(purchases, order, rules).select("customer_id", "country", "season_spend")
+    totals = customer_totals_with_traits(purchases, order, rules)
+    traits = totals.select("customer_id", "country", "season_spend")
     customers = rfm_table.where(F.col("recency").isNotNull()).join(traits, "customer_id", "left")
     return _rate(*materialize_counted(customers), rules)
 

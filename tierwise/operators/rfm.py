@@ -8,9 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.functions.columns import named
 from tierwise.functions.dates import days, wall_clock, whole_days_between
 from tierwise.functions.money import if_cancellation, if_purchase, ratio, total
+from tierwise.operators.cleaning import first_position
 from tierwise.runtime import materialize_measured, small_table
+from tierwise.schema import LEDGER_ORDER
 from tierwise.settings import DEFAULT_RULES, TradeRules
 
 logger = logging.getLogger(__name__)
@@ -35,7 +38,7 @@ TOTALS_SCHEMA = (
     "customer_id bigint, frequency bigint, last_purchase timestamp_ntz, purchase_lines bigint, "
     "cancellation_lines bigint, gross_monetary decimal(38,3), cancelled decimal(38,3)"
 )
-_ADDITIVE = ("purchase_lines", "cancellation_lines", "gross_monetary", "cancelled")
+_ADDITIVE = ("frequency", "purchase_lines", "cancellation_lines", "gross_monetary", "cancelled")
 
 
 @dataclass(frozen=True)
@@ -72,61 +75,71 @@ class Rfm:
         return counts.select(moment.alias("snapshot"), day.alias("snapshot_date"), "*")
 
 
-def _line_contributions() -> dict[str, Column]:
-    """What one clean line adds to its customer's totals, apart from the frequency."""
-    cancelled = F.col("is_cancellation")
-    return {
-        "last_purchase": if_purchase("invoice_date"),
-        "purchase_lines": (~cancelled).cast("long"),
-        "cancellation_lines": cancelled.cast("long"),
-        "gross_monetary": if_purchase("total_price"),
-        "cancelled": if_cancellation("total_price"),
-    }
+def _trade_totals() -> list[Column]:
+    """A customer's totals apart from the frequency, over rows that each stand for some ``lines``."""
+    return [
+        F.max(if_purchase("invoice_date")).alias("last_purchase"),
+        total(if_purchase("lines")).alias("purchase_lines"),
+        total(if_cancellation("lines")).alias("cancellation_lines"),
+        total(if_purchase("total_price")).alias("gross_monetary"),
+        total(if_cancellation("total_price")).alias("cancelled"),
+    ]
 
 
-def _merged_contributions() -> list[Column]:
-    latest = F.max("last_purchase").alias("last_purchase")
-    return [latest, *[total(name).alias(name) for name in _ADDITIVE]]
+def customer_totals(clean: DataFrame) -> DataFrame:
+    """Reduce clean lines to one row per customer; guests share the row with a null id.
 
+    Purchases and refunds are summed side by side, so netting needs no join. Lines are reduced per
+    invoice first, which spreads the busiest customer over all tasks.
+    """
+    frequency = F.count(if_purchase("invoice_id")).alias("frequency")
+    return _per_invoice(clean).groupBy("customer_id").agg(frequency, *_trade_totals())
 
-def partial_totals(new_lines: DataFrame, new_invoices: DataFrame) -> DataFrame:
-    """What clean lines and purchase invoices not seen before add to their customers' totals."""
-    contributions = _line_contributions()
-    amounts = new_lines.withColumns(contributions).select("customer_id", *contributions)
-    visits = new_invoices.select("customer_id", F.lit(1).alias("frequency"))
-    return amounts.unionByName(visits, allowMissingColumns=True)
 
+def customer_totals_with_traits(
+    clean: DataFrame, order: Sequence[str] = LEDGER_ORDER, rules: TradeRules = DEFAULT_RULES
+) -> DataFrame:
+    """``customer_totals`` plus the ``country`` of the first purchase and the ``season_spend``."""
+    in_season = F.month("invoice_date").isin(*rules.season_months).alias("in_season")
+    located = F.when(if_purchase("country").isNotNull(), F.struct("first", "country"))
+    return (
+        _per_invoice(clean, "country", in_season, first=first_position(order))
+        .groupBy("customer_id")
+        .agg(
+            F.count_distinct(if_purchase("invoice_id")).alias("frequency"),
+            *_trade_totals(),
+            F.min(located)["country"].alias("country"),
+            total(F.when(F.col("in_season"), if_purchase("total_price"))).alias("season_spend"),
+        )
+    )
 
-def merge_totals(parts: DataFrame) -> DataFrame:
-    """Add up stored and partial totals per customer."""
-    frequency = total("frequency").alias("frequency")
-    return parts.groupBy("customer_id").agg(frequency, *_merged_contributions())
 
+def _per_invoice(clean: DataFrame, *keys: str | Column, **measures: Column) -> DataFrame:
+    return clean.groupBy("customer_id", "invoice_id", "is_cancellation", *keys).agg(
+        F.count("*").alias("lines"),
+        F.max("invoice_date").alias("invoice_date"),
+        F.sum("total_price").alias("total_price"),
+        *named(measures),
+    )
 
-def customer_totals(
-    clean: DataFrame, order: Sequence[str] = (), rules: TradeRules = DEFAULT_RULES
-) -> DataFrame:
-    """Reduce clean lines to one row per customer; guests share the row with a null id.
 
-    Purchases and refunds are summed side by side, so netting needs no join. Lines are reduced per
-    invoice first, which spreads the busiest customer over all tasks. Given the ``order`` of the
-    lines, the result also holds the first ``country`` and the ``season_spend``.
-    """
-    contributions, merged = _line_contributions(), _merged_contributions()
-    if order:
-        in_season = F.month("invoice_date").isin(*rules.season_months)
-        has_country = if_purchase("country").isNotNull()
-        contributions["season_spend"] = F.when(in_season, if_purchase("total_price"))
-        contributions["country"] = F.when(has_country, F.struct(*order, "country"))
-        merged += [total("season_spend").alias("season_spend"), F.min("country").alias("country")]
-    totals = (
-        clean.withColumns({**contributions, "invoice_id": if_purchase("invoice_id")})
-        .groupBy("customer_id", "invoice_id")
-        .agg(*merged)
+def added_totals(new_lines: DataFrame, new_invoices: DataFrame) -> DataFrame:
+    """What clean lines and purchase invoices not seen before add to their customers' totals."""
+    amounts = new_lines.select(
+        "customer_id", "is_cancellation", "invoice_date", "total_price", F.lit(1).alias("lines")
+    )
+    return (
+        amounts.unionByName(new_invoices, allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.count("invoice_id").alias("frequency"), *merged)
+        .agg(F.count("invoice_id").alias("frequency"), *_trade_totals())
     )
-    return totals.withColumn("country", F.col("country.country")) if order else totals
+
+
+def merge_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Bring stored totals up to date with ``added_totals``."""
+    latest = F.max("last_purchase").alias("last_purchase")
+    sums = [F.sum(name).alias(name) for name in _ADDITIVE]
+    return stored.unionByName(added).groupBy("customer_id").agg(latest, *sums)
 
 
 def net_refunds(totals: DataFrame) -> DataFrame:

@@ -7,11 +7,22 @@ tasks is set from the number of groups instead.
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 _GROUPS_PER_TASK = 32
 
 
+def dealt(frame: DataFrame, name: str, count: int, by_hash: Column) -> DataFrame:
+    """Deal the rows into ``count`` groups, numbered in the column ``name``."""
+    return frame.withColumn(name, F.pmod(by_hash, F.lit(count)).cast("int"))
+
+
+def repeated(frame: DataFrame, name: str, count: int) -> DataFrame:
+    """Give every row to each of ``count`` groups, numbered in the column ``name``."""
+    return frame.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
+
 def apply_to_groups(
     frame: DataFrame,
     keys: Sequence[str],
@@ -41,8 +52,8 @@ def apply_to_matches(
         return compute(ours, theirs) if ours.num_rows and theirs.num_rows else pa.table({})
 
     # Fresh column ids let Spark tell the sides apart when both come from one frame.
-    right = right.toDF(*right.columns)
-    return _grouped(left, keys, groups).cogroup(_grouped(right, keys, groups)).applyInArrow(apply, schema)
+    other_side = _grouped(right.toDF(*right.columns), keys, groups)
+    return _grouped(left, keys, groups).cogroup(other_side).applyInArrow(apply, schema)
 
 
 def _grouped(frame: DataFrame, keys: Sequence[str], groups: int) -> GroupedData:

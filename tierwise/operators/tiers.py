@@ -32,7 +32,7 @@ def group_tiers(members: DataFrame, group: str, by: Sequence[str] = ()) -> DataF
     """
     scores = members.groupBy(*by, group).agg(F.avg("rfm_score").alias("group_mean_score"))
     standing = F.struct((-F.col("group_mean_score")).alias("lack"), group)
-    ranked = with_totals(materialize(scores), by, best=F.min(standing), worst=F.max(standing))
+    ranked = with_totals(scores, by, best=F.min(standing), worst=F.max(standing))
     segment = (
         F.when(standing == F.col("worst"), BRONZE)
         .when(standing == F.col("best"), GOLD)
@@ -62,10 +62,7 @@ def group_profile(members: DataFrame, group: Sequence[str], by: Sequence[str] =
     has_group = F.array_min(F.array(*[F.col(name).isNotNull() for name in group]))
     customers, revenue = F.col("customers"), F.bround("monetary", 2)
     shares = with_totals(
-        materialize(sums),
-        by,
-        all_customers=F.sum(customers),
-        all_revenue=F.sum(F.when(has_group, revenue)),
+        sums, by, all_customers=F.sum(customers), all_revenue=F.sum(F.when(has_group, revenue))
     )
     return shares.where(has_group).select(
         *by,

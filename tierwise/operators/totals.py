@@ -1,23 +1,25 @@
-"""Group totals and running totals that never gather a group in one task."""
+"""Totals, running totals and ranks that never sort a large table in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import named
 from tierwise.runtime import lookup_table, materialize
 
 
-def with_totals(frame: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
-    """Add aggregates over each ``by`` group, or over the whole frame, to every row.
+def with_totals(summary: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
+    """Add aggregates over each ``by`` group, or over all rows, to a table of a row per group.
 
-    The frame is read twice, so it should be materialised. Group keys must not be null.
+    It is meant for what an aggregate has already reduced, such as weekdays, tiers or clusters.
     """
     if by:
-        return frame.join(frame.groupBy(*by).agg(*named(totals)), list(by))
-    overall = frame.agg(F.struct(*named(totals))).scalar()
-    return frame.withColumn("_totals", overall).select(*frame.columns, "_totals.*")
+        window = Window.partitionBy(*by)
+        return summary.withColumns({name: value.over(window) for name, value in totals.items()})
+    summary = materialize(summary)
+    overall = summary.agg(F.struct(*named(totals))).scalar()
+    return summary.withColumn("_totals", overall).select(*summary.columns, "_totals.*")
 
 
 def with_running_total(
@@ -50,7 +52,7 @@ def with_running_total(
     return shifted.drop("_range")
 
 
-def _sum_of_earlier(window) -> Column:
+def _sum_of_earlier(window: WindowSpec) -> Column:
     up_to_here = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("n").over(up_to_here) - F.col("n")
 

@@ -32,7 +32,7 @@ def _trade_by(invoices: DataFrame, period: Column) -> DataFrame:
 
 def _revenue_measures(trade: DataFrame) -> DataFrame:
     amount = F.col("amount")
-    return with_totals(materialize(trade), overall=F.sum("amount")).withColumns(
+    return with_totals(trade, overall=F.sum("amount")).withColumns(
         {
             "revenue": rounded(amount, 2),
             "revenue_per_txn": rounded_ratio(amount, F.col("transactions"), 2),

@@ -114,9 +114,9 @@ class CustomerStore:
         added = self.lines.merge(batch, delivery)
         invoices = purchases_of(added).select(*_INVOICE_KEYS).dropna().distinct()
         first_seen = rows_not_stored(invoices, self.invoices.read(before=batch), _INVOICE_KEYS)
-        changes = rfm.partial_totals(added, self.invoices.write(batch, first_seen))
+        changes = rfm.added_totals(added, self.invoices.write(batch, first_seen))
         previous = self.totals.read(before=batch, among=added)
-        return self.totals.upsert(batch, rfm.merge_totals(previous.unionByName(changes)))
+        return self.totals.upsert(batch, rfm.merge_totals(previous, changes))
 
     def table(self, before: int | None = None) -> DataFrame:
         """The customer table now, or as it stood before a batch."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.columns import named
 from tierwise.functions.money import total
 from tierwise.operators import cleaning
-from tierwise.operators.rfm import Rfm, build_rfm, customer_totals
+from tierwise.operators.rfm import Rfm, build_rfm, customer_totals_with_traits
 from tierwise.runtime import run_together, small_table
 from tierwise.schema import LEDGER_ORDER
 from tierwise.settings import DEFAULT_RULES, TradeRules
@@ -103,7 +103,7 @@ def export_master_tables(
 ) -> MasterTables:
     """Store the clean lines as Parquet, and the customer table as Parquet and as CSV."""
     clean = store_clean_lines(lines, output, order, rules)
-    rfm = build_rfm(customer_totals(clean.lines, order, rules), rules=rules)
+    rfm = build_rfm(customer_totals_with_traits(clean.lines, order, rules), rules=rules)
     as_csv = output.write_csv(RFM, rfm.table)
     # Written last, so that a complete customer table vouches for the whole export.
     return MasterTables(clean, rfm, output.write_table(RFM, rfm.table), as_csv)

@@ -36,6 +36,8 @@ class ModelSettings:
     min_clusters: int = 3
     max_clusters: int = 8
     holdout_share: float = 0.2
+    # Above this many distinct points, a run's silhouette is estimated.
+    exact_silhouette_limit: int = 5_000
     # Above this many distinct points, a sweep starts mean shift from a grid.
     all_seeds_limit: int = 5_000
     # Above this many distinct points, a sweep builds the Ward hierarchy on grid cells.

@@ -22,7 +22,7 @@ class CustomerRfm(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         invoices = purchases_of(self._valid(source)).select("customer_id", "invoice_id").dropna()
-        return rfm.merge_totals(rfm.partial_totals(self._clean(source), invoices.distinct()))
+        return rfm.added_totals(self._clean(source), invoices.distinct())
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.customers.upsert(batch, rows)
