@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from tierwise.functions.columns import named
 from tierwise.functions.money import total
@@ -38,8 +39,19 @@ def bind_columns(raw: DataFrame, order: Sequence[str] = LEDGER_ORDER) -> DataFra
             f"found only {', '.join(given)}"
         )
     names = dict(zip(given, LINE_COLUMNS))
-    named = raw.toDF(*[names.get(name, name) for name in raw.columns])
-    return named.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in LINE_SCHEMA})
+    renamed = raw.toDF(*[names.get(name, name) for name in raw.columns])
+
+    def typed(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(renamed.schema[field.name].dataType, FloatType | DoubleType):
+            # Tools that store every number as a float write NaN for null and 17.0 for code 17.
+            value = F.when(~F.isnan(value), value)
+            if field.dataType == StringType():
+                digits = F.when(value == F.rint(value), value.try_cast("decimal(38,0)"))
+                return F.coalesce(digits.cast("string"), value.cast("string"))
+        return value.cast(field.dataType)
+
+    return renamed.withColumns({field.name: typed(field) for field in LINE_SCHEMA})
 
 
 def require_line_columns(lines: DataFrame, order: Sequence[str] = ()) -> None:
@@ -158,7 +170,7 @@ def dropped_lines(
     """List the rows that cleaning removes, with the ``reason`` and the row a repeat copies."""
     content = F.struct(*[name for name in lines.columns if name != row_key])
     repeated = distinct_lines(lines, [row_key]).where(F.col("copies") > 1)
-    originals = lookup_table(repeated.select(content.alias("_line"), F.col(row_key).alias("_first")))
+    originals = lookup_table(repeated.select(content, row_key).toDF("_line", "_first"))
     is_repeat = F.col("_first") < F.col(row_key)
     return (
         lines.withColumn("_line", content)

@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.tasks import apply_to_matches, dealt, repeated
+from tierwise.operators.tasks import Groups, dealt, repeated
 
 # The number of rows in a block.
-BLOCK_ROWS = 30_000
+BLOCK_ROWS = 20_000
 # With few runs, the asking side is cut finer so that every core gets about this many calls.
-_CALLS_PER_CORE = 4
+_CALLS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -44,5 +44,6 @@ class Blocks:
         queries = max(targets, math.ceil(_CALLS_PER_CORE * cores / max(self.runs * targets, 1)))
         asking = repeated(dealt(rows, "queries", queries, query_hash), "targets", targets)
         searched = repeated(dealt(rows, "targets", targets, target_hash), "queries", queries)
-        calls = self.runs * queries * targets
-        return apply_to_matches(asking, searched, ["run", "queries", "targets"], calls, compute, schema)
+        number = F.hash("run") + F.col("queries").cast("long") * targets + F.col("targets")
+        pairs = Groups(["run", "queries", "targets"], self.runs * queries * targets, number)
+        return pairs.apply_to_matches(asking, searched, compute, schema)

@@ -194,13 +194,11 @@ def _touched_cells(queries: pa.Table, sites: pa.Table, limit: int) -> np.ndarray
     cell, neighbours = sites["cell"].to_numpy(), sites["neighbours"].to_numpy()
     touches = [np.empty((3, 0), dtype=np.int64)]
     for asking, found, within in neighbourhoods(matrix(queries, AXES), matrix(sites, AXES), limit):
-        if len(found):
-            cells, starts = np.unique(cell[found], return_index=True)
-            counts = neighbours[found][None] if within is None else within * neighbours[found]
-            best = np.maximum.reduceat(counts, starts, axis=1)
-            best = np.broadcast_to(best, (len(asking), len(cells)))
-            rows, columns = best.nonzero()
-            touches.append(np.stack([asking[rows], cells[columns], best[rows, columns]]))
+        cells, starts = np.unique(cell[found], return_index=True)
+        best = np.maximum.reduceat(within * neighbours[found], starts, axis=1)
+        best = np.broadcast_to(best, (len(asking), len(cells)))
+        rows, columns = best.nonzero()
+        touches.append(np.stack([asking[rows], cells[columns], best[rows, columns]]))
     return np.hstack(touches)
 
 

@@ -1,5 +1,6 @@
 """The distance arithmetic that runs inside tasks, on one partition or tile of points."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,11 @@ import numpy as np
 TIE = 1e-12
 
 # Distance matrices are built in pieces of about this many entries, which fit the processor's cache.
-MATRIX_ENTRIES = 131_072
+MATRIX_ENTRIES = 65_536
+# A neighbour search stops halving its queries at this many.
+_QUERIES_PER_LEAF = 96
+# Floating-point arithmetic on whole numbers is exact below this.
+_EXACT_FLOATS = 2**53
 
 
 def centroids(moments: np.ndarray) -> np.ndarray:
@@ -18,7 +23,7 @@ def centroids(moments: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The matrix of squared distances, exact for integer coordinates."""
+    """The matrix of squared distances, accurate even between points that nearly coincide."""
     squares = np.subtract.outer(left[:, 0], right[:, 0])
     squares *= squares
     for axis in range(1, left.shape[1]):
@@ -30,7 +35,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     """Cut the rows of a matrix into pieces of about ``MATRIX_ENTRIES`` entries."""
-    step = max(MATRIX_ENTRIES // max(columns, 1), 1)
+    step = max(MATRIX_ENTRIES // max(columns, 1), 4)
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
@@ -57,40 +62,67 @@ def box_gaps(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndar
     return np.einsum("...i,...i->...", gaps, gaps)
 
 
+def distance_factors(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Matrices ``a`` and ``b`` for which ``a @ b.T`` holds the squared distances.
+
+    One product is several times quicker than subtracting coordinates. It is exact for integer
+    coordinates, which stay integers if floats could not hold the intermediate sums.
+    """
+    origin = there[0].round()
+    here, there = here - origin, there - origin
+    if 12 * float(max(np.abs(here).max(), np.abs(there).max())) ** 2 < _EXACT_FLOATS:
+        here, there = here.astype(float), there.astype(float)
+
+    def norms_and_ones(places: np.ndarray) -> list[np.ndarray]:
+        return [np.einsum("ij,ij->i", places, places), np.ones(len(places), dtype=places.dtype)]
+
+    return (
+        np.column_stack([here, *norms_and_ones(here)]),
+        np.column_stack([-2 * there, *reversed(norms_and_ones(there))]),
+    )
+
+
 def neighbourhoods(
     queries: np.ndarray, places: np.ndarray, limit: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Find the points within squared distance ``limit`` of each query, without listing pairs.
 
-    Yields query numbers, point numbers and a matrix that says which of those are within reach of
-    which, or ``None`` if all are. The queries are halved again and again; a point within reach of
-    the whole box around them, or of none of it, is settled without measuring further.
+    Yields query numbers, ascending point numbers and a matrix that says which of those are within
+    reach of which; a matrix of one row holds for all the queries. The queries are halved again and
+    again, and a point in reach of all or none of a half is settled without measuring further.
     """
-    pending = [(np.arange(len(queries)), np.arange(len(places)))] if len(queries) else []
+    if not len(queries) or not len(places):
+        return
+    left, right = distance_factors(queries, places)
+    radius = math.sqrt(limit)
+    pending = [(np.arange(len(queries)), np.arange(len(places)), right)]
     while pending:
-        asking, candidates = pending.pop()
-        origins, others = queries[asking], places[candidates]
-        if len(asking) * len(candidates) <= MATRIX_ENTRIES or len(asking) == 1:
-            yield asking, candidates, squared_distances(origins, others) <= limit
+        asking, candidates, factors = pending.pop()
+        origins = left[asking, :-2]
+        centre = origins.mean(axis=0)
+        spread = math.sqrt(np.square(origins - centre).sum(axis=1).max()) + radius / 1000
+        squares = factors @ np.array([*centre, centre @ centre, 1])
+        certain = (squares < (radius - spread) ** 2) & (spread < radius)
+        if certain.any():
+            yield asking, candidates[certain], np.ones((1, certain.sum()), dtype=bool)
+        undecided = np.flatnonzero(~certain & (squares <= (radius + spread) ** 2 + 1))
+        candidates, factors = candidates[undecided], factors.take(undecided, axis=0)
+        if len(asking) > _QUERIES_PER_LEAF and len(asking) * len(candidates) > MATRIX_ENTRIES:
+            half = len(asking) // 2
+            ordered = asking[origins[:, np.ptp(origins, axis=0).argmax()].argpartition(half)]
+            pending += [(part, candidates, factors) for part in np.split(ordered, [half])]
             continue
-        low, high = origins.min(axis=0), origins.max(axis=0)
-        furthest = np.maximum(others - low, high - others)
-        certain = np.einsum("ij,ij->i", furthest, furthest) <= limit
-        yield asking, candidates[certain], None
-        undecided = candidates[~certain & (box_gaps(low, high, others, others) <= limit)]
-        half = len(asking) // 2
-        ordered = asking[np.argpartition(origins[:, (high - low).argmax()], half)]
-        pending += [(ordered[:half], undecided), (ordered[half:], undecided)]
+        for chunk in row_chunks(len(candidates), len(asking)):
+            yield asking, candidates[chunk], left[asking] @ factors[chunk].T <= limit
 
 
 def ball_sums(
     queries: np.ndarray, places: np.ndarray, values: np.ndarray, limit: float
 ) -> np.ndarray:
-    """For each query, the sum of the integer ``values`` of the points within reach."""
-    sums = np.zeros((len(queries), values.shape[1]), dtype=np.int64)
-    # Floating-point products are far quicker, and exact as long as no sum passes 2^53.
-    operands = values.astype(float) if values.sum(axis=0).max(initial=0) < 2**53 else values
+    """For each query, the exact sum of the integer ``values`` of the points within reach."""
+    if values.sum(axis=0).max(initial=0) < _EXACT_FLOATS:
+        values = values.astype(float)
+    sums = np.zeros((len(queries), values.shape[1]), dtype=values.dtype)
     for asking, found, within in neighbourhoods(queries, places, limit):
-        near = operands[found]
-        sums[asking] += (near.sum(axis=0) if within is None else within @ near).astype(np.int64)
-    return sums
+        sums[asking] += within.astype(values.dtype) @ values.take(found, axis=0)
+    return sums.astype(np.int64)

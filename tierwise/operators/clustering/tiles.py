@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.clustering.points import AXES, matrix
-from tierwise.operators.tasks import apply_to_matches, dealt, repeated
+from tierwise.operators.tasks import Groups, dealt, repeated
 
 # The number of sites, and of queries, that one call of a neighbour search receives.
 TILE_SITES = 100_000
@@ -54,7 +54,8 @@ class Tiling:
                 continue
             axis = (places.std(axis=0) * random.uniform(0.8, 1.2, len(AXES))).argmax()
             along = places[:, axis]
-            cut = min(np.quantile(along, random.uniform(0.35, 0.65)), along[along < along.max()].max())
+            last_gap = along[along < along.max()].max()
+            cut = min(np.quantile(along, random.uniform(0.35, 0.65)), last_gap)
             nodes.append((axis, cut, len(regions)))
             regions += [places[along <= cut], places[along > cut]]
         return cls(*map(np.array, zip(*nodes)))
@@ -77,10 +78,11 @@ class Tiling:
 
     def _descend(self, places: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
         rows, nodes = np.arange(len(places)), np.zeros(len(places), dtype=np.int64)
+        tile_of_leaf = np.cumsum(self.lower == _LEAF) - 1
         while len(rows):
             arrived = self.lower[nodes] == _LEAF
             if arrived.any():
-                yield rows[arrived], nodes[arrived]
+                yield rows[arrived], tile_of_leaf[nodes[arrived]]
             rows, nodes = rows[~arrived], nodes[~arrived]
             beyond = places[rows, self.axis[nodes]] - self.cut[nodes]
             down, up = beyond <= radii[rows], beyond > -radii[rows]
@@ -104,4 +106,5 @@ def meet_neighbours(
     hands = max(math.ceil(query_count / TILE_QUERIES), 1)
     asking = dealt(tiling.place(queries, "reach"), "hand", hands, F.xxhash64(*AXES))
     searched = repeated(tiled_sites, "hand", hands)
-    return apply_to_matches(asking, searched, ["tile", "hand"], tiling.size * hands, search, schema)
+    meetings = Groups(["tile", "hand"], tiling.size * hands, F.col("tile") * hands + F.col("hand"))
+    return meetings.apply_to_matches(asking, searched, search, schema)

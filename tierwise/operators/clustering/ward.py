@@ -31,7 +31,7 @@ from tierwise.operators.clustering.points import (
 )
 from tierwise.operators.clustering.tiles import Tiling
 from tierwise.operators.clustering.ward_tile import TileBounds, merge_order, merge_tile
-from tierwise.operators.tasks import apply_to_groups
+from tierwise.operators.tasks import Groups
 from tierwise.runtime import lookup_table, materialize_measured
 
 # The number of clusters in a tile; the work in a tile grows with the square of it.
@@ -127,8 +127,9 @@ def _merge_in_tiles(
     tiling = Tiling.fit(centred, count, per_tile, seed)
     tiled = tiling.place(centred)
     bounds = _tile_bounds(tiled) if tiling.size > 1 else None
-    merge, schema = partial(merge_tile, bounds, branches), f"name long, parent long, {MOMENTS_SCHEMA}"
-    return apply_to_groups(tiled, ["tile"], tiling.size, merge, schema)
+    return Groups(["tile"], tiling.size, F.col("tile")).apply(
+        tiled, partial(merge_tile, bounds, branches), f"name long, parent long, {MOMENTS_SCHEMA}"
+    )
 
 
 def _tile_bounds(tiled: DataFrame) -> TileBounds:

@@ -1,62 +1,66 @@
-"""Run NumPy arithmetic on groups of rows that are small in bytes but costly in time.
-
-Adaptive execution sizes tasks by bytes and would put all such groups in one task, so the number of
-tasks is set from the number of groups instead.
-"""
+"""Run NumPy arithmetic on groups of rows that are small in bytes but costly in time."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-_GROUPS_PER_TASK = 32
+_TASKS_PER_CORE = 2
+_GROUPS_PER_TASK = 16
 
 
 def dealt(frame: DataFrame, name: str, count: int, by_hash: Column) -> DataFrame:
-    """Deal the rows into ``count`` groups, numbered in the column ``name``."""
+    """Deal the rows into ``count`` groups, numbered from 0 in the column ``name``."""
     return frame.withColumn(name, F.pmod(by_hash, F.lit(count)).cast("int"))
 
 
 def repeated(frame: DataFrame, name: str, count: int) -> DataFrame:
-    """Give every row to each of ``count`` groups, numbered in the column ``name``."""
+    """Give every row to each of ``count`` groups, numbered from 0 in the column ``name``."""
     return frame.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
 
 
-def apply_to_groups(
-    frame: DataFrame,
-    keys: Sequence[str],
-    groups: int,
-    compute: Callable[[pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call ``compute`` on each of about ``groups`` groups, which must be of bounded size."""
+@dataclass(frozen=True)
+class Groups:
+    """About ``count`` groups of bounded size, told apart by ``keys``.
+
+    Adaptive execution sizes tasks by bytes and would put them all in one, and hashing so few
+    groups would load the tasks unevenly. They are dealt to the tasks in turn instead, by ``number``.
+    """
 
-    def apply(rows: pa.Table) -> pa.Table:
-        return compute(rows)
+    keys: Sequence[str]
+    count: int
+    number: Column
 
-    return _grouped(frame, keys, groups).applyInArrow(apply, schema)
+    def apply(
+        self, frame: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Call ``compute`` on the rows of each group."""
 
+        def apply(rows: pa.Table) -> pa.Table:
+            return compute(rows)
 
-def apply_to_matches(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    groups: int,
-    compute: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call ``compute`` on the two sides of each group that has rows on both."""
+        return self._of(frame).applyInArrow(apply, schema)
 
-    def apply(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        return compute(ours, theirs) if ours.num_rows and theirs.num_rows else pa.table({})
+    def apply_to_matches(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        compute: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call ``compute`` on the two sides of each group that has rows on both."""
 
-    # Fresh column ids let Spark tell the sides apart when both come from one frame.
-    other_side = _grouped(right.toDF(*right.columns), keys, groups)
-    return _grouped(left, keys, groups).cogroup(other_side).applyInArrow(apply, schema)
+        def apply(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+            return compute(ours, theirs) if ours.num_rows and theirs.num_rows else pa.table({})
 
+        # Fresh column ids let Spark tell the sides apart when both come from one frame.
+        other_side = self._of(right.toDF(*right.columns))
+        return self._of(left).cogroup(other_side).applyInArrow(apply, schema)
 
-def _grouped(frame: DataFrame, keys: Sequence[str], groups: int) -> GroupedData:
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(groups, cores), groups // _GROUPS_PER_TASK, 1)
-    return frame.repartition(tasks, *keys).groupBy(*keys)
+    def _of(self, frame: DataFrame) -> GroupedData:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(self.count, cores * _TASKS_PER_CORE), self.count // _GROUPS_PER_TASK, 1)
+        placed = dealt(frame, "task", tasks, self.number).repartitionById(tasks, "task")
+        return placed.groupBy("task", *self.keys)

@@ -3,3 +3,15 @@
 Those that store something also take an ``output_dir``, which defaults to a fresh folder inside the
 cluster's shared folder. Each ``*_sql`` module states in DuckDB SQL what its neighbour must return.
 """
+
+TOPICS = (
+    "ledger",
+    "customers",
+    "profiles",
+    "trading",
+    "clusterings",
+    "groupings",
+    "segmentation",
+    "feeds",
+    "estimates",
+)

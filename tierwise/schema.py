@@ -42,4 +42,5 @@ FEED_SCHEMA = StructType(
 # The columns that say which of two lines came first, for each kind of source.
 LEDGER_ORDER = ("row_no",)
 WORKBOOK_ORDER = ("file_id", "sheet_row")
+FILE_ORDER = ("source_file", "source_row")
 FEED_ORDER = ("received_at", "feed_no")

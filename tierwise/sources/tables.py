@@ -1,13 +1,23 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""Input tables that are stored as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.operators.cleaning import bind_columns
+from tierwise.schema import FILE_ORDER
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the data folder."""
+    """Read one table of a data folder, where it is stored as ``<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Read invoice lines under any headers. File and row give them their ``FILE_ORDER``."""
+    raw = spark.read.parquet(path)
+    placed = raw.select("_metadata.file_path", "_metadata.row_index", "*")
+    return bind_columns(placed.toDF(*FILE_ORDER, *raw.columns), FILE_ORDER)
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Share costly rows among all cores if the input has too few splits to occupy them."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
