@@ -41,7 +41,7 @@ def mean_shift(places, radius, from_grid=False):
     for seed in seeds:
         for _ in range(300):
             if seed not in steps:
-                slack = np.square(places - np.array(seed, dtype=float)).sum(axis=1) / float(radius**2)
+                slack = squared(np.array([seed], dtype=float), places)[0] / float(radius**2)
                 within = slack <= 1
                 for close in np.flatnonzero(abs(slack - 1) < 1e-6):
                     within[close] = _gap(places[close].tolist(), seed) <= radius**2
@@ -117,7 +117,8 @@ def silhouette(places, labels):
     scores = []
     for place, group in zip(places, own):
         sums = np.bincount(own, np.linalg.norm(places - place, axis=1))
-        inside, outside = sums[group] / max(sizes[group] - 1, 1), np.delete(sums / sizes, group).min()
+        inside = sums[group] / max(sizes[group] - 1, 1)
+        outside = np.delete(sums / sizes, group).min()
         defined = sizes[group] > 1 and max(inside, outside) > 0
         scores.append((outside - inside) / max(inside, outside) if defined else 0)
     return np.mean(scores)

@@ -1,10 +1,11 @@
-"""Builders for small data folders. All lines, names and damaged records are made up for the tests."""
+"""Small data folders. All lines, names and damaged records are made up for the tests."""
 
 import io
 import random
 import zipfile
 from datetime import datetime, timedelta
 from decimal import Decimal
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -52,7 +53,7 @@ AWKWARD_TEXTS = (
     "two\nlines",
     "carriage\r\nreturn\r",
     "CRÈME",
-    "CRÈME",
+    "CRE\N{COMBINING GRAVE ACCENT}ME",
     "～ wave",
     "\U0001f375 tea",
     "long " * 800,
@@ -104,7 +105,8 @@ def ledger(spark, lines):
 def write_folder(folder, **tables):
     """Write a data folder; tables that are not given are empty."""
     for name in SCHEMAS:
-        pq.write_table(table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        rows = table(name, tables.get(name, []))
+        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=250)
     return str(folder)
 
 
@@ -121,7 +123,7 @@ def awkward(seed=7, size=400):
             draw.choice([None, *[f"{prefix}{number}" for number in range(12)]]),
             draw.choice([None, "POST", "post", "POST ", "M", "", *"abcdefghijkl"]),
             draw.choice([None, *AWKWARD_TEXTS]),
-            draw.choice([None, 0, 1, 1, 2, 3, 5, -1]) if prefix != "C" else draw.choice([-1, -4, 1]),
+            draw.choice([None, 0, 1, 1, 2, 3, 5, -1] if prefix != "C" else [-1, -4, 1]),
             draw.choice(moments),
             draw.choice([None, "0", "-1", "0.001", "0.005", "0.125", "1", "1", "2.5", "2.505"]),
             draw.choice([None, 2**40, 2**40, -3, *range(size // 8)]),
@@ -142,7 +144,7 @@ def awkward(seed=7, size=400):
 
     sent = [any_line() for _ in range(size // 2)] + draw.choices(lines, k=size // 10)
     sent += draw.choices(sent, k=size // 5)
-    delays = [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=90)]
+    delays = [timedelta(0), timedelta(1), timedelta(1, microseconds=1), timedelta(90)]
     feed = [
         (number, (values[4] or moments[0]) + draw.choice(delays), *values)
         for number, values in enumerate(sent)
@@ -168,7 +170,7 @@ def awkward(seed=7, size=400):
 
 # Each record with the status that it must get; the first is the header.
 CSV_RECORDS = {
-    "﻿Invoice,Code,Text,Units,Date,Price,Customer,Country": None,
+    "\N{BYTE ORDER MARK}Invoice,Code,Text,Units,Date,Price,Customer,Country": None,
     "1,A,MUG,2,2024-02-29 10:00:00,1.5,7,France": "ok",
     '"1","A","MUG, ""TALL"" \\","-2.0","2024-03-31 01:30:00","-0.001","7.0"," UK ",ninth': "ok",
     ',,"",,,,,': "ok",
@@ -226,7 +228,7 @@ def workbook(rows, shared=True, date1904=False):
         return f' t="inlineStr"><is>{text}</is>'
 
     def row(number, values):
-        filled = [(chr(65 + place), value) for place, value in enumerate(values) if value is not None]
+        filled = [entry for entry in zip(ascii_uppercase, values) if entry[1] is not None]
         cells = "".join(f'<c r="{letter}{number}"{cell(value)}</c>' for letter, value in filled)
         return f'<row r="{number}">{cells}</row>'
 
@@ -237,21 +239,24 @@ def workbook(rows, shared=True, date1904=False):
         )
         return f"<Relationships>{listed}</Relationships>"
 
-    sheet = "".join(row(number, values) for number, values in enumerate(rows, 1))
-    other_sheet = row(1, ["notes"])
+    def sheet(content):
+        data = "".join(row(number, values) for number, values in enumerate(content, 1))
+        return f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
+
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
             f'<workbook {_MAIN} xmlns:r="{_LINKS}"><workbookPr date1904="{int(date1904)}"/>'
-            '<sheets><sheet name="Lines" r:id="r1"/><sheet name="Notes" r:id="r0"/></sheets></workbook>'
+            '<sheets><sheet name="Lines" r:id="r1"/><sheet name="Notes" r:id="r0"/></sheets>'
+            "</workbook>"
         ),
         "xl/_rels/workbook.xml.rels": links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{other_sheet}</sheetData></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{sheet}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": sheet([["notes"]]),
+        "xl/worksheets/sheet2.xml": sheet(rows),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(f'<si>{s}</si>' for s in strings)}</sst>",
     }
     content = io.BytesIO()

@@ -1,21 +1,18 @@
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
+from itertools import product
 
 from tests import sample_data
 from tests.comparing import by_key, rows
 from tierwise.plans.ingest import ingest_csv_exports
 from tierwise.runtime import small_table
-from tierwise.sources.outputs import OutputFolder
 
-texts = st.none() | st.text(' ,"\\\n\r\t#é\U0001f375a', max_size=6)
+TROUBLESOME = ' ,"\\\n\r\t#a\0\x1c\x85\N{LINE SEPARATOR}\N{BYTE ORDER MARK}\U0001f375'
 
 
-@settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(texts, texts), min_size=50, max_size=50))
-@example([(text, text) for text in (None, *sample_data.AWKWARD_TEXTS)])
-def test_any_text_survives_being_written_and_read(spark, pairs):
-    frame = small_table(spark, pairs, "first string, last string")
-    assert rows(OutputFolder.at(spark).write_csv("texts", frame)) == rows(frame)
+def test_any_text_survives_being_written_and_read(spark, output):
+    short = ["".join(text) for length in range(4) for text in product(TROUBLESOME, repeat=length)]
+    texts = [None, *short, *sample_data.AWKWARD_TEXTS]
+    frame = small_table(spark, zip(texts, texts), "first string, last string")
+    assert rows(output.write_csv("texts", frame)) == rows(frame)
 
 
 def test_typed_lines_survive_being_written_twice(spark, output):

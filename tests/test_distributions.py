@@ -31,7 +31,8 @@ def test_a_small_spread_around_a_huge_mean_is_not_lost(spark):
 
 
 def test_a_value_on_an_edge_belongs_to_the_bin_above(spark):
-    assert filled_bins(column_of(spark, ["0.1", "0.299", "0.3", "4.1"])) == {1: 1, 2: 1, 3: 1, 40: 1}
+    values = column_of(spark, ["0.1", "0.299", "0.3", "4.1"])
+    assert filled_bins(values) == {1: 1, 2: 1, 3: 1, 40: 1}
 
 
 def test_logarithms_that_lie_on_edges_are_not_lost_to_residue(spark):

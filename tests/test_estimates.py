@@ -19,7 +19,8 @@ def data(request):
 
 @pytest.fixture
 def purchases(data):
-    columns = "* REPLACE (customer_id::VARCHAR AS customer_id), strftime(invoice_date, '%Y-%m') AS month"
+    month = "strftime(invoice_date, '%Y-%m') AS month"
+    columns = f"* REPLACE (customer_id::VARCHAR AS customer_id), {month}"
     return run_sql(f"WITH {CLEAN} SELECT {columns} FROM purchases", data).to_pandas()
 
 
@@ -39,8 +40,8 @@ def test_distinct_counts_are_close(spark, data, purchases):
     found = records(estimates.approx_distinct_counts(spark, data))
     assert len(found) == 5 * (purchases.month.nunique() + bool(len(purchases)))
     for row in found:
-        period = purchases if row["period"] == "all" else purchases[purchases.month == row["period"]]
-        values = period[row["attribute"]]
+        in_period = (purchases.month == row["period"]) | (row["period"] == "all")
+        values = purchases.loc[in_period, row["attribute"]]
         assert row["filled_lines"] == values.count()
         assert row["distinct_estimate"] == pytest.approx(values.nunique(), rel=0.03)
 
@@ -59,7 +60,7 @@ def test_frequent_values_are_found_and_rare_ones_are_not(spark, data, purchases)
 
 def test_ratings_are_close_and_keep_their_order(spark, data):
     exact = run_sql(CUSTOMER_RATINGS, data).sort_by("customer_id").to_pandas()
-    rough = estimates.approx_customer_ratings(spark, data).toArrow().sort_by("customer_id").to_pandas()
+    rough = estimates.approx_customer_ratings(spark, data).orderBy("customer_id").toPandas()
     assert rough.customer_id.tolist() == exact.customer_id.tolist()
     for measure in MEASURES:
         truth, estimate = exact[f"{measure}_rating"], rough[f"{measure}_rating"]

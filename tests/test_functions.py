@@ -3,7 +3,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -18,13 +18,14 @@ def evaluate(spark, column):
     return spark.range(1).select(column).first()[0]
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10, deadline=None, phases=[Phase.explicit, Phase.generate])
 @given(st.lists(st.tuples(amounts, amounts), min_size=40, max_size=40))
 @example([(Decimal(top), Decimal(bottom)) for top in (-3, 0, 1, 3) for bottom in (-8, 0, 8)])
 @example([(Decimal("125000000000.001"), Decimal(10**12))])
 def test_ratios_round_like_exact_fractions(spark, pairs):
     frame = small_table(spark, pairs, "top decimal(38,3), bottom decimal(38,3)")
-    for top, bottom, result in frame.select("*", rounded_ratio(frame.top, frame.bottom, 2)).collect():
+    results = frame.select("*", rounded_ratio(frame.top, frame.bottom, 2))
+    for top, bottom, result in results.collect():
         assert result == (float(round(Fraction(top) / Fraction(bottom), 2)) if bottom else None)
 
 

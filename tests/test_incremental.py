@@ -34,7 +34,8 @@ def test_applying_deliveries_again_changes_nothing(spark, output, awkward_data):
     store = CustomerStore(output)
     store.apply(0, Delivery.of_ledger(inputs.ledger(spark, awkward_data)))
     first, second, third = split_feed(inputs.feed(spark, awkward_data), 3)
-    for batch, delivery in [(1, first), (1, first), (2, second), (3, third), (2, second), (4, first)]:
+    with_repeats = [(1, first), (1, first), (2, second), (3, third), (2, second), (4, first)]
+    for batch, delivery in with_repeats:
         store.apply(batch, delivery)
     lines, customers = store.lines.lines(), store.changes_since(0)
     assert_same_rows(amounts_as_doubles(lines), run_sql(feeds_sql.MERGE_FEED_LINES, awkward_data))

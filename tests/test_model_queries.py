@@ -128,7 +128,7 @@ def test_estimated_silhouettes_of_the_account_groups(spark, medium_data):
         assert rough[name].to_pylist() == pytest.approx(exact[name].to_pylist(), abs=0.002)
 
 
-def test_routine_tiers_reuse_the_exported_tables(spark, output, small_data, empty_data, rated, ranks):
+def test_routine_tiers_reuse_the_export(spark, output, small_data, empty_data, rated, ranks):
     tiers = segmentation.kmeans_tiers(spark, small_data, output.root)
     labels, first_result = column(tiers), tiers.toArrow()
     expected = tiers_of(labels, rated.rfm_score)

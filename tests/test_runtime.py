@@ -1,7 +1,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tierwise import runtime
 
@@ -30,13 +29,6 @@ def test_a_local_session_makes_its_own_folder_once():
     assert runtime.shared_folder(session) == runtime.shared_folder(session)
 
 
-@pytest.mark.parametrize(("text_length", "is_broadcast"), [(1, True), (1000, False)])
-def test_a_lookup_is_broadcast_only_if_its_bytes_allow(spark, monkeypatch, text_length, is_broadcast):
-    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 5000)
-    table = runtime.lookup_table(spark.range(10).withColumn("text", F.lit("x" * text_length)))
-    assert ("broadcast" in table._jdf.queryExecution().analyzed().toString()) == is_broadcast
-
-
 def test_the_failure_of_a_concurrent_step_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, {"fine": spark.range(3).count, "broken": lambda: 1 / 0})

@@ -49,7 +49,8 @@ def shuffled_feed(spark, output, awkward_data):
     ],
 )
 def test_aggregates_resume(output, shuffled_feed, awkward_data, kind, statement):
-    assert_same_rows(run_with_a_crash(kind(output), shuffled_feed), run_sql(statement, awkward_data))
+    result = run_with_a_crash(kind(output), shuffled_feed)
+    assert_same_rows(result, run_sql(statement, awkward_data))
 
 
 def test_cleaning_resumes_with_its_counts(spark, output, shuffled_feed, awkward_data):

@@ -9,7 +9,7 @@ COUNTS = [1, 2, 3, 7, 12]
 
 
 def cuts_of(hierarchy, counts):
-    labels = hierarchy.labels(counts).toArrow().sort_by([("run", "ascending"), ("customer_id", "ascending")])
+    labels = hierarchy.labels(counts).orderBy("run", "customer_id").toArrow()
     return dict(zip(counts, labels["cluster"].to_numpy().reshape(len(counts), -1)))
 
 

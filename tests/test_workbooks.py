@@ -1,5 +1,7 @@
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -8,7 +10,7 @@ from tests.comparing import only, records, rows
 from tests.sample_data import HEADER, RawCell, line, workbook
 from tierwise.plans.ingest import ingest_workbooks
 from tierwise.queries import ledger
-from tierwise.sources import workbooks
+from tierwise.sources import workbooks, xlsx
 
 
 def uploads(spark, *contents):
@@ -99,3 +101,11 @@ def test_the_audit_accounts_for_every_loaded_line(spark, small_data):
     audit = ledger.workbook_audit(spark, small_data).where("status = 'ok' AND data_rows > 0")
     loaded = ledger.ingest_workbooks(spark, small_data).groupBy("file_id").count()
     assert rows(loaded) == rows(audit.select("file_id", "data_rows")) != []
+
+
+def test_any_damaged_byte_is_survived():
+    content = workbook([HEADER, line()])
+    for place, byte in product(range(len(content)), (0, 12, 14, 255)):
+        # The damage is made up for the test.
+        with suppress(*xlsx.UNREADABLE):
+            xlsx.read_first_sheet(content[:place] + bytes([byte]) + content[place + 1 :])

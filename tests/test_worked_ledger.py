@@ -66,7 +66,8 @@ def test_columns_bind_by_position_and_floats_lose_their_artefacts(spark):
     )
     bound = cleaning.bind_columns(foreign, order=())
     assert bound.columns == [*LINE_COLUMNS, "note"]
-    assert rows(bound) == [(*line("10010010", "7.5", quantity=2, price="0.55", customer=None), "gift")]
+    expected = line("10010010", "7.5", quantity=2, price="0.55", customer=None)
+    assert rows(bound) == [(*expected, "gift")]
 
 
 def test_a_full_refund_drops_the_customer_and_a_late_one_leaves_the_snapshot(clean):

@@ -22,7 +22,7 @@ def rounded(value: Column, places: int) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """Round the quotient of two counts or amounts; null if the denominator is zero.
 
-    Decimal division would round once before this function rounds again, so the result is
+    A decimal quotient has been rounded already, and rounding twice can go wrong, so the result is
     worked out from the remainder instead.
     """
     top, bottom = numerator.cast(MONEY), denominator.cast(MONEY)

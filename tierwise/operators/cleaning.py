@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from tierwise.functions.columns import named
 from tierwise.functions.money import total
-from tierwise.runtime import lookup_table
+from tierwise.operators.lookups import look_up
 from tierwise.schema import LEDGER_ORDER, LINE_COLUMNS, LINE_SCHEMA
 from tierwise.settings import DEFAULT_RULES, TradeRules
 
@@ -137,6 +137,16 @@ def cancellations_of(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("is_cancellation"))
 
 
+def condense(clean: DataFrame, order: Sequence[str] = LEDGER_ORDER) -> DataFrame:
+    """Merge the clean lines of each invoice into one, for work that does not look at products."""
+    return (
+        clean.groupBy("customer_id", "invoice_id", "invoice_date", "country", "is_cancellation")
+        .agg(first_position(order).alias("_first"), F.sum("total_price").alias("total_price"))
+        .select("_first.*", "*")
+        .drop("_first")
+    )
+
+
 def cleaning_counts(
     rules: TradeRules = DEFAULT_RULES, rows: Column | str = "copies", is_line: Column | bool = True
 ) -> dict[str, Column]:
@@ -170,11 +180,10 @@ def dropped_lines(
     """List the rows that cleaning removes, with the ``reason`` and the row a repeat copies."""
     content = F.struct(*[name for name in lines.columns if name != row_key])
     repeated = distinct_lines(lines, [row_key]).where(F.col("copies") > 1)
-    originals = lookup_table(repeated.select(content, row_key).toDF("_line", "_first"))
+    originals = repeated.select(content, row_key).toDF("_line", "_first")
     is_repeat = F.col("_first") < F.col(row_key)
     return (
-        lines.withColumn("_line", content)
-        .join(originals, "_line", "left")
+        look_up(lines.withColumn("_line", content), originals, ["_line"], "left")
         .select(
             *lines.columns,
             F.when(is_repeat, DUPLICATE).otherwise(broken_rule(rules)).alias("reason"),

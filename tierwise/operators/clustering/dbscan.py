@@ -6,50 +6,37 @@ customers. Instead, space is cut into cells so small that any two points of a ce
 * All points of a *crowded* cell are core points, without counting. Only the points of the other
   cells count their neighbours, and the grid bounds how many such points there can be.
 * The core points of a cell share a cluster, so clusters are the components of a graph of cells.
-* One scout per crowded cell finds nearly all links between crowded cells. Adjacent cells that the
-  scouts leave in different clusters are then compared point by point.
+* One *scout* per crowded cell finds nearly all links between crowded cells. Adjacent cells that
+  the scouts leave in different clusters are then compared point by point.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import product
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.operators.clustering import tiles
-from tierwise.operators.clustering.geometry import ball_sums, neighbourhoods
-from tierwise.operators.clustering.points import AXES, NOISE, PointSet, matrix
-from tierwise.operators.components import connected_components, lowest_connected
-from tierwise.runtime import lookup_table, materialize, materialize_counted, materialize_measured
+from tierwise.functions.columns import array_literal
+from tierwise.operators.clustering import dbscan_tile
+from tierwise.operators.clustering.dbscan_tile import Grid
+from tierwise.operators.clustering.points import AXES, NOISE, PointSet
+from tierwise.operators.clustering.tiles import TiledSites
+from tierwise.operators.components import connected_components
+from tierwise.operators.lookups import Lookup, look_up
+from tierwise.runtime import materialize, materialize_counted
 
 # Neighbours lie at most this many cells apart along each axis.
 _CELL_REACH = 2
-# A link joins the cells ``node`` and ``other``. For a border point, ``node`` is the point's name.
-_CONTACT_SCHEMA = "graph long, is_border boolean, node long, other long"
+_CELL = ["grid", "cell"]
 
 
-class _Grid(NamedTuple):
-    """The cells that go with one eps, in lattice steps."""
-
-    # The largest squared distance between neighbours.
-    limit: int
-    side: int
-    # Cells per axis, with a margin so that stepping off one edge never lands on another.
-    width: int
-
-
-def _grid_for(points: PointSet, eps: float) -> _Grid:
-    limit = min(math.floor(points.steps(eps) ** 2), len(AXES) * points.extent**2)
-    side = math.isqrt(limit // len(AXES)) + 1
-    width = points.extent // side + 1 + _CELL_REACH
-    if width ** len(AXES) >= 2**63:
-        raise ValueError(f"eps {eps} is too small to number its grid cells")
-    return _Grid(limit, side, width)
+def dbscan_customers(points: PointSet, eps: float, min_samples: int) -> DataFrame:
+    """Add the ``cluster`` and ``is_core`` of one DBSCAN run to the customers."""
+    labels = dbscan_sites(points, [eps], [min_samples]).select(*AXES, "cluster", "is_core")
+    return look_up(points.customers, labels, AXES)
 
 
 def dbscan_sites(
@@ -60,28 +47,29 @@ def dbscan_sites(
     Runs are numbered from 0 by eps and then by min_samples. Clusters are numbered by their lowest
     core customer, a border point joins the lowest cluster that it touches, and noise is -1.
     """
-    grids = [_grid_for(points, eps) for eps in eps_values]
-    per_tile = min(tiles.TILE_SITES, math.ceil(points.site_count / points.partitions))
-    tiling = tiles.Tiling.fit(points.sites, points.site_count, per_tile)
-    sites, cells, scouts = _with_neighbour_counts(points, tiling, grids, max(min_samples_values))
+    grids, enough = [_grid_for(points, eps) for eps in eps_values], max(min_samples_values)
+    tiled = TiledSites.of(points)
+    placed = _in_cells(tiled.frame, grids)
+    cells = Lookup.of(_describe_cells(placed, enough))
+    sites, scout_count = _with_neighbour_counts(placed, cells, tiled, grids, enough)
 
     def contacts(queries: DataFrame, count: int, targets: DataFrame) -> DataFrame:
-        search = partial(_find_contacts, grids, min_samples_values)
-        queries = queries.drop("tile")
-        return tiles.meet_neighbours(queries, count, targets, tiling, search, _CONTACT_SCHEMA)
+        find = partial(dbscan_tile.find_contacts, grids, min_samples_values)
+        among = replace(tiled, frame=targets)
+        return among.search(queries.drop("tile"), count, find, dbscan_tile.CONTACT_SCHEMA)
 
     cores = sites.where(F.col("neighbours") >= min(min_samples_values))
-    found = materialize(contacts(sites.where("is_scout"), scouts, cores))
+    found = materialize(contacts(sites.where("is_scout"), scout_count, cores))
     links = found.where(~F.col("is_border"))
     components = connected_components(links)
 
-    # Cells joined under the strictest setting are joined under all.
-    strictest = F.col("grid") * len(min_samples_values) + int(np.argmax(min_samples_values))
-    crowded = cells.where("is_crowded").withColumn("graph", strictest)
-    doubtful, pairs = materialize_counted(_adjacent_but_apart(crowded, components, grids))
-    if pairs:
+    # Crowded cells that are joined under the strictest setting are joined under all.
+    strictest = F.col("grid") * len(min_samples_values) + min_samples_values.index(enough)
+    crowded = cells.table.where("is_crowded").withColumn("graph", strictest)
+    doubtful, pair_count = materialize_counted(_adjacent_but_apart(crowded, components, grids))
+    if pair_count:
         near_side, far_side = (
-            sites.join(doubtful.select("grid", doubtful[end].alias("cell")), ["grid", "cell"], "semi")
+            look_up(sites, doubtful.select("grid", end).toDF(*_CELL).distinct(), _CELL)
             for end in ("cell", "other")
         )
         more_links = contacts(*materialize_counted(near_side), far_side)
@@ -89,155 +77,98 @@ def dbscan_sites(
     return _label(sites, min_samples_values, components, found.where("is_border"))
 
 
-def dbscan_customers(points: PointSet, eps: float, min_samples: int) -> DataFrame:
-    """Add the ``cluster`` and ``is_core`` of one DBSCAN run to the customers."""
-    labels = dbscan_sites(points, [eps], [min_samples]).select(*AXES, "cluster", "is_core")
-    return points.customers.join(lookup_table(labels), list(AXES))
+def _grid_for(points: PointSet, eps: float) -> Grid:
+    limit = min(math.floor(points.steps(eps) ** 2), len(AXES) * points.extent**2)
+    side = math.isqrt(limit // len(AXES)) + 1
+    width = points.extent // side + 1 + _CELL_REACH
+    if width ** len(AXES) >= 2**63:
+        raise ValueError(f"eps {eps} is too small to number its grid cells")
+    return Grid(limit, side, width)
 
 
-def _per_grid(values: list) -> Column:
-    return F.lit(values)[F.col("grid")]
+def _per_grid(values: list[int]) -> Column:
+    return array_literal(values, "bigint")[F.col("grid")]
 
 
-def _cell_number(indices: Sequence[Column], grids: Sequence[_Grid]) -> Column:
-    width = _per_grid([grid.width for grid in grids]).cast("long")
+def _cell_number(indices: Sequence[Column], grids: Sequence[Grid]) -> Column:
+    width = _per_grid([grid.width for grid in grids])
     return (indices[0] * width + indices[1]) * width + indices[2]
 
 
+def _in_cells(sites: DataFrame, grids: Sequence[Grid]) -> DataFrame:
+    """Repeat the sites once per ``grid``, with their ``cell`` and the ``reach`` of its eps."""
+    reaches = array_literal([math.isqrt(grid.limit) for grid in grids], "bigint")
+    side = _per_grid([grid.side for grid in grids])
+    cell = _cell_number([F.floor(F.col(axis) / side) for axis in AXES], grids)
+    return sites.select("*", F.posexplode(reaches).alias("grid", "reach")).withColumn("cell", cell)
+
+
+def _describe_cells(placed: DataFrame, enough: int) -> DataFrame:
+    return placed.groupBy(*_CELL).agg(
+        (F.sum("weight") >= enough).alias("is_crowded"),
+        F.min("name").alias("scout"),
+        F.array(*map(F.min, AXES)).alias("low"),
+        F.array(*map(F.max, AXES)).alias("high"),
+    )
+
+
 def _with_neighbour_counts(
-    points: PointSet, tiling: tiles.Tiling, grids: Sequence[_Grid], enough: int
-) -> tuple[DataFrame, DataFrame, int]:
-    """Return the sites once per grid, the occupied cells and the number of scouts.
+    placed: DataFrame, cells: Lookup, tiled: TiledSites, grids: Sequence[Grid], enough: int
+) -> tuple[DataFrame, int]:
+    """Add ``neighbours``, exact up to ``enough``, and ``is_scout``; also count the scouts.
 
-    ``neighbours`` is exact up to ``enough``. Every site outside the crowded cells is a scout.
+    Outside the crowded cells every site is a scout.
     """
-    side = _per_grid([grid.side for grid in grids])
-    placed = materialize(tiling.place(points.sites)).select(
-        "*", F.posexplode(F.lit([math.isqrt(grid.limit) for grid in grids])).alias("grid", "reach")
-    )
-    placed = placed.withColumn("cell", _cell_number([F.floor(placed[a] / side) for a in AXES], grids))
-    cells = lookup_table(
-        placed.groupBy("grid", "cell").agg(
-            (F.sum("weight") >= enough).alias("is_crowded"),
-            F.min("name").alias("scout"),
-            *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
-            *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
-        )
+    is_sparse = ~F.col("is_crowded")
+    marked = cells.join_to(placed, _CELL).withColumn(
+        "is_scout", is_sparse | (F.col("name") == F.col("scout"))
     )
-    sites, measured = materialize_measured(
-        placed.join(cells, ["grid", "cell"]).select(
-            *placed.columns,
-            "is_crowded",
-            (~F.col("is_crowded") | (F.col("name") == F.col("scout"))).alias("is_scout"),
-        ),
-        scouts=F.count_if("is_scout"),
+    scouts, count = materialize_counted(
+        marked.where("is_scout").select("grid", "name", "reach", "is_crowded", *AXES)
     )
-    sparse = sites.where(~F.col("is_crowded")).withColumnRenamed("tile", "home")
-    partial_counts = tiles.meet_neighbours(
-        sparse,
-        measured["scouts"],
-        sites.where(F.col("grid") == 0).select("tile", "weight", *AXES),
-        tiling,
-        partial(_count_neighbours, grids, sparse.columns),
-        f"{sparse.schema.toDDL()}, neighbours long",
+    count_in_tile = partial(dbscan_tile.count_neighbours, grids)
+    counts = (
+        tiled.search(scouts.where(is_sparse), count, count_in_tile, dbscan_tile.COUNT_SCHEMA)
+        .groupBy("grid", "name")
+        .agg(F.sum("neighbours").alias("neighbours"))
     )
-    counted = partial_counts.groupBy(*sparse.columns).agg(F.sum("neighbours").alias("neighbours"))
-    crowded = sites.where("is_crowded").withColumn("neighbours", F.lit(enough))
-    graded = materialize(counted.withColumnRenamed("home", "tile").unionByName(crowded))
-    return graded, cells, measured["scouts"]
-
-
-def _count_neighbours(
-    grids: Sequence[_Grid], columns: list[str], queries: pa.Table, sites: pa.Table
-) -> pa.Table:
-    origins, places = matrix(queries, AXES), matrix(sites, AXES)
-    counts = np.zeros(len(origins), dtype=np.int64)
-    for number, grid in enumerate(grids):
-        mine = queries["grid"].to_numpy() == number
-        counts[mine] = ball_sums(origins[mine], places, matrix(sites, ["weight"]), grid.limit)[:, 0]
-    return queries.select(columns).append_column("neighbours", pa.array(counts))
-
-
-def _find_contacts(
-    grids: Sequence[_Grid], min_samples_values: Sequence[int], queries: pa.Table, sites: pa.Table
-) -> pa.Table:
-    """The links and border points that one tile shows, with its own links already contracted."""
-    found = []
-    for number, grid in enumerate(grids):
-        asking = queries.filter(queries["grid"].to_numpy() == number)
-        targets = sites.filter(sites["grid"].to_numpy() == number).sort_by("cell")
-        query, touched, best = _touched_cells(asking, targets, grid.limit)
-        own = asking["neighbours"].to_numpy()[query]
-        ends = np.concatenate([asking["cell"].to_numpy()[query], touched])
-        cells, ends = np.unique(ends, return_inverse=True)
-        source, target = np.split(ends, 2)
-        for graph, needed in enumerate(min_samples_values, number * len(min_samples_values)):
-            linked, bordering = (best >= needed) & (own >= needed), (best >= needed) & (own < needed)
-            root = cells[lowest_connected(len(cells), source[linked], target[linked])]
-            names = asking["name"].to_numpy()[query[bordering]]
-            found.append(_contacts(graph, False, cells[root != cells], root[root != cells]))
-            found.append(_contacts(graph, True, names, root[target[bordering]]))
-    contacts = pa.concat_tables(found)
-    return contacts.group_by(contacts.column_names, use_threads=False).aggregate([])
-
-
-def _contacts(graph: int, is_border: bool, node: np.ndarray, other: np.ndarray) -> pa.Table:
-    kind = {"graph": np.full(len(node), graph), "is_border": np.full(len(node), is_border)}
-    return pa.table({**kind, "node": node, "other": other})
-
-
-def _touched_cells(queries: pa.Table, sites: pa.Table, limit: int) -> np.ndarray:
-    """Three rows: a query, a cell with neighbours of it, and the highest count among those.
-
-    The sites must be sorted by cell.
-    """
-    cell, neighbours = sites["cell"].to_numpy(), sites["neighbours"].to_numpy()
-    touches = [np.empty((3, 0), dtype=np.int64)]
-    for asking, found, within in neighbourhoods(matrix(queries, AXES), matrix(sites, AXES), limit):
-        cells, starts = np.unique(cell[found], return_index=True)
-        best = np.maximum.reduceat(within * neighbours[found], starts, axis=1)
-        best = np.broadcast_to(best, (len(asking), len(cells)))
-        rows, columns = best.nonzero()
-        touches.append(np.stack([asking[rows], cells[columns], best[rows, columns]]))
-    return np.hstack(touches)
+    sites = look_up(marked.select(*placed.columns, "is_scout"), counts, ["grid", "name"], "left")
+    return materialize(sites.fillna({"neighbours": enough})), count
 
 
 def _adjacent_but_apart(
-    crowded: DataFrame, components: DataFrame, grids: Sequence[_Grid]
+    crowded: DataFrame, components: DataFrame, grids: Sequence[Grid]
 ) -> DataFrame:
     """The pairs of crowded cells, in different components, whose points might be neighbours."""
-    corners = F.struct(*[f"{end}_{axis}" for end in ("low", "high") for axis in AXES])
-    cells = crowded.join(
-        components.withColumnRenamed("node", "cell"), ["graph", "cell"], "left"
-    ).select("grid", "cell", F.coalesce("component", "cell").alias("part"), corners.alias("box"))
-    span = range(-_CELL_REACH, _CELL_REACH + 1)
-    steps = ", ".join(f"array{step}" for step in product(span, repeat=len(AXES)))
-    step = _cell_number([F.col("step")[axis] for axis in range(len(AXES))], grids)
-    gaps = [
-        F.greatest(
-            F.col(f"box.low_{axis}") - F.col(f"other_box.high_{axis}"),
-            F.col(f"other_box.low_{axis}") - F.col(f"box.high_{axis}"),
-            F.lit(0),
-        )
-        for axis in AXES
-    ]
+    linked = crowded.join(components.withColumnRenamed("node", "cell"), ["graph", "cell"], "left")
+    cells = linked.select(*_CELL, F.coalesce("component", "cell").alias("part"), "low", "high")
+    others = cells.toDF("grid", "other", "other_part", "other_low", "other_high")
+    steps = list(product(range(-_CELL_REACH, _CELL_REACH + 1), repeat=len(AXES)))
+
+    def squared_gap(axis: int) -> Column:
+        above = F.col("low")[axis] - F.col("other_high")[axis]
+        below = F.col("other_low")[axis] - F.col("high")[axis]
+        gap = F.greatest(above, below, F.lit(0))
+        return gap * gap
+
+    axes = range(len(AXES))
     return (
-        cells.withColumn("step", F.explode(F.expr(f"array({steps})")))
-        .withColumn("other", F.col("cell") + step)
-        .join(cells.toDF("grid", "other", "other_part", "other_box"), ["grid", "other"])
+        cells.withColumn("step", F.explode(array_literal(steps, "array<int>")))
+        .withColumn("other", F.col("cell") + _cell_number([F.col("step")[a] for a in axes], grids))
+        .join(others, ["grid", "other"])
         .where(F.col("part") < F.col("other_part"))
-        .where(sum(gap * gap for gap in gaps) <= _per_grid([grid.limit for grid in grids]))
-        .select("grid", "cell", "other")
+        .where(sum(map(squared_gap, axes)) <= _per_grid([grid.limit for grid in grids]))
+        .select(*_CELL, "other")
     )
 
 
 def _label(
     sites: DataFrame, min_samples_values: Sequence[int], components: DataFrame, borders: DataFrame
 ) -> DataFrame:
-    components = lookup_table(components.toDF("run", "cell", "component"))
+    component_of = Lookup.of(components.toDF("run", "cell", "component"))
 
     def with_component(frame: DataFrame) -> DataFrame:
-        linked = frame.join(components, ["run", "cell"], "left")
+        linked = component_of.join_to(frame, ["run", "cell"], "left")
         return linked.withColumn("component", F.coalesce("component", "cell"))
 
     runs = with_component(
@@ -247,21 +178,20 @@ def _label(
     )
     # The window holds one row per cluster, and there cannot be more clusters than cells.
     number = F.row_number().over(Window.partitionBy("run").orderBy("first_core")) - 1
-    clusters = lookup_table(
-        runs.where("is_core")
+    # A crowded cell's scout is its lowest customer, so the scouts alone decide the numbering.
+    cluster_of = Lookup.of(
+        runs.where(F.col("is_scout") & F.col("is_core"))
         .groupBy("run", "component")
         .agg(F.min("name").alias("first_core"))
         .select("run", "component", number.alias("core_of"))
     )
+    touching = with_component(borders.select("graph", "node", "other").toDF("run", "name", "cell"))
     adopted = (
-        with_component(borders.withColumnsRenamed({"graph": "run", "node": "name", "other": "cell"}))
-        .join(clusters, ["run", "component"])
+        cluster_of.join_to(touching, ["run", "component"])
         .groupBy("run", "name")
         .agg(F.min("core_of").alias("border_of"))
     )
+    in_clusters = cluster_of.join_to(runs, ["run", "component"], "left")
     cluster = F.coalesce(F.when(F.col("is_core"), F.col("core_of")), "border_of", F.lit(NOISE))
-    return (
-        runs.join(clusters, ["run", "component"], "left")
-        .join(adopted, ["run", "name"], "left")
-        .select("run", *AXES, "weight", cluster.alias("cluster"), "is_core")
-    )
+    labelled = look_up(in_clusters, adopted, ["run", "name"], "left")
+    return labelled.select("run", *AXES, "weight", cluster.alias("cluster"), "is_core")

@@ -30,7 +30,7 @@ NOISE = -1
 # The largest coordinate at which a squared distance still fits 64 bits.
 MAX_EXTENT = 1_750_000_000
 # A partition is worth a task from the first size on, and fits a worker's memory up to the second.
-MIN_PARTITION_SITES, MAX_PARTITION_SITES = 2_000, 1_000_000
+MIN_PARTITION_SITES, MAX_PARTITION_SITES = 3_500, 1_000_000
 # Up to this many partitions, partial sums are collected as they are; beyond, Spark adds them first.
 DIRECT_PARTITIONS = 32
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.clustering.blocks import Blocks
 from tierwise.operators.clustering.points import AXES, NOISE
+from tierwise.operators.lookups import look_up
 from tierwise.operators.totals import with_totals
-from tierwise.runtime import lookup_table, materialize, materialize_measured
+from tierwise.runtime import materialize, materialize_measured
 
 # A patch is the part of a group inside one cube, with this many cubes to the group's radius.
 PATCHES_PER_RADIUS = 6
@@ -24,7 +25,7 @@ MAX_HIDDEN_SHARE = 0.0005
 
 GROUP = ("run", "cluster")
 _CENTRE = tuple(f"centre_{axis}" for axis in AXES)
-_OUTLINE = (*GROUP, "members", *_CENTRE, "side")
+_OUTLINE = (*GROUP, "n_clusters", "members", *_CENTRE, "side")
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Shapes:
     # squares ``between`` groups, and the ``n_clusters`` of its run.
     groups: DataFrame
     group_blocks: Blocks
-    # One row per patch: its ``weight``, centroid as ``AXES``, ``variance`` and group's ``members``.
+    # One row per patch: its ``weight``, centroid as ``AXES``, ``variance`` and its group's counts.
     patches: DataFrame
     patch_blocks: Blocks
 
@@ -47,7 +48,7 @@ def measure_shapes(labelled: DataFrame, single_points: bool = False) -> Shapes:
     """
     outlines = _outlines(labelled, single_points)
     while True:
-        patches = materialize(_patches(labelled, lookup_table(outlines)))
+        patches = materialize(_patches(labelled, outlines))
         is_coarse = F.col("hidden") > MAX_HIDDEN_SHARE * F.col("spread")
         groups, sizes = materialize_measured(
             _groups(patches),
@@ -60,7 +61,7 @@ def measure_shapes(labelled: DataFrame, single_points: bool = False) -> Shapes:
             return Shapes(
                 groups.withColumnsRenamed(dict(zip(_CENTRE, AXES))),
                 Blocks(sizes["runs"], sizes["groups"] or 0),
-                patches.select(*GROUP, "members", "weight", *AXES, "variance"),
+                patches.select(*GROUP, "n_clusters", "members", "weight", *AXES, "variance"),
                 Blocks(sizes["runs"], sizes["patches"] or 0),
             )
         finer = F.when(is_coarse, F.ceil(F.col("side") / 3)).otherwise(F.col("side"))
@@ -82,11 +83,12 @@ def _outlines(labelled: DataFrame, single_points: bool) -> DataFrame:
     squares = sum(F.col(axis) * F.col(axis) for axis in AXES).cast("decimal(19,0)")
     variance = F.sum(squares * F.col("weight")) / members - sum(mean * mean for mean in means)
     side = F.floor(F.sqrt(F.abs(variance)) / PATCHES_PER_RADIUS) + 1
-    return labelled.groupBy(*GROUP).agg(
+    outlines = labelled.groupBy(*GROUP).agg(
         members.alias("members"),
         *[mean.alias(name) for mean, name in zip(means, _CENTRE)],
         F.when(F.lit(single_points) | (members <= SMALL_GROUP), 1).otherwise(side).alias("side"),
     )
+    return with_totals(outlines, ["run"], n_clusters=F.count_if(F.col("cluster") != NOISE))
 
 
 def _patches(labelled: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def _patches(labelled: DataFrame, outlines: DataFrame) -> DataFrame:
     cube = [F.floor(F.col(axis) / F.col("side")).alias(f"cube_{axis}") for axis in AXES]
     scatter = F.abs(F.col("sse") / weight - from_centre)
     return (
-        labelled.join(outlines, list(GROUP))
+        look_up(labelled, outlines, GROUP)
         .groupBy(*_OUTLINE, *cube)
         .agg(
             F.sum(weight).alias("weight"),
@@ -118,7 +120,6 @@ def _groups(patches: DataFrame) -> DataFrame:
     in_runs = with_totals(
         groups,
         ["run"],
-        n_clusters=F.count_if(F.col("cluster") != NOISE),
         first_cluster=F.min("cluster"),
         run_groups=F.count("*"),
         run_patches=F.sum("patches"),

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.clustering.points import AXES, matrix
+from tierwise.operators.clustering.points import AXES, PointSet, matrix
 from tierwise.operators.tasks import Groups, dealt, repeated
+from tierwise.runtime import materialize
 
 # The number of sites, and of queries, that one call of a neighbour search receives.
 TILE_SITES = 100_000
@@ -90,21 +91,34 @@ class Tiling:
             nodes = np.concatenate([self.lower[nodes[down]], self.lower[nodes[up]] + 1])
 
 
-def meet_neighbours(
-    queries: DataFrame,
-    query_count: int,
-    tiled_sites: DataFrame,
-    tiling: Tiling,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Run ``search`` on each tile's sites together with the queries whose ``reach`` touches it.
-
-    A query meets every site within its reach exactly once. Many queries are dealt into several
-    hands, so no call grows with the data.
-    """
-    hands = max(math.ceil(query_count / TILE_QUERIES), 1)
-    asking = dealt(tiling.place(queries, "reach"), "hand", hands, F.xxhash64(*AXES))
-    searched = repeated(tiled_sites, "hand", hands)
-    meetings = Groups(["tile", "hand"], tiling.size * hands, F.col("tile") * hands + F.col("hand"))
-    return meetings.apply_to_matches(asking, searched, search, schema)
+@dataclass(frozen=True)
+class TiledSites:
+    """Sites that carry their ``tile``, ready for neighbour searches."""
+
+    frame: DataFrame
+    tiling: Tiling
+
+    @classmethod
+    def of(cls, points: PointSet) -> "TiledSites":
+        """Tile and materialise the sites of a point set."""
+        per_tile = min(TILE_SITES, math.ceil(points.site_count / points.partitions))
+        tiling = Tiling.fit(points.sites, points.site_count, per_tile)
+        return cls(materialize(tiling.place(points.sites)), tiling)
+
+    def search(
+        self,
+        queries: DataFrame,
+        query_count: int,
+        compute: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call ``compute`` on the queries whose ``reach`` touches a tile, and the tile's sites.
+
+        A query meets every site within its reach exactly once. Many queries are dealt into several
+        hands, so no call grows with the data.
+        """
+        hands = max(math.ceil(query_count / TILE_QUERIES), 1)
+        asking = dealt(self.tiling.place(queries, "reach"), "hand", hands, F.xxhash64(*AXES))
+        number = F.col("tile") * hands + F.col("hand")
+        calls = Groups(["tile", "hand"], self.tiling.size * hands, number)
+        return calls.apply_to_matches(asking, repeated(self.frame, "hand", hands), compute, schema)

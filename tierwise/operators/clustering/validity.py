@@ -37,11 +37,11 @@ def score_labellings(labelled: DataFrame, unit: Fraction, exact: bool = True) ->
         F.sum("sse").alias("within"),
         F.sum("between").alias("between"),
     )
-    patches = shapes.patches.join(shapes.groups.where(is_scored), "run", "left_semi")
+    silhouettes = mean_silhouettes(shapes.patches.where(is_scored), shapes.patch_blocks)
     blurs = _rivals(shapes).groupBy("run").agg(F.avg("worst_ratio").alias("blur"))
     contrast = F.try_divide(F.col("between") * (members - groups), F.col("within") * (groups - 1))
     return (
-        runs.join(mean_silhouettes(patches, shapes.patch_blocks), "run", "left")
+        runs.join(silhouettes, "run", "left")
         .join(blurs, "run", "left")
         .select(
             "run",

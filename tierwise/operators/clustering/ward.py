@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.functions.columns import array_literal
 from tierwise.operators.clustering.points import (
     AXES,
     MOMENTS,
@@ -31,8 +32,9 @@ from tierwise.operators.clustering.points import (
 )
 from tierwise.operators.clustering.tiles import Tiling
 from tierwise.operators.clustering.ward_tile import TileBounds, merge_order, merge_tile
+from tierwise.operators.lookups import look_up
 from tierwise.operators.tasks import Groups
-from tierwise.runtime import lookup_table, materialize_measured
+from tierwise.runtime import materialize_measured
 
 # The number of clusters in a tile; the work in a tile grows with the square of it.
 TILE_CLUSTERS = 4_000
@@ -71,8 +73,8 @@ class Hierarchy:
 
     def labels(self, counts: Sequence[int]) -> DataFrame:
         """Repeat the customers once per ``run`` and ``k``, with their ``cluster`` in that cut."""
-        branch = F.array_position(F.lit(list(self.branch_sizes)).cast("array<long>"), F.col("branch"))
-        cuts = F.lit([list(self.cut(k).values()) for k in counts]).cast("array<array<int>>")
+        branch = F.array_position(array_literal(list(self.branch_sizes), "bigint"), F.col("branch"))
+        cuts = array_literal([list(self.cut(k).values()) for k in counts], "array<int>")
         return (
             self.customers.select("*", F.posexplode(F.lit(list(counts))).alias("run", "k"))
             .withColumn("cluster", cuts[F.col("run")][branch - 1])
@@ -84,7 +86,7 @@ def build_hierarchy(points: PointSet, branches: int, approximate: bool = False)
     """Build the hierarchy, keeping what is needed to cut it at up to ``branches`` clusters.
 
     Equal costs merge in order of the clusters' names. An ``approximate`` hierarchy starts from a
-    bounded number of grid cells instead of single points, so it reads the customers only twice.
+    bounded number of grid cells instead of single points, which takes one aggregate.
     """
     if points.site_count < branches:
         return _finish(*_split_equal_points(points, branches))
@@ -95,9 +97,9 @@ def build_hierarchy(points: PointSet, branches: int, approximate: bool = False)
         side, count = 1, points.site_count
         leaves = points.sites.withColumns({"cell": grid_cell(side), **moment_columns()})
     tops, branch_of_leaf = _merge_down_to(leaves.select("name", *MOMENTS), count, branches)
-    cells = lookup_table(leaves.join(branch_of_leaf, "name").select("cell", "branch"))
-    customers = points.customers.join(cells, grid_cell(side) == F.col("cell")).drop("cell")
-    return _finish(customers, tops)
+    cells = leaves.join(branch_of_leaf, "name").select("cell", "branch")
+    customers = look_up(points.customers.withColumn("cell", grid_cell(side)), cells, ["cell"])
+    return _finish(customers.drop("cell"), tops)
 
 
 def _merge_down_to(clusters: DataFrame, count: int, branches: int) -> tuple[DataFrame, DataFrame]:
@@ -147,8 +149,8 @@ def _tile_bounds(tiled: DataFrame) -> TileBounds:
 
 def _split_equal_points(points: PointSet, branches: int) -> tuple[DataFrame, DataFrame]:
     """Make up for too few sites by undoing the last of the free merges between equal points."""
-    sites = lookup_table(points.sites.select(*AXES, F.col("name").alias("branch")))
-    members = points.customers.join(sites, list(AXES))
+    sites = points.sites.select(*AXES, F.col("name").alias("branch"))
+    members = look_up(points.customers, sites, AXES)
     joiners = members.where(F.col("customer_id") != F.col("branch"))
     last = joiners.orderBy(F.desc("branch"), F.desc("customer_id")).select("customer_id")
     alone = [row.customer_id for row in last.take(branches - points.site_count)]

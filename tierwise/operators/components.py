@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.runtime import lookup_table, materialize, materialize_counted
+from tierwise.operators.lookups import Lookup
+from tierwise.runtime import materialize, materialize_counted
 
-# The number of edges that one task contracts at a time.
+# The number of edges that one task takes at a time.
 EDGES_PER_TASK = 1_000_000
 
 
@@ -30,7 +31,7 @@ def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of each ``graph`` a ``component``, which is one of its nodes.
 
-    ``edges`` has the columns ``graph``, ``node`` and ``other``. Tasks contract their share of the
+    ``edges`` has the columns ``graph``, ``node`` and ``other``. Tasks reduce their share of the
     edges to stars. Where a node has fallen into several stars, their centres are linked in a
     smaller graph, which is solved in the same way. Centres are drawn at random, so even a long
     chain shrinks geometrically, and edges are shared out by both ends, so a hub is split.
@@ -38,33 +39,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, count = materialize_counted(edges.select("graph", "node", "other").distinct())
     shares = math.ceil(count / EDGES_PER_TASK)
     share = F.pmod(F.xxhash64("node", "other", F.lit(count)), F.lit(max(shares, 1)))
-    ends = edges.withColumns({"share": share, **_lots(count)})
+    lots = {f"{end}_lot": F.xxhash64(end, F.lit(count)) for end in ("node", "other")}
+    ends = edges.withColumns({"share": share, **lots})
     schema = edges.withColumnRenamed("other", "component").schema
-    stars = materialize(ends.groupBy("graph", "share").applyInArrow(_contract, schema))
+    stars = materialize(ends.groupBy("graph", "share").applyInArrow(_stars, schema))
     if shares <= 1:
         return stars
 
     lot = F.xxhash64("component", F.lit(count))
-    parents = lookup_table(
+    parents = Lookup.of(
         stars.groupBy("graph", "node").agg(F.min_by("component", lot).alias("parent"))
     )
     links = (
-        stars.join(parents, ["graph", "node"])
+        parents.join_to(stars, ["graph", "node"])
         .where(F.col("component") != F.col("parent"))
         .select("graph", F.col("component").alias("node"), F.col("parent").alias("other"))
     )
     above = connected_components(links).withColumnRenamed("node", "parent")
     component = F.coalesce("component", "parent").alias("component")
-    return materialize(
-        parents.join(above, ["graph", "parent"], "left").select("graph", "node", component)
-    )
-
-
-def _lots(seed: int) -> dict:
-    return {f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")}
+    placed = Lookup.of(above).join_to(parents.table, ["graph", "parent"], "left")
+    return materialize(placed.select("graph", "node", component))
 
 
-def _contract(edges: pa.Table) -> pa.Table:
+def _stars(edges: pa.Table) -> pa.Table:
     """Point every node of these edges at the connected node that drew the lowest lot."""
     ends = pa.chunked_array([*edges["node"].chunks, *edges["other"].chunks]).combine_chunks()
     lots = np.concatenate([edges["node_lot"].to_numpy(), edges["other_lot"].to_numpy()])

@@ -16,8 +16,9 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from tierwise.functions.money import ratio
 from tierwise.functions.rounding import rounded, rounded_ratio
+from tierwise.operators.lookups import Lookup, look_up
 from tierwise.operators.totals import with_running_total
-from tierwise.runtime import lookup_table, materialize, small_table
+from tierwise.runtime import materialize, small_table
 from tierwise.schema import MONEY
 
 BINS = 40
@@ -78,7 +79,7 @@ def moments(counts: DataFrame) -> DataFrame:
     keys = _group_keys(counts)
     value, n = F.col("value"), F.col("n")
     means = counts.groupBy(*keys).agg(ratio(F.sum(value * n), F.sum(n)).alias("mean"))
-    centred = counts.join(lookup_table(means), keys)
+    centred = look_up(counts, means, keys)
     squares = F.sum(n * F.pow(value - F.col("mean"), 2))
     return centred.groupBy(*keys).agg(
         F.sum(n).alias("count"),
@@ -120,7 +121,7 @@ def summarise_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def raw_profile(lines: DataFrame, line_columns: Sequence[str]) -> DataFrame:
-    """Describe uncleaned lines: their number, their columns and the spread of quantity and price."""
+    """Describe raw lines: their number, their columns and the spread of quantity and price."""
     summary = summarise_columns(lines, ["quantity", "unit_price"]).drop("median")
     return summary.select(
         "attribute",
@@ -139,7 +140,7 @@ def histogram(counts: DataFrame, count_name: str, bins: int = BINS) -> DataFrame
     keys = _group_keys(counts)
     low, span = F.col("low"), F.col("high") - F.col("low")
     margin = F.when(F.min("value") == F.max("value"), Decimal("0.5")).otherwise(0)
-    ranges = lookup_table(
+    ranges = Lookup.of(
         counts.groupBy(*keys).agg(
             (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
         )
@@ -150,7 +151,7 @@ def histogram(counts: DataFrame, count_name: str, bins: int = BINS) -> DataFrame
     else:
         full_bins = F.floor(scaled / span + _EDGE_TOLERANCE)
     filled = (
-        counts.join(ranges, keys)
+        ranges.join_to(counts, keys)
         .groupBy(*keys, F.least(full_bins.cast("int") + 1, F.lit(bins)).alias("bin"))
         .agg(F.sum("n").alias("n"))
     )
@@ -159,7 +160,7 @@ def histogram(counts: DataFrame, count_name: str, bins: int = BINS) -> DataFrame
         return (low * bins + span * steps).cast("double") / bins
 
     return (
-        ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+        ranges.table.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
         .join(filled, [*keys, "bin"], "left")
         .select(
             *keys,
@@ -179,7 +180,7 @@ def density_curve(counts: DataFrame, points: int = CURVE_POINTS, bins: int = BIN
     """
     keys = _group_keys(counts)
     span = (F.col("max") - F.col("min")).cast("double")
-    shapes = lookup_table(
+    shapes = Lookup.of(
         moments(counts)
         .where(span > 0)
         .select(
@@ -199,8 +200,7 @@ def density_curve(counts: DataFrame, points: int = CURVE_POINTS, bins: int = BIN
         F.least(F.ceil(centre + reach), F.lit(points)).cast("int"),
     )
     heights = (
-        counts.withColumn("value", value)
-        .join(shapes, keys)
+        shapes.join_to(counts.withColumn("value", value), keys)
         .withColumn("point", F.explode(reached))
         .groupBy(*keys, "point")
         .agg(F.sum(F.col("n") * F.exp(-F.pow((x - value) / bandwidth, 2) / 2)).alias("height"))
@@ -208,7 +208,7 @@ def density_curve(counts: DataFrame, points: int = CURVE_POINTS, bins: int = BIN
     estimate = F.col("height") / (F.col("count") * bandwidth * math.sqrt(2 * math.pi))
     density = F.when(estimate >= _DENSITY_FLOOR, estimate).otherwise(0.0)
     return (
-        shapes.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
+        shapes.table.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
         .join(heights, [*keys, "point"], "left")
         .select(
             *keys,
@@ -236,7 +236,7 @@ def box_stats(counts: DataFrame, count_name: str = "customers") -> DataFrame:
     lowest = F.least(F.min(F.when(~too_low, value)), F.min("q1"))
     highest = F.greatest(F.max(F.when(~too_high, value)), F.min("q3"))
     return (
-        counts.join(lookup_table(_fences(counts)), keys)
+        look_up(counts, _fences(counts), keys)
         .groupBy(*keys)
         .agg(
             F.sum("n").alias(count_name),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import days, month_label, month_start, wall_clock, whole_days_between
 from tierwise.functions.money import if_cancellation, if_purchase, total
+from tierwise.operators.cleaning import condense
 from tierwise.operators.ratings import score_customers
 from tierwise.operators.rfm import build_rfm, customer_totals, net_refunds
 from tierwise.runtime import materialize, materialize_measured, run_together
@@ -88,9 +89,7 @@ def score_migration(
     is not rated on one side has score 0 there.
     """
     invoices, measured = materialize_measured(
-        clean.groupBy("customer_id", "invoice_id", "invoice_date", "is_cancellation").agg(
-            F.sum("total_price").alias("total_price")
-        ),
+        condense(clean, order=()),
         cutoff=(F.max(if_purchase("invoice_date")) + days(1 - period_days)).cast("string"),
     )
     earlier = invoices.where(F.col("invoice_date") < wall_clock(measured["cutoff"]))

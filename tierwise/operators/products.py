@@ -11,8 +11,9 @@ from tierwise.functions.money import if_cancellation, if_purchase, total
 from tierwise.functions.rounding import percentage, rounded, rounded_ratio
 from tierwise.operators.categories import commonest
 from tierwise.operators.components import connected_components
+from tierwise.operators.lookups import look_up
 from tierwise.operators.totals import top_rows, with_ranks
-from tierwise.runtime import lookup_table, materialize
+from tierwise.runtime import materialize
 
 TOP_PRODUCTS = 10
 SALES_KEYS = ("stock_code", "description")
@@ -175,8 +176,7 @@ def product_code_families(sales: DataFrame) -> DataFrame:
     codes = materialize(_sold_codes(sales).select("stock_code", "description", "revenue"))
     owners = codes.groupBy("description").agg(F.min("stock_code").alias("other"))
     links = (
-        _spellings(sales)
-        .join(lookup_table(owners), "description")
+        look_up(_spellings(sales), owners, ["description"])
         .where(F.col("stock_code") != F.col("other"))
         .select(F.lit(0).alias("graph"), F.col("stock_code").alias("node"), "other")
     )
@@ -189,6 +189,6 @@ def product_code_families(sales: DataFrame) -> DataFrame:
         F.count("*").alias("family_size"),
         F.sum("revenue").alias("family_revenue"),
     )
-    return members.join(lookup_table(families), "component").select(
+    return look_up(members, families, ["component"]).select(
         "stock_code", "family", "family_size", "family_revenue"
     )

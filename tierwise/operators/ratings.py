@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.rounding import rounded_ratio
+from tierwise.operators.lookups import FIELD_BYTES, Lookup
 from tierwise.operators.rfm import (
     MEASURES,
     RFM_COLUMNS,
@@ -19,12 +20,7 @@ from tierwise.operators.rfm import (
     customer_totals_with_traits,
 )
 from tierwise.operators.totals import with_running_total
-from tierwise.runtime import (
-    FIELD_BYTES,
-    broadcast_if_small,
-    materialize_counted,
-    materialize_measured,
-)
+from tierwise.runtime import materialize_counted, materialize_measured
 from tierwise.schema import LEDGER_ORDER, MONEY
 from tierwise.settings import DEFAULT_RULES, TradeRules
 
@@ -173,8 +169,8 @@ def _look_up_ratings(
         ranks = scale.where(F.col("measure") == measure).select(
             "merit", (F.col("before") + 1).alias(rank), F.col("n").alias(f"{measure}_ties")
         )
-        ranks = broadcast_if_small(ranks, steps[measure] * len(ranks.columns) * FIELD_BYTES)
-        customers = customers.join(ranks, merit(measure) == F.col("merit"), "left").drop("merit")
-    return customers.withColumns(
+        lookup = Lookup(ranks, steps[measure] * len(ranks.columns) * FIELD_BYTES)
+        customers = lookup.join_to(customers.withColumn("merit", merit(measure)), ["merit"], "left")
+    return customers.drop("merit").withColumns(
         {rating: rating_of(F.col(rank), size) for rating, rank in zip(RATINGS, RANKS)}
     )

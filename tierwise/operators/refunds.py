@@ -7,7 +7,6 @@ from tierwise.functions.dates import month_label, month_start
 from tierwise.functions.money import if_cancellation, if_purchase, ratio, total
 from tierwise.functions.rounding import percentage, rounded
 from tierwise.operators.distributions import BINS, histogram, quartiles, value_counts
-from tierwise.runtime import materialize
 
 
 def refund_totals(clean: DataFrame) -> DataFrame:

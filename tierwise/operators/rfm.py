@@ -76,7 +76,7 @@ class Rfm:
 
 
 def _trade_totals() -> list[Column]:
-    """A customer's totals apart from the frequency, over rows that each stand for some ``lines``."""
+    """A customer's totals apart from the frequency, over rows that stand for some ``lines``."""
     return [
         F.max(if_purchase("invoice_date")).alias("last_purchase"),
         total(if_purchase("lines")).alias("purchase_lines"),

@@ -26,7 +26,7 @@ class Groups:
     """About ``count`` groups of bounded size, told apart by ``keys``.
 
     Adaptive execution sizes tasks by bytes and would put them all in one, and hashing so few
-    groups would load the tasks unevenly. They are dealt to the tasks in turn instead, by ``number``.
+    groups would load the tasks unevenly. So they are dealt to the tasks in turn, by ``number``.
     """
 
     keys: Sequence[str]

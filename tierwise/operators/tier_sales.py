@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import month_label, month_start
 from tierwise.functions.money import if_cancellation, if_purchase, total
+from tierwise.operators.lookups import Lookup, look_up
 from tierwise.operators.products import TOP_PRODUCTS
 from tierwise.operators.totals import top_rows
-from tierwise.runtime import lookup_table
 
 UNASSIGNED = "Unassigned"
 
@@ -26,7 +26,7 @@ class TierLookup:
     """Every customer's tier in every scheme, ready to be joined to sales."""
 
     # One row per customer, with a map from scheme to segment.
-    customers: DataFrame
+    customers: Lookup
     schemes: list[str]
 
     @classmethod
@@ -37,13 +37,13 @@ class TierLookup:
             raise ValueError(f"sales can be split by at most {MAX_SCHEMES} schemes at a time")
         segments = F.map_from_entries(F.collect_list(F.struct("scheme", "segment")))
         customers = banded.groupBy("customer_id").agg(segments.alias("_segments"))
-        return cls(lookup_table(customers), sorted(row.scheme for row in schemes))
+        return cls(Lookup.of(customers), sorted(row.scheme for row in schemes))
 
     def tag(self, sales: DataFrame) -> DataFrame:
         """Repeat each row once per ``scheme``, with its customer's ``segment`` there."""
         segment = F.try_element_at("_segments", F.col("scheme"))
         return (
-            sales.join(self.customers, "customer_id", "left")
+            self.customers.join_to(sales, ["customer_id"], "left")
             .withColumn("scheme", F.explode(F.lit(self.schemes).cast("array<string>")))
             .withColumn("segment", F.coalesce(segment, F.lit(UNASSIGNED)))
             .drop("_segments")
@@ -86,7 +86,7 @@ def tier_top_products(
         .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units"))
     )
     sales = (
-        baskets.join(lookup_table(banded.select("customer_id", "scheme", "segment")), "customer_id")
+        look_up(baskets, banded.select("customer_id", "scheme", "segment"), ["customer_id"])
         .groupBy("scheme", "segment", "stock_code")
         .agg(
             total("revenue").alias("revenue"),

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.rounding import percentage, rounded, rounded_ratio
 from tierwise.operators.distributions import box_stats, value_counts
+from tierwise.operators.lookups import look_up
 from tierwise.operators.rfm import MEASURES
 from tierwise.operators.totals import with_totals
-from tierwise.runtime import lookup_table, materialize
+from tierwise.runtime import materialize
 
 GOLD, SILVER, BRONZE = TIERS = ("Gold", "Silver", "Bronze")
 
+_SUMMED = (*MEASURES, "rfm_score", "is_uk")
+# The columns of a rated customer that banding and profiling read.
+PROFILE_INPUTS = (*_SUMMED, "avg_order_value")
+
 
 def grouping_members(customers: DataFrame, account_groups: DataFrame) -> DataFrame:
     """One row per scheme and customer found on both sides; repeated rows count once."""
@@ -43,7 +48,7 @@ def group_tiers(members: DataFrame, group: str, by: Sequence[str] = ()) -> DataF
 
 def band_customers(members: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the ``group_mean_score`` and ``segment`` of their group to the members."""
-    banded = members.join(lookup_table(group_tiers(members, group, by)), [*by, group])
+    banded = look_up(members, group_tiers(members, group, by), [*by, group])
     return banded.select(*members.columns, "group_mean_score", "segment")
 
 
@@ -57,7 +62,7 @@ def group_profile(members: DataFrame, group: Sequence[str], by: Sequence[str] =
     sums = members.groupBy(*by, *group).agg(
         F.count("*").alias("customers"),
         F.avg("avg_order_value").alias("order_value"),
-        *[F.sum(n).alias(n) for n in ("recency", "frequency", "monetary", "rfm_score", "is_uk")],
+        *[F.sum(name).alias(name) for name in _SUMMED],
     )
     has_group = F.array_min(F.array(*[F.col(name).isNotNull() for name in group]))
     customers, revenue = F.col("customers"), F.bround("monetary", 2)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import named
-from tierwise.runtime import lookup_table, materialize
+from tierwise.operators.lookups import Lookup
+from tierwise.runtime import materialize
 
 
 def with_totals(summary: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
@@ -48,8 +49,13 @@ def with_running_total(
         )
     )
     within_range = _sum_of_earlier(Window.partitionBy(*keys).orderBy(*order))
-    shifted = ranged.join(offsets, keys).withColumn("before", F.col("before") + within_range)
-    return shifted.drop("_range")
+    return (
+        ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+        .withColumn("_within", within_range)
+        .join(offsets, keys)
+        .withColumn("before", F.col("before") + F.col("_within"))
+        .drop("_range", "_within")
+    )
 
 
 def _sum_of_earlier(window: WindowSpec) -> Column:
@@ -71,13 +77,13 @@ def with_ranks(frame: DataFrame, **ranked_by: Column) -> DataFrame:
     The expressions must share a type. The frame is read twice, so it should be materialised.
     """
     keyed = frame.withColumns(ranked_by)
-    counts = keyed.unpivot([], list(ranked_by), "_rank", "_value").groupBy("_rank", "_value")
-    ranks = lookup_table(
-        with_running_total(counts.agg(F.count("*").alias("n")), ["_value"], ["_rank"])
-    )
+    values = keyed.unpivot([], list(ranked_by), "_rank", "_value")
+    counts = values.groupBy("_rank", "_value").agg(F.count("*").alias("n"))
+    ranks = Lookup.of(with_running_total(counts, ["_value"], ["_rank"]))
     for name in ranked_by:
-        scale = ranks.where(F.col("_rank") == name).select(F.col("_value").alias(name), "before")
-        keyed = keyed.join(scale, name, "left").withColumn(name, F.col("before") + 1).drop("before")
+        scale = ranks.table.where(F.col("_rank") == name).select("_value", "before")
+        keyed = Lookup(scale.toDF(name, "before"), ranks.size_bytes).join_to(keyed, [name], "left")
+        keyed = keyed.withColumn(name, F.col("before") + 1).drop("before")
     return keyed.select(*frame.columns, *ranked_by)
 
 

@@ -25,7 +25,8 @@ def run_from_workbooks(
     settings: ModelSettings = DEFAULT_MODELS,
 ) -> DataFrame:
     """Run every stage on a folder, or a table, of workbooks; return the stored segments."""
-    return run_from_lines(ingest_workbooks(uploads, output), output, WORKBOOK_ORDER, rules, settings)
+    lines = ingest_workbooks(uploads, output)
+    return run_from_lines(lines, output, WORKBOOK_ORDER, rules, settings)
 
 
 def run_from_lines(

@@ -23,6 +23,7 @@ from tierwise.sources.outputs import OutputFolder
 LEDGER_BATCH = 0
 
 _INVOICE_KEYS = ("customer_id", "invoice_id")
+_INVOICE_SCHEMA = "customer_id bigint, invoice_id string"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class LineStore:
 
     def lines(self) -> DataFrame:
         """All stored lines, each with the ``source`` and ``source_no`` of its first delivery."""
-        return self.purchases.read().unionByName(self.cancellations.read()).drop("month")
+        return self._stored().drop("month")
 
     def merge(self, batch: int, delivery: Delivery) -> DataFrame:
         """Store the clean lines of a delivery that are new, and return them."""
@@ -87,11 +88,13 @@ class LineStore:
         }
         return DataFrame.unionByName(*run_together(self.spark, writes).values())
 
+    def _stored(self, before: int | None = None) -> DataFrame:
+        return self.purchases.read(before).unionByName(self.cancellations.read(before))
+
     def _not_stored(self, lines: DataFrame, batch: int) -> DataFrame:
-        lines, touched = materialize_measured(lines, months=F.collect_set(lines.month.cast("string")))
-        stored = self.purchases.read(before=batch).unionByName(self.cancellations.read(before=batch))
         month = F.col("month").cast("string")
-        nearby = stored.where(month.isin(touched["months"]) | month.isNull())
+        lines, touched = materialize_measured(lines, months=F.collect_set(month))
+        nearby = self._stored(before=batch).where(month.isin(touched["months"]) | month.isNull())
         return materialize(rows_not_stored(lines, nearby, LINE_COLUMNS))
 
 
@@ -104,9 +107,9 @@ class CustomerStore:
     """
 
     def __init__(self, output: OutputFolder, rules: TradeRules = DEFAULT_RULES):
-        spark, self.rules = output.spark, rules
+        self.rules = rules
         self.lines = LineStore(output, rules)
-        self.invoices = BatchTable(spark, output.path("invoices"), "customer_id long, invoice_id string")
+        self.invoices = BatchTable(output.spark, output.path("invoices"), _INVOICE_SCHEMA)
         self.totals = customer_totals_table(output)
 
     def apply(self, batch: int, delivery: Delivery) -> DataFrame:

@@ -20,15 +20,12 @@ def ingest_workbooks(uploads: DataFrame | str, output: OutputFolder) -> DataFram
 
 def ingest_csv_exports(exports: DataFrame, output: OutputFolder) -> DataFrame:
     """Store the accepted and the rejected lines of CSV exports; return both with their status."""
-    parsed = csv_exports.parse_exports(exports)
     is_accepted = F.col("status") == csv_exports.OK
-    accepted = output.write_table(
-        "export_lines", parsed.where(is_accepted).select("line_id", *LINE_COLUMNS)
-    )
-    rejected = output.write_table(
-        "quarantine/export_lines",
-        parsed.where(~is_accepted).select(*exports.columns, F.col("status").alias("reason")),
-    )
-    return accepted.select("line_id", F.lit(csv_exports.OK).alias("status"), *LINE_COLUMNS).unionByName(
-        rejected.select("line_id", F.col("reason").alias("status")), allowMissingColumns=True
+    unfit_text = F.when(~is_accepted, F.col("raw_text"))
+    parsed = materialize(csv_exports.parse_exports(exports).withColumn("raw_text", unfit_text))
+    accepted = parsed.where(is_accepted).select("line_id", "status", *LINE_COLUMNS)
+    rejected = parsed.where(~is_accepted).select(*exports.columns, F.col("status").alias("reason"))
+    quarantine = output.write_table("quarantine/export_lines", rejected)
+    return output.write_table("export_lines", accepted).unionByName(
+        quarantine.select("line_id", F.col("reason").alias("status")), allowMissingColumns=True
     )

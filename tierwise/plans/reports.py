@@ -79,7 +79,9 @@ def write_trading_report(clean: DataFrame, output: OutputFolder) -> dict[str, Da
 
     return output.write_reports(
         {
-            "weekday_profile": Report(lambda: trading_times.weekday_profile(invoices), [monday_first]),
+            "weekday_profile": Report(
+                lambda: trading_times.weekday_profile(invoices), [monday_first]
+            ),
             "hourly_profile": Report(lambda: trading_times.hourly_profile(invoices)),
             "trading_peaks": Report(peaks),
             "cancellation_summary": Report(lambda: refunds.cancellation_summary(refunded)),

@@ -64,7 +64,8 @@ def score_feed_customers(
         scoring.store_model(inputs.ratings(spark, data_dir), KMEANS_CLUSTERS, output)
 
     def measure() -> DataFrame:
-        lines = inputs.ledger(spark, data_dir).select(*LINE_COLUMNS).union(feed.select(*LINE_COLUMNS))
+        history = inputs.ledger(spark, data_dir).select(*LINE_COLUMNS)
+        lines = history.unionByName(feed.select(*LINE_COLUMNS))
         rfm = build_rfm(customer_totals(clean_lines(lines, order=())))
         return materialize(rfm.rateable.join(feed.select("customer_id").distinct(), "customer_id"))
 

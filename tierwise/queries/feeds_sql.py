@@ -29,7 +29,8 @@ FROM (SELECT new_rfm.*, CASE
       FROM new_rfm LEFT JOIN rfm ON rfm.customer_id = new_rfm.customer_id)"""
 
 STREAM_CLEAN_TRANSACTIONS = f"""
-WITH {cleaned(_FEED)} SELECT {LINE}, total_price::DOUBLE AS total_price, is_cancellation FROM clean"""
+WITH {cleaned(_FEED)}
+SELECT {LINE}, total_price::DOUBLE AS total_price, is_cancellation FROM clean"""
 
 STREAM_CUSTOMER_RFM = f"WITH {cleaned(_FEED)}, {measured()} SELECT {RFM_AS_DOUBLES} FROM rfm"
 

@@ -60,7 +60,12 @@ def points(spark: SparkSession, data_dir: str) -> PointSet:
     return PointSet.of_ratings(ratings(spark, data_dir))
 
 
-def banded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rated customers with their group and tier in each scheme of the account groups."""
-    members = tiers.grouping_members(ratings(spark, data_dir).table, account_groups(spark, data_dir))
+def banded(spark: SparkSession, data_dir: str, clean_lines: DataFrame | None = None) -> DataFrame:
+    """The rated customers with their group and tier in each scheme of the account groups.
+
+    A caller who has cleaned the ledger already can pass the lines.
+    """
+    rated = ratings(spark, data_dir) if clean_lines is None else rate_lines(clean_lines)
+    customers = rated.table.select("customer_id", *tiers.PROFILE_INPUTS)
+    members = tiers.grouping_members(customers, account_groups(spark, data_dir))
     return tiers.band_customers(members, "group_no", ["scheme"])

@@ -93,7 +93,10 @@ def rated(prefix: str = "") -> str:
 
 def stacked(source: str, *columns: str, keys: str = "", kind: str = "DECIMAL(30, 6)") -> str:
     """A subquery with one ``attribute`` and ``value`` per row and column of the source."""
-    parts = (f"SELECT {keys} '{c}' AS attribute, {c}::{kind} AS value FROM {source}" for c in columns)
+    parts = (
+        f"SELECT {keys} '{column}' AS attribute, {column}::{kind} AS value FROM {source}"
+        for column in columns
+    )
     return f"({' UNION ALL '.join(parts)})"
 
 

@@ -23,8 +23,8 @@ fates AS (
 INGEST_CSV_EXPORTS = rf"""
 WITH records AS (
     SELECT line_id, CASE WHEN regexp_full_match(raw_text || ',', '(("([^"]|"")*"|[^",]*),){{8,}}')
-        THEN [nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
-              FOR field IN regexp_extract_all(raw_text || ',', '("([^"]|"")*"|[^",]*),', 1)] END AS f
+        THEN [nullif(CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE raw END, '')
+              FOR raw IN regexp_extract_all(raw_text || ',', '("([^"]|"")*"|[^",]*),', 1)] END AS f
     FROM export_lines WHERE line_no > 1),
 typed AS (
     SELECT *, f[1] AS invoice_id, f[2] AS stock_code, f[3] AS description, f[8] AS country,

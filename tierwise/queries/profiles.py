@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.money import amounts_as_doubles
 from tierwise.operators import categories, distributions
+from tierwise.operators.cleaning import purchases_of
 from tierwise.operators.distributions import value_counts
 from tierwise.operators.rfm import MEASURES, build_rfm, customer_totals
 from tierwise.plans import master_tables, reports
 from tierwise.plans.reports import CUSTOMER_MEASURES, LINE_MEASURES, LOG_MEASURES
 from tierwise.queries import inputs
-from tierwise.runtime import run_together
+from tierwise.runtime import materialize
 from tierwise.sources.outputs import OutputFolder
 
 _PROFILE_TABLES = (
@@ -78,15 +79,9 @@ def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth curve that goes with each histogram of purchases and customers."""
-    lines, customers = run_together(
-        spark,
-        {
-            "lines": lambda: value_counts(inputs.purchases(spark, data_dir), LINE_MEASURES),
-            "customers": lambda: value_counts(
-                inputs.rfm(spark, data_dir).table, (*MEASURES, *LOG_MEASURES)
-            ),
-        },
-    ).values()
+    clean = materialize(inputs.clean(spark, data_dir).drop("stock_code", "description", "country"))
+    lines = value_counts(purchases_of(clean), LINE_MEASURES)
+    customers = value_counts(build_rfm(customer_totals(clean)).table, (*MEASURES, *LOG_MEASURES))
     return distributions.density_curve(lines.unionByName(customers))
 
 

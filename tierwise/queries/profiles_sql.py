@@ -55,7 +55,7 @@ JOIN {values} USING (attribute) GROUP BY attribute, bin, low, high"""
 
 def cells(report: str, table: str, item: str, numbers: tuple[str, ...], texts: tuple = ()) -> str:
     """One row per cell of a report."""
-    entries = [f"{{measure: '{c}', number: \"{c}\"::DOUBLE, label: NULL::VARCHAR}}" for c in numbers]
+    entries = [f"{{measure: '{c}', number: {c}::DOUBLE, label: NULL::VARCHAR}}" for c in numbers]
     entries += [f"{{measure: '{c}', number: NULL::DOUBLE, label: {c}}}" for c in texts]
     return f"""
 SELECT '{report}' AS report, {item}::VARCHAR AS item,
@@ -86,7 +86,8 @@ GROUP BY attribute"""
 TOP_VALUES = f"""
 WITH {CLEAN}
 SELECT attribute,
-       row_number() OVER (PARTITION BY attribute ORDER BY count(*) DESC, value)::INTEGER AS position,
+       row_number() OVER (PARTITION BY attribute ORDER BY count(*) DESC, value)::INTEGER
+           AS position,
        value, count(*) AS line_items
 FROM {stacked("purchases", "country", "description", kind="VARCHAR")}
 WHERE value IS NOT NULL GROUP BY attribute, value
@@ -150,7 +151,9 @@ SELECT customer_id, recency, frequency, monetary::DOUBLE AS monetary, {_OUTLIER_
 
 PROFILE_REPORT = " UNION ALL ".join(
     [
-        cells("numeric_summary_transactions", NUMERIC_SUMMARY_TRANSACTIONS, "attribute", _STATISTICS),
+        cells(
+            "numeric_summary_transactions", NUMERIC_SUMMARY_TRANSACTIONS, "attribute", _STATISTICS
+        ),
         cells("numeric_summary_rfm", NUMERIC_SUMMARY_RFM, "attribute", _STATISTICS),
         cells("rfm_correlation", RFM_CORRELATION, "attribute", _CUSTOMER_MEASURES),
         cells(

@@ -108,7 +108,8 @@ REFUND_RATIOS = f"WITH {_RATIOS} SELECT * FROM ratios"
 
 REFUND_RATIO_HISTOGRAM = f"""
 WITH {_RATIOS},
-percents AS (SELECT '' AS attribute, 100 * refund_ratio AS value FROM ratios WHERE refund_ratio <= 1)
+percents AS (
+    SELECT '' AS attribute, 100 * refund_ratio AS value FROM ratios WHERE refund_ratio <= 1)
 SELECT * EXCLUDE (attribute) FROM ({histogram("percents", "customers", "1e-11")})"""
 
 MONTHLY_REFUNDS = f"""
@@ -124,7 +125,8 @@ WITH {CLEAN}, {PRODUCTS}
 SELECT stock_code, count(*) AS variants,
        string_agg(description || ' (x' || n || ')', ' | ' ORDER BY n DESC, description)
            AS descriptions
-FROM spellings GROUP BY stock_code HAVING variants >= 2 ORDER BY variants DESC, stock_code LIMIT 10"""
+FROM spellings GROUP BY stock_code HAVING variants >= 2
+ORDER BY variants DESC, stock_code LIMIT 10"""
 
 DESCRIPTION_CONSISTENCY = f"""
 WITH {CLEAN}, {PRODUCTS}
@@ -181,7 +183,11 @@ TRADING_REPORT = " UNION ALL ".join(
         cells("cancellation_summary", CANCELLATION_SUMMARY, "'all'", _REFUND_MEASURES),
         cells("top_products", TOP_PRODUCTS, "stock_code", _PRODUCT_MEASURES, ("description",)),
         cells(
-            "description_variants", DESCRIPTION_VARIANTS, "stock_code", ("variants",), ("descriptions",)
+            "description_variants",
+            DESCRIPTION_VARIANTS,
+            "stock_code",
+            ("variants",),
+            ("descriptions",),
         ),
         cells("description_consistency", DESCRIPTION_CONSISTENCY, "'all'", _CONSISTENCY_MEASURES),
         cells("days_absent", f"{WEEKDAY_PROFILE} WHERE transactions = 0", "day", ("transactions",)),

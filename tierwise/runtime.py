@@ -1,4 +1,4 @@
-"""Durable intermediate results, size-checked lookups and concurrent jobs.
+"""Durable intermediate results, small constant tables and concurrent jobs.
 
 Whatever a job reads more than once is checkpointed to the cluster's shared folder, so the loss of
 an executor costs only the tasks that were running on it.
@@ -9,23 +9,21 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import AtomicType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tierwise.functions.columns import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The largest lookup table that is copied to every executor.
-BROADCAST_BYTES = 32 * 1024 * 1024
-FIELD_BYTES = 16
-
 _folder_lock = threading.Lock()
 
 
@@ -36,19 +34,26 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir() or ""
+        folder = (spark.conf.get(CHECKPOINT_SETTING, None) or in_use).rstrip("/")
         if not folder:
             if context.master.split("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tierwise-")
-        if not context.getCheckpointDir():
+            folder = _local_folder().name
+        if f"{urlparse(folder).path}/" not in f"{in_use}/":
             context.setCheckpointDir(folder)
     return folder
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes away when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tierwise-", ignore_cleanup_errors=True)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -69,27 +74,6 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
-def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
-    """Ask for a broadcast join only if the measured size allows it.
-
-    A larger table is joined by shuffle, where adaptive execution splits hot keys.
-    """
-    return F.broadcast(frame) if size_bytes <= BROADCAST_BYTES else frame
-
-
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Materialise and measure the one-row-per-key side of a join."""
-    row_bytes = sum(_field_bytes(field) for field in frame.schema)
-    stored, measured = materialize_measured(frame, size=F.sum(F.lit(row_bytes)))
-    return broadcast_if_small(stored, measured["size"] or 0)
-
-
-def _field_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType):
-        return FIELD_BYTES
-    return FIELD_BYTES + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-
-
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:

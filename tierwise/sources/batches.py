@@ -83,7 +83,7 @@ class KeyedTable:
         """
         versions = self._versions(before)
         if among is not None:
-            versions = rows_among(versions, among, self.keys)
+            versions = _match(versions, among.select(*self.keys).distinct(), self.keys, "left_semi")
         return self._newest(versions)
 
     def upsert(self, batch: int, changes: DataFrame) -> DataFrame:
@@ -103,18 +103,13 @@ class KeyedTable:
         return versions.groupBy(*self.keys).agg(*[F.max_by(n, _BATCH).alias(n) for n in values])
 
 
-def rows_among(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``wanted``; nulls equal nulls."""
-    return _match(table, wanted, keys, "left_semi")
-
-
 def rows_not_stored(delivered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The delivered rows whose key is not stored yet; nulls equal nulls.
+    """Those of some distinct delivered rows whose key is not stored yet; nulls equal nulls.
 
     A plain anti-join would shuffle the whole store. Finding the matches first lets Spark broadcast
     a delivery that is small enough, and merely scan the store.
     """
-    return _match(delivered, rows_among(stored, delivered, keys), keys, "left_anti")
+    return _match(delivered, _match(stored, delivered, keys, "left_semi"), keys, "left_anti")
 
 
 def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZTyp
 
 from tierwise.functions.dates import wall_clock
 from tierwise.functions.money import total
+from tierwise.operators.lookups import look_up
 from tierwise.operators.totals import with_position
-from tierwise.runtime import lookup_table, materialize
+from tierwise.runtime import materialize
 from tierwise.schema import LINE_COLUMNS, LINE_SCHEMA, PRICE
 from tierwise.sources.tables import spread
 from tierwise.sources.xlsx import UNREADABLE, read_first_sheet
@@ -53,8 +54,8 @@ _CELLS_SCHEMA = pa.schema(
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the workbooks under a folder as uploads, numbered from 1 in the order of their paths."""
     found = spark.read.load(folder, "binaryFile", _FOLDER_SCHEMA, **_FOLDER_OPTIONS)
-    numbers = lookup_table(with_position(found.select("path"), ["path"], "file_id"))
-    return _as_uploads(found.join(numbers, "path"))
+    numbers = with_position(found.select("path"), ["path"], "file_id")
+    return _as_uploads(look_up(found, numbers, ["path"]))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -72,7 +73,7 @@ def _as_uploads(found: DataFrame) -> DataFrame:
 def decode(uploads: DataFrame) -> DataFrame:
     """One row per filled sheet row below the header, carrying its file's ``status``.
 
-    A file without such rows gives one row with a null ``sheet_row``, so no upload goes missing.
+    Every file also gives one row with a null ``sheet_row``, which holds its name and ``digest``.
     """
     fingerprinted = spread(uploads, "file_id").select(
         "file_id", "file_name", F.sha2("file_bytes", 256).alias("digest"), "file_bytes"
@@ -111,24 +112,30 @@ def accepted_lines(decoded: DataFrame) -> DataFrame:
     return accepted.select("file_id", "sheet_row", *LINE_COLUMNS, "extra")
 
 
+def decoded_files(decoded: DataFrame) -> DataFrame:
+    """One row per upload, with its status."""
+    return decoded.where(F.col("sheet_row").isNull()).select("file_id", "file_name", "status")
+
+
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that give no lines because they are unreadable or too narrow."""
-    rejected = decoded.where(F.col("status") != OK)
-    return rejected.select("file_id", "file_name", F.col("status").alias("reason")).distinct()
+    rejected = decoded_files(decoded).where(F.col("status") != OK)
+    return rejected.withColumnRenamed("status", "reason")
 
 
 def audit(decoded: DataFrame) -> DataFrame:
     """One row per upload: its status, size and unfit cells, and the upload that it repeats."""
     has_rows = F.col("n_columns").isNotNull()
     uploads = materialize(
-        decoded.groupBy("file_id", "status", "n_columns", "digest").agg(
+        decoded.groupBy("file_id", "status", "n_columns").agg(
+            F.max("digest").alias("digest"),
             F.when(has_rows, F.count("sheet_row")).alias("data_rows"),
             F.when(F.col("status") == OK, total("unfit_cells")).alias("unfit_cells"),
         )
     )
-    originals = lookup_table(uploads.groupBy("digest").agg(F.min("file_id").alias("first")))
+    originals = uploads.groupBy("digest").agg(F.min("file_id").alias("first"))
     return (
-        uploads.join(originals, "digest", "left")
+        look_up(uploads, originals, ["digest"], "left")
         .withColumn("copy_of", F.nullif("first", "file_id"))
         .drop("digest", "first")
     )
@@ -174,11 +181,10 @@ def _sheet_rows(upload: dict) -> list[dict]:
         sheet = read_first_sheet(upload.pop("file_bytes") or b"")
     except UNREADABLE:
         return [upload]
-    upload["n_columns"] = max((len(row.cells) for row in sheet.rows), default=0)
-    upload["day_shift"] = _SHIFT_1904 if sheet.counts_from_1904 else 0
-    lines = [
-        {**upload, "sheet_row": row.number, "cells": row.cells, "numeric": row.numeric}
-        for row in sheet.rows
-        if row.number > 1
-    ]
-    return lines or [upload]
+    common = {
+        "file_id": upload["file_id"],
+        "n_columns": max((len(row.cells) for row in sheet.rows), default=0),
+        "day_shift": _SHIFT_1904 if sheet.counts_from_1904 else 0,
+    }
+    lines = [common | row._asdict() for row in sheet.rows if row.sheet_row > 1]
+    return [upload | common, *lines]

@@ -1,6 +1,7 @@
 """Unpack the cells of a workbook's first tab. Giving them types is left to Spark."""
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -13,6 +14,7 @@ from xml.etree import ElementTree
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -20,7 +22,7 @@ UNREADABLE = (
     RuntimeError,
     ValueError,
 )
-MAX_COLUMNS = 16_384
+MAX_ROWS, MAX_COLUMNS = 2**31 - 1, 16_384
 
 # A character that XML cannot hold is written as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
@@ -29,7 +31,7 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 class SheetRow(NamedTuple):
     """A row's cells as text, from column A through the last filled one."""
 
-    number: int
+    sheet_row: int
     cells: list[str | None]
     numeric: list[bool]
 
@@ -102,6 +104,8 @@ def _column_number(address: str) -> int:
 
 
 def _read_row(row: ElementTree.Element, number: int, shared: list[str]) -> SheetRow:
+    if not 0 < number <= MAX_ROWS:
+        raise ValueError(f"no such row: {number}")
     namespace = row.tag.removesuffix("row")
     texts, numbers, column = {}, set(), 0
     for cell in row.findall(namespace + "c"):

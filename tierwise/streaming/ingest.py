@@ -37,7 +37,7 @@ class WorkbookIngest(StreamJob):
         decoded = materialize(workbooks.decode(rows))
         self.lines.write(batch, workbooks.accepted_lines(decoded))
         self.quarantine.write(batch, workbooks.rejected_files(decoded))
-        self.uploads.write(batch, decoded.select(*self.uploads.columns).distinct())
+        self.uploads.write(batch, workbooks.decoded_files(decoded))
 
     def result(self) -> DataFrame:
         """One row per file, with control totals measured on its stored lines."""

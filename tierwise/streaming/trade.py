@@ -37,8 +37,10 @@ class HourlyTrade(StreamJob):
 
         So it does not matter whether a line's earliest delivery is also the first to be processed.
         """
-        dated = source.dropna(subset="invoice_date").withColumn("hour_start", hour_start("invoice_date"))
-        punctual = dated.where(F.col("received_at") <= F.col("invoice_date") + days(LATE_AFTER_DAYS))
+        in_hours = source.withColumn("hour_start", hour_start("invoice_date"))
+        dated = in_hours.dropna(subset="invoice_date")
+        deadline = F.col("invoice_date") + days(LATE_AFTER_DAYS)
+        punctual = dated.where(F.col("received_at") <= deadline)
         invoices = purchases_of(self._valid(dated)).select("hour_start", "invoice_id").dropna()
         lines = self._clean(dated).select("hour_start", "total_price", "is_cancellation")
         on_time = self._clean(punctual).select("hour_start", F.lit(True).alias("on_time"))
@@ -115,7 +117,7 @@ class TierRevenue(StreamJob):
         )
         daily = materialize(daily)
         added = self.tiers.tag(daily).drop("customer_id")
-        previous = self.days.read(before=batch).join(daily, "day", "left_semi")
+        previous = self.days.read(before=batch).join(daily.select("day").distinct(), "day")
         sums = [total(name).alias(name) for name in ("lines", "revenue", "cancelled")]
         self.days.upsert(batch, previous.unionByName(added).groupBy(*self.days.keys).agg(*sums))
 
