@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tierwise.operators.clustering.geometry import ball_sums, neighbourhoods
+from tierwise.operators.clustering.geometry import ball_sums, points_in_balls
 from tierwise.operators.clustering.points import AXES, matrix
 from tierwise.operators.components import lowest_connected
 
@@ -28,11 +28,9 @@ class Grid(NamedTuple):
 
 def count_neighbours(grids: Sequence[Grid], queries: pa.Table, sites: pa.Table) -> pa.Table:
     """How many of the tile's points are neighbours of each query, under the query's grid."""
-    origins, places, weights = matrix(queries, AXES), matrix(sites, AXES), matrix(sites, ["weight"])
-    counts = np.zeros(len(origins), dtype=np.int64)
-    for number, grid in enumerate(grids):
-        mine = queries["grid"].to_numpy() == number
-        counts[mine] = ball_sums(origins[mine], places, weights, grid.limit)[:, 0]
+    limits = np.array([grid.limit for grid in grids])[queries["grid"].to_numpy()]
+    places, weights = matrix(sites, AXES), matrix(sites, ["weight"])
+    counts = ball_sums(places, weights, matrix(queries, AXES), limits)[:, 0]
     return queries.select(["grid", "name"]).append_column("neighbours", pa.array(counts))
 
 
@@ -70,9 +68,10 @@ def _touched_cells(queries: pa.Table, sites: pa.Table, limit: int) -> np.ndarray
     """
     cell, neighbours = sites["cell"].to_numpy(), sites["neighbours"].to_numpy()
     touches = [np.empty((3, 0), dtype=np.int64)]
-    for asking, found, within in neighbourhoods(matrix(queries, AXES), matrix(sites, AXES), limit):
+    for asking, found, within in points_in_balls(matrix(queries, AXES), matrix(sites, AXES), limit):
         cells, starts = np.unique(cell[found], return_index=True)
-        best = np.maximum.reduceat(within * neighbours[found], starts, axis=1)
+        counts = neighbours[found] if within is None else within * neighbours[found]
+        best = np.maximum.reduceat(counts, starts, axis=-1)
         best = np.broadcast_to(best, (len(asking), len(cells)))
         rows, columns = best.nonzero()
         touches.append(np.stack([asking[rows], cells[columns], best[rows, columns]]))

@@ -11,8 +11,10 @@ TIE = 1e-12
 
 # Distance matrices are built in pieces of about this many entries, which fit the processor's cache.
 MATRIX_ENTRIES = 65_536
-# A neighbour search stops halving its queries at this many.
-_QUERIES_PER_LEAF = 96
+# A neighbour search stops halving the points at this many.
+_POINTS_PER_LEAF = 256
+# A ball must clear a box by this share of its distance, so that rounding cannot misjudge it.
+_MARGIN = 1e-9
 # Floating-point arithmetic on whole numbers is exact below this.
 _EXACT_FLOATS = 2**53
 
@@ -82,47 +84,49 @@ def distance_factors(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, n
     )
 
 
-def neighbourhoods(
-    queries: np.ndarray, places: np.ndarray, limit: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Find the points within squared distance ``limit`` of each query, without listing pairs.
+def points_in_balls(
+    places: np.ndarray, centres: np.ndarray, limits: np.ndarray | int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Find the points within squared distance ``limits`` of the centres, without listing pairs.
 
-    Yields query numbers, ascending point numbers and a matrix that says which of those are within
-    reach of which; a matrix of one row holds for all the queries. The queries are halved again and
-    again, and a point in reach of all or none of a half is settled without measuring further.
+    Yields point numbers, ascending ball numbers and a matrix that says which of those points lie
+    in which of those balls, or ``None`` if all do. The points are halved again and again, and a
+    ball that holds all or none of a half is settled without measuring further.
     """
-    if not len(queries) or not len(places):
+    if not len(places) or not len(centres):
         return
-    left, right = distance_factors(queries, places)
-    radius = math.sqrt(limit)
-    pending = [(np.arange(len(queries)), np.arange(len(places)), right)]
+    left, right = distance_factors(places, centres)
+    limits = np.broadcast_to(limits, len(centres))
+    radii, centre_axes = np.sqrt(limits), np.array(centres.T, dtype=float, order="C")
+    pending = [(np.arange(len(places)), np.array(places.T, order="C"), np.arange(len(centres)))]
     while pending:
-        asking, candidates, factors = pending.pop()
-        origins = left[asking, :-2]
-        centre = origins.mean(axis=0)
-        spread = math.sqrt(np.square(origins - centre).sum(axis=1).max()) + radius / 1000
-        squares = factors @ np.array([*centre, centre @ centre, 1])
-        certain = (squares < (radius - spread) ** 2) & (spread < radius)
-        if certain.any():
-            yield asking, candidates[certain], np.ones((1, certain.sum()), dtype=bool)
-        undecided = np.flatnonzero(~certain & (squares <= (radius + spread) ** 2 + 1))
-        candidates, factors = candidates[undecided], factors.take(undecided, axis=0)
-        if len(asking) > _QUERIES_PER_LEAF and len(asking) * len(candidates) > MATRIX_ENTRIES:
-            half = len(asking) // 2
-            ordered = asking[origins[:, np.ptp(origins, axis=0).argmax()].argpartition(half)]
-            pending += [(part, candidates, factors) for part in np.split(ordered, [half])]
+        points, axes, balls = pending.pop()
+        low, high = axes.min(axis=1), axes.max(axis=1)
+        middle, half_diagonal = (low + high) / 2, math.dist(low, high) / 2
+        distances = np.linalg.norm(centre_axes.take(balls, axis=1) - middle[:, None], axis=0)
+        depths = radii[balls] - distances
+        is_settled = np.abs(depths) > half_diagonal + _MARGIN * distances
+        if len(holding_all := balls[is_settled & (depths > 0)]):
+            yield points, holding_all, None
+        balls = balls[~is_settled]
+        if len(points) > _POINTS_PER_LEAF and len(points) * len(balls) > MATRIX_ENTRIES:
+            order = axes[(high - low).argmax()].argpartition(len(points) // 2)
+            for half in np.split(order, [len(points) // 2]):
+                pending.append((points[half], axes.take(half, axis=1), balls))
             continue
-        for chunk in row_chunks(len(candidates), len(asking)):
-            yield asking, candidates[chunk], left[asking] @ factors[chunk].T <= limit
+        here, there = left.take(points, axis=0), right.take(balls, axis=0)
+        for chunk in row_chunks(len(balls), len(points)):
+            yield points, balls[chunk], here @ there[chunk].T <= limits[balls[chunk]]
 
 
 def ball_sums(
-    queries: np.ndarray, places: np.ndarray, values: np.ndarray, limit: float
+    places: np.ndarray, values: np.ndarray, centres: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
-    """For each query, the exact sum of the integer ``values`` of the points within reach."""
-    if values.sum(axis=0).max(initial=0) < _EXACT_FLOATS:
+    """For each ball, the exact sum of the integer ``values`` of the points in it."""
+    if values.sum() < _EXACT_FLOATS:
         values = values.astype(float)
-    sums = np.zeros((len(queries), values.shape[1]), dtype=values.dtype)
-    for asking, found, within in neighbourhoods(queries, places, limit):
-        sums[asking] += within.astype(values.dtype) @ values.take(found, axis=0)
+    sums = np.zeros((len(centres), values.shape[1]), dtype=values.dtype)
+    for points, balls, within in points_in_balls(places, centres, limits):
+        counted = np.ones(len(points)) if within is None else within.T
+        sums[balls] += counted.astype(values.dtype) @ values.take(points, axis=0)
     return sums.astype(np.int64)

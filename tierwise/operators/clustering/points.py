@@ -63,7 +63,7 @@ class PointSet:
         sites, site_count = materialize_counted(
             customers.groupBy(*AXES)
             .agg(F.count("*").alias("weight"), F.min("customer_id").alias("name"))
-            .repartition(partitions, "name")
+            .repartitionByRange(partitions, *AXES)
         )
         return cls(customers, sites, size, site_count, partitions, extent, unit)
 
