@@ -66,6 +66,11 @@ def awkward_data(tmp_path_factory):
     return sample_data.write_folder(tmp_path_factory.mktemp("awkward"), **sample_data.awkward())
 
 
+@pytest.fixture(scope="session")
+def extreme_data(tmp_path_factory):
+    return sample_data.write_folder(tmp_path_factory.mktemp("extreme"), **sample_data.extremes())
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return sample_data.write_folder(tmp_path_factory.mktemp("empty"))

@@ -168,6 +168,26 @@ def awkward(seed=7, size=400):
     }
 
 
+def extremes():
+    """A few lines with values at the far ends of their types."""
+    ancient, distant, dearest = datetime(1, 1, 1), datetime(9999, 12, 30, 23, 59), "999999999.999"
+    lines = [
+        line("1", quantity=10**12, price=dearest, customer=2**63 - 1, when=ancient),
+        line("C1", quantity=-(10**11), price=dearest, customer=2**63 - 1, when=distant),
+        line("2", quantity=-(10**12), price=dearest, customer=-(2**63), when=distant),
+        line("C2", quantity=0, customer=-(2**63)),
+        line("3", "B", quantity=2**62, price="0.001", customer=0, when=datetime(1582, 10, 10)),
+        line("4", "C", quantity=10, price="0.001", customer=-1, when=datetime(1969, 12, 31, 23)),
+        line("5", "D", None, quantity=None, customer=5),
+        line("C5", "D", quantity=None, customer=5),
+    ]
+    return {
+        "invoice_lines": [(2**63 - 1 - row_no, *values) for row_no, values in enumerate(lines)],
+        "line_feed": [(-n, ancient, *values[:7], "Atlantis") for n, values in enumerate(lines)],
+        "account_groups": [(2**63 - 1, "s", -(2**31)), (0, "s", 2**31 - 1), (-1, "s", 2**31 - 1)],
+    }
+
+
 # Each record with the status that it must get; the first is the header.
 CSV_RECORDS = {
     "\N{BYTE ORDER MARK}Invoice,Code,Text,Units,Date,Price,Customer,Country": None,

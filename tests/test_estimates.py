@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import records, run_sql
+from tests.comparing import only, records, run_sql
+from tierwise.functions.dates import wall_clock
+from tierwise.operators import sketches
 from tierwise.operators.rfm import MEASURES
 from tierwise.queries import estimates
 from tierwise.queries.customers_sql import CUSTOMER_RATINGS
@@ -68,3 +71,17 @@ def test_ratings_are_close_and_keep_their_order(spark, data):
         assert estimate.between(0, 5, inclusive="right").all()
         assert estimate.groupby(truth).nunique().le(1).all()
         assert estimate.groupby(truth).min().is_monotonic_increasing
+
+
+def test_the_bounds_hold_when_the_sketches_overflow(spark):
+    """Of every thousand lines, five hold 0 and three hold 1; all other values occur once."""
+    size, place = 400_000, F.col("id") % 1000
+    value = F.when(place < 5, 0).when(place < 8, 1).otherwise(F.col("id"))
+    lines = spark.range(size).select(value.alias("v"), wall_clock(None).alias("invoice_date"))
+    frequent = only(sketches.approx_frequent_values(lines, ["v"]))
+    assert (frequent["value"], frequent["estimated_lines"]) == ("0", pytest.approx(2000, abs=400))
+    distinct = only(sketches.approx_distinct_counts(lines, ["v"]))
+    assert distinct["distinct_estimate"] == pytest.approx(0.992 * size, rel=0.03)
+    for row in records(sketches.approx_quartiles(lines, ["v"])):
+        share_below = 0.008 + 0.992 * row["estimate"] / size
+        assert share_below == pytest.approx(row["percent"] / 100, abs=0.001)

@@ -1,5 +1,6 @@
 """The clustering analyses, from the raw ledger on, against brute force on the SQL ratings."""
 
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -121,6 +122,25 @@ def test_ward(spark, small_data, ranks):
     assert column(few_points).tolist() == cuts[9].tolist()
 
 
+def test_tier_agreement(spark, small_data, rated, ranks):
+    def tiers(labels):
+        return map(tiers_of(labels, rated.rfm_score).get, labels)
+
+    by_kmeans = tiers(column(clusterings.kmeans_labels(spark, small_data)))
+    by_ward = tiers(brute_force.ward(ranks, [4])[4])
+    found = {row[:2]: row[2] for row in rows(clusterings.tier_agreement(spark, small_data))}
+    assert found == Counter(zip(by_kmeans, by_ward))
+
+
+def test_the_stability_check_uses_the_published_split(spark, small_data, ranks):
+    split = clusterings.holdout_split(spark, small_data)
+    check = clusterings.holdout_silhouette(spark, small_data)
+    assert_same_rows(check.select(*split.columns), split)
+    unseen = column(split, "is_holdout")
+    expected = round(brute_force.silhouette(ranks[unseen], column(check)[unseen]), 4)
+    assert set(column(check, "holdout_silhouette")) == {expected}
+
+
 def test_estimated_silhouettes_of_the_account_groups(spark, medium_data):
     exact = run_sql(EVALUATE_GROUPINGS, medium_data).sort_by("scheme")
     rough = groupings.approx_silhouette(spark, medium_data).toArrow().sort_by("scheme")

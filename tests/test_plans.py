@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import sample_data
 from tests.comparing import assert_same_rows, run_sql
 from tierwise.operators import lookups
+from tierwise.operators.skew import split_off_hot_keys
 from tierwise.plans.incremental import Delivery, LineStore
 from tierwise.queries import (
     customers,
@@ -72,6 +74,13 @@ def test_results_stay_whole_when_nothing_can_be_broadcast(
     assert_same_rows(query(spark, skewed_data), run_sql(statement, skewed_data))
 
 
+def test_only_the_bucket_of_a_hot_key_is_set_aside(spark):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    even, hot = split_off_hot_keys(rows, ["key"])
+    assert even.where(F.isnull("key")).isEmpty()
+    assert even.count() == 30_000 - hot.count() > 19_900
+
+
 def test_the_cleaning_rules_reach_the_scan(spark, small_data, checkpointed_plans):
     inputs.rfm(spark, small_data)
     (pushed,) = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", checkpointed_plans[0])
@@ -91,7 +100,7 @@ def test_the_cleaning_rules_reach_the_scan(spark, small_data, checkpointed_plans
         trading.cancellation_summary,
     ],
 )
-def test_one_scan_without_cross_joins_or_python(spark, small_data, checkpointed_plans, query):
+def test_one_cleaning_and_no_cross_join_or_udf(spark, small_data, checkpointed_plans, query):
     plans = "\n".join([plan_of(query(spark, small_data)), *checkpointed_plans])
     assert plans.count("invoice_lines.parquet") == 1
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plans)

@@ -37,7 +37,7 @@ def run_with_a_crash(job, source):
 @pytest.fixture
 def shuffled_feed(spark, output, awkward_data):
     feed = inputs.feed(spark, awkward_data)
-    return replay(feed, FEED_SCHEMA, [F.xxhash64("feed_no")], output.path("feed"), batches=4)
+    return replay(feed, FEED_SCHEMA, [F.xxhash64("feed_no")], output, batches=4)
 
 
 @pytest.mark.parametrize(

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 from tierwise.functions.columns import named
 from tierwise.functions.money import total
 from tierwise.operators.lookups import look_up
+from tierwise.operators.skew import split_off_hot_keys
 from tierwise.schema import LEDGER_ORDER, LINE_COLUMNS, LINE_SCHEMA
 from tierwise.settings import DEFAULT_RULES, TradeRules
 
@@ -26,6 +27,8 @@ COUNTS_SCHEMA = (
     "purchases_retained bigint, rows_end bigint"
 )
 
+_INVOICE = ("invoice_id", "invoice_date", "customer_id")
+
 
 def bind_columns(raw: DataFrame, order: Sequence[str] = LEDGER_ORDER) -> DataFrame:
     """Name and type the first eight columns by position, whatever their headers say.
@@ -90,26 +93,32 @@ def broken_rule(rules: TradeRules = DEFAULT_RULES) -> Column:
     return F.when(~_is_product(rules), SERVICE_CODE).when(~_is_priced(), BAD_PRICE)
 
 
-def first_position(order: Sequence[str]) -> Column:
-    """Aggregate: the ``order`` columns of a group's first row, as a struct."""
+def _first_position(order: Sequence[str]) -> Column:
+    """Aggregate: the ``order`` columns of a group's first row, as the struct ``_first``."""
     if len(order) > 1:
-        return F.min(F.struct(*order))
+        return F.min(F.struct(*order)).alias("_first")
     # The minimum of a plain column, unlike that of a struct, needs no sort.
-    return F.struct(*[F.min(name).alias(name) for name in order])
+    return F.struct(*[F.min(name).alias(name) for name in order]).alias("_first")
 
 
 def distinct_lines(lines: DataFrame, order: Sequence[str] = LEDGER_ORDER) -> DataFrame:
     """Keep the first row of each set of repeats, with the size of the set in ``copies``.
 
-    This is an aggregate and not a window, so a line with millions of copies is collapsed in the
-    tasks that read it.
+    Repeats belong to one invoice, so the rows are shuffled by invoice, and sums per invoice need
+    no second shuffle of the lines. The rows of huge invoices are spread by their whole content
+    instead, and their copies collapse in the tasks that read them.
     """
     require_line_columns(lines, order)
     content = [name for name in lines.columns if name not in order]
-    grouped = lines.groupBy(*content).agg(
-        first_position(order).alias("_first"), F.count("*").alias("copies")
-    )
-    return grouped.select("_first.*", *content, "copies")
+    rest = F.struct(*[name for name in content if name not in _INVOICE]).alias("_rest")
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        copies = F.count("*").alias("copies")
+        grouped = rows.groupBy(*_INVOICE, rest).agg(_first_position(order), copies)
+        return grouped.select("_first.*", "_rest.*", "*").select(*order, *content, "copies")
+
+    ordinary, huge = split_off_hot_keys(lines, _INVOICE)
+    return first_copies(ordinary.repartition(*_INVOICE)).union(first_copies(huge))
 
 
 def with_line_values(lines: DataFrame, rules: TradeRules = DEFAULT_RULES) -> DataFrame:
@@ -137,14 +146,14 @@ def cancellations_of(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("is_cancellation"))
 
 
-def condense(clean: DataFrame, order: Sequence[str] = LEDGER_ORDER) -> DataFrame:
-    """Merge the clean lines of each invoice into one, for work that does not look at products."""
-    return (
-        clean.groupBy("customer_id", "invoice_id", "invoice_date", "country", "is_cancellation")
-        .agg(first_position(order).alias("_first"), F.sum("total_price").alias("total_price"))
-        .select("_first.*", "*")
-        .drop("_first")
+def condense(clean: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Merge the clean ``lines`` of each invoice into one row, for work that ignores products."""
+    invoices = clean.groupBy(*_INVOICE, "country", "is_cancellation").agg(
+        _first_position(order),
+        F.count("*").alias("lines"),
+        F.sum("total_price").alias("total_price"),
     )
+    return invoices.select("_first.*", "*").drop("_first")
 
 
 def cleaning_counts(

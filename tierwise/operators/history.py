@@ -89,7 +89,7 @@ def score_migration(
     is not rated on one side has score 0 there.
     """
     invoices, measured = materialize_measured(
-        condense(clean, order=()),
+        condense(clean),
         cutoff=(F.max(if_purchase("invoice_date")) + days(1 - period_days)).cast("string"),
     )
     earlier = invoices.where(F.col("invoice_date") < wall_clock(measured["cutoff"]))

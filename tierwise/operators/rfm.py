@@ -8,10 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.columns import named
 from tierwise.functions.dates import days, wall_clock, whole_days_between
 from tierwise.functions.money import if_cancellation, if_purchase, ratio, total
-from tierwise.operators.cleaning import first_position
+from tierwise.operators.cleaning import condense
 from tierwise.runtime import materialize_measured, small_table
 from tierwise.schema import LEDGER_ORDER
 from tierwise.settings import DEFAULT_RULES, TradeRules
@@ -86,43 +85,37 @@ def _trade_totals() -> list[Column]:
     ]
 
 
+def _frequency() -> Column:
+    return F.count_distinct(if_purchase("invoice_id")).alias("frequency")
+
+
 def customer_totals(clean: DataFrame) -> DataFrame:
     """Reduce clean lines to one row per customer; guests share the row with a null id.
 
     Purchases and refunds are summed side by side, so netting needs no join. Lines are reduced per
     invoice first, which spreads the busiest customer over all tasks.
     """
-    frequency = F.count(if_purchase("invoice_id")).alias("frequency")
-    return _per_invoice(clean).groupBy("customer_id").agg(frequency, *_trade_totals())
+    return condense(clean).groupBy("customer_id").agg(_frequency(), *_trade_totals())
 
 
 def customer_totals_with_traits(
     clean: DataFrame, order: Sequence[str] = LEDGER_ORDER, rules: TradeRules = DEFAULT_RULES
 ) -> DataFrame:
     """``customer_totals`` plus the ``country`` of the first purchase and the ``season_spend``."""
-    in_season = F.month("invoice_date").isin(*rules.season_months).alias("in_season")
-    located = F.when(if_purchase("country").isNotNull(), F.struct("first", "country"))
+    in_season = F.month("invoice_date").isin(*rules.season_months)
+    located = F.when(if_purchase("country").isNotNull(), F.struct(*order, "country"))
     return (
-        _per_invoice(clean, "country", in_season, first=first_position(order))
+        condense(clean, order)
         .groupBy("customer_id")
         .agg(
-            F.count_distinct(if_purchase("invoice_id")).alias("frequency"),
+            _frequency(),
             *_trade_totals(),
             F.min(located)["country"].alias("country"),
-            total(F.when(F.col("in_season"), if_purchase("total_price"))).alias("season_spend"),
+            total(F.when(in_season, if_purchase("total_price"))).alias("season_spend"),
         )
     )
 
 
-def _per_invoice(clean: DataFrame, *keys: str | Column, **measures: Column) -> DataFrame:
-    return clean.groupBy("customer_id", "invoice_id", "is_cancellation", *keys).agg(
-        F.count("*").alias("lines"),
-        F.max("invoice_date").alias("invoice_date"),
-        F.sum("total_price").alias("total_price"),
-        *named(measures),
-    )
-
-
 def added_totals(new_lines: DataFrame, new_invoices: DataFrame) -> DataFrame:
     """What clean lines and purchase invoices not seen before add to their customers' totals."""
     amounts = new_lines.select(

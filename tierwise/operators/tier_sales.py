@@ -50,21 +50,12 @@ class TierLookup:
         )
 
 
-def tier_monthly_revenue(clean: DataFrame, banded: DataFrame) -> DataFrame:
-    """Each tier's buyers, invoices, revenue and refunds per calendar month."""
-    invoices = (
-        clean.where(F.col("invoice_date").isNotNull())
-        .groupBy(
-            "customer_id",
-            "invoice_id",
-            "is_cancellation",
-            month_start("invoice_date").alias("month"),
-        )
-        .agg(F.sum("total_price").alias("total_price"))
-    )
+def tier_monthly_revenue(invoices: DataFrame, banded: DataFrame) -> DataFrame:
+    """Each tier's buyers, invoices, revenue and refunds per month, from condensed lines."""
+    dated = invoices.withColumn("month", month_start("invoice_date")).dropna(subset="month")
     return (
         TierLookup.of(banded)
-        .tag(invoices)
+        .tag(dated)
         .groupBy("scheme", "segment", "month")
         .agg(
             F.count_distinct(if_purchase("customer_id")).alias("buyers"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import named
-from tierwise.operators.lookups import Lookup
+from tierwise.operators.lookups import Lookup, look_up
 from tierwise.runtime import materialize
 
 
@@ -49,10 +49,9 @@ def with_running_total(
         )
     )
     within_range = _sum_of_earlier(Window.partitionBy(*keys).orderBy(*order))
+    one_per_task = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
     return (
-        ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
-        .withColumn("_within", within_range)
-        .join(offsets, keys)
+        look_up(one_per_task.withColumn("_within", within_range), offsets, keys)
         .withColumn("before", F.col("before") + F.col("_within"))
         .drop("_range", "_within")
     )

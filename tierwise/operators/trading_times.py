@@ -9,24 +9,21 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import DAY_NAMES, day_name, month_label, month_start
 from tierwise.functions.money import total
 from tierwise.functions.rounding import percentage, rounded, rounded_ratio
+from tierwise.operators.cleaning import condense
 from tierwise.operators.totals import with_totals
 from tierwise.runtime import materialize, small_table
 
 
 def invoice_totals(purchases: DataFrame) -> DataFrame:
-    """Reduce dated purchases to their ``line_items`` and value per invoice and timestamp."""
-    return (
-        purchases.where(F.col("invoice_date").isNotNull())
-        .groupBy("invoice_id", "invoice_date")
-        .agg(F.count("*").alias("line_items"), F.sum("total_price").alias("amount"))
-    )
+    """Reduce the dated purchases to about one row per invoice."""
+    return condense(purchases.where(F.col("invoice_date").isNotNull()))
 
 
 def _trade_by(invoices: DataFrame, period: Column) -> DataFrame:
     return invoices.groupBy(period).agg(
         F.count_distinct("invoice_id").alias("transactions"),
-        F.sum("line_items").alias("line_items"),
-        total("amount").alias("amount"),
+        F.sum("lines").alias("line_items"),
+        total("total_price").alias("amount"),
     )
 
 

@@ -101,9 +101,9 @@ class LineStore:
 class CustomerStore:
     """Every customer's stored totals, from which the current customer table is read.
 
-    A delivery rewrites only the customers that it touches. Recency is not stored, because the
-    latest purchase of anyone changes it for everyone. Customers below the minimum spend keep
-    their totals, so they can return with their whole history.
+    A delivery scans the stored invoice numbers and totals, but writes only the customers that it
+    touches. Recency is not stored, because the latest purchase of anyone changes it for everyone.
+    Customers below the minimum spend keep their totals, so they can return with their history.
     """
 
     def __init__(self, output: OutputFolder, rules: TradeRules = DEFAULT_RULES):

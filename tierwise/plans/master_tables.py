@@ -71,15 +71,15 @@ def store_clean_lines(
 ) -> CleanTables:
     """Write the purchases, the cancellations and the audit counts.
 
-    The two kinds are separated before repeats are removed, so each row is shuffled once, and the
-    counts are taken while the rows are written.
+    Spark separates the two kinds as it scans, so each row is shuffled once, and the counts are
+    taken while the rows are written.
     """
+    distinct = cleaning.distinct_lines(lines, order)
 
     def store(name: str, belongs: Column) -> tuple[DataFrame, dict[str, int]]:
         counts = Observation()
         kept = (
-            cleaning.distinct_lines(lines, order)
-            .where(belongs)
+            distinct.where(belongs)
             .observe(counts, *named(cleaning.cleaning_counts(rules)))
             .where(cleaning.passes_rules(rules))
             .drop("copies")

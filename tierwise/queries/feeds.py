@@ -30,7 +30,7 @@ def _deliveries(spark: SparkSession, data_dir: str) -> list[incremental.Delivery
 
 def _stream_feed(job: StreamJob, data_dir: str) -> DataFrame:
     feed = inputs.feed(job.output.spark, data_dir)
-    source = replay(feed, FEED_SCHEMA, FEED_ORDER, job.output.path("backlog"))
+    source = replay(feed, FEED_SCHEMA, FEED_ORDER, job.output)
     return amounts_as_doubles(job.catch_up(source))
 
 
@@ -79,7 +79,7 @@ def stream_workbook_ingest(
     """Load each workbook exactly once as it arrives; return control totals per file."""
     job = ingest.WorkbookIngest(OutputFolder.at(spark, output_dir))
     uploads = inputs.uploads(spark, data_dir)
-    source = replay(uploads, UPLOAD_SCHEMA, ["file_id"], job.output.path("backlog"))
+    source = replay(uploads, UPLOAD_SCHEMA, ["file_id"], job.output)
     return amounts_as_doubles(job.catch_up(source))
 
 

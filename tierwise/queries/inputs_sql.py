@@ -140,7 +140,7 @@ SELECT {keys}, n AS customers, {half_even("100 * n", "everyone", 1)} AS customer
 FROM (SELECT {keys}, count(*) AS n, sum(count(*)) OVER ({within}) AS everyone,
              sum(recency) AS days, sum(frequency) AS visits, sum(monetary) AS spend,
              avg(avg_order_value) AS order_value, sum(rfm_score) AS score, sum(is_uk) AS home,
-             {pennies("sum(monetary)")}::DECIMAL(20, 2) AS shown
+             {pennies("sum(monetary)")}::DECIMAL(26, 2) AS shown
       FROM {source} GROUP BY {keys})
 WHERE {" AND ".join(f"{key} IS NOT NULL" for key in keys.split(", "))}"""
 

@@ -79,7 +79,7 @@ def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth curve that goes with each histogram of purchases and customers."""
-    clean = materialize(inputs.clean(spark, data_dir).drop("stock_code", "description", "country"))
+    clean = materialize(inputs.clean(spark, data_dir).drop("stock_code", "description"))
     lines = value_counts(purchases_of(clean), LINE_MEASURES)
     customers = value_counts(build_rfm(customer_totals(clean)).table, (*MEASURES, *LOG_MEASURES))
     return distributions.density_curve(lines.unionByName(customers))

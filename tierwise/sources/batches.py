@@ -44,7 +44,8 @@ class BatchTable:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
         if self.partition_by:
             typed = typed.hint("rebalance", *map(F.col, self.partition_by))
-        typed.write.parquet(f"{self.path}/{_BATCH}={batch}", "overwrite", list(self.partition_by))
+        writer = typed.write.mode("overwrite").options(**files.WHOLE_AND_MARKED)
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{_BATCH}={batch}")
         return self.read_batches([batch]).drop(_BATCH)
 
     def read_batches(self, numbers: Sequence[int]) -> DataFrame:

@@ -2,6 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# Writer options under which, whatever the cluster's defaults, overwriting replaces the whole
+# folder and a finished folder is marked as such.
+WHOLE_AND_MARKED = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

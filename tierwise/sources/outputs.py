@@ -54,18 +54,22 @@ class OutputFolder:
         """Where the output of that name lies."""
         return f"{self.root}/{name}"
 
+    def table_path(self, name: str) -> str:
+        """Where the Parquet table of that name lies."""
+        return self.path(f"{name}.parquet")
+
     def has_table(self, name: str) -> bool:
         """Whether the Parquet table has been written completely."""
-        return files.is_complete(self.spark, self.path(f"{name}.parquet"))
+        return files.is_complete(self.spark, self.table_path(name))
 
     def read_table(self, name: str) -> DataFrame:
         """Read a Parquet table that an earlier job wrote."""
-        return self.spark.read.parquet(self.path(f"{name}.parquet"))
+        return self.spark.read.parquet(self.table_path(name))
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a table of any size as Parquet."""
-        path = self.path(f"{name}.parquet")
-        frame.write.mode("overwrite").parquet(path)
+        path = self.table_path(name)
+        frame.write.mode("overwrite").options(**files.WHOLE_AND_MARKED).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:

@@ -3,17 +3,18 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierwise.operators.cleaning import passes_rules, with_line_values
 from tierwise.schema import LINE_COLUMNS
 from tierwise.settings import DEFAULT_RULES, TradeRules
-from tierwise.sources import files
 from tierwise.sources.batches import BatchTable, KeyedTable
 from tierwise.sources.outputs import OutputFolder
 
+_BACKLOG = "backlog"
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are stored under their batch numbers.
@@ -78,15 +79,17 @@ def watch_parquet(
 
 
 def replay(
-    table: DataFrame, schema: StructType | str, order: Sequence[str], folder: str, batches: int = 3
+    table: DataFrame,
+    schema: StructType | str,
+    order: Sequence[str | Column],
+    output: OutputFolder,
+    batches: int = 3,
 ) -> DataFrame:
     """Backfill: stream an archived table, unchanged and whole, in batches of about equal size.
 
-    The rows are laid out as files in ``folder`` once, so that a stopped backfill can resume.
+    The rows are laid out as files in the output folder once, so a stopped backfill can resume.
     """
-    spark = table.sparkSession
     files_per_batch = max(table.rdd.getNumPartitions(), 1)
-    if not files.is_complete(spark, folder):
-        ranges = table.repartitionByRange(batches * files_per_batch, *order)
-        ranges.write.mode("overwrite").parquet(folder)
-    return watch_parquet(spark, folder, schema, files_per_batch)
+    if not output.has_table(_BACKLOG):
+        output.write_table(_BACKLOG, table.repartitionByRange(batches * files_per_batch, *order))
+    return watch_parquet(output.spark, output.table_path(_BACKLOG), schema, files_per_batch)
