@@ -13,6 +13,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any step that shifts wall-clock times.
         "spark.sql.session.timeZone": "Europe/London",

@@ -88,13 +88,15 @@ def test_bad_files_are_audited_and_quarantined(spark, output):
     assert [row[0] for row in rows(output.read_table("quarantine/workbooks"))] == [2, 3, 4, 5, 7, 9]
 
 
-def test_files_in_a_folder_are_numbered_by_path(output, tmp_path):
-    for name in ("b/first.xlsx", "a/second.XLSX", "a/notes.txt"):
+def test_files_in_a_folder_are_numbered_by_path_even_if_empty(output, tmp_path):
+    for name in ("c/first 100%.xlsx", "a/second.XLSX", "a/notes.txt"):
         path = tmp_path / "in" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(workbook([HEADER, line(text=name)]))
+    (tmp_path / "in" / "b.xlsx").touch()
     lines = ingest_workbooks(str(tmp_path / "in"), output).select("file_id", "description")
-    assert rows(lines) == [(1, "a/second.XLSX"), (2, "b/first.xlsx")]
+    assert rows(lines) == [(1, "a/second.XLSX"), (3, "c/first 100%.xlsx")]
+    assert rows(output.read_table("quarantine/workbooks").drop("file_name")) == [(2, "unreadable")]
 
 
 def test_the_audit_accounts_for_every_loaded_line(spark, small_data):

@@ -13,7 +13,7 @@ TIE = 1e-12
 MATRIX_ENTRIES = 65_536
 # A neighbour search stops halving the points at this many.
 _POINTS_PER_LEAF = 256
-# A ball must clear a box by this share of its distance, so that rounding cannot misjudge it.
+# A ball must clear a box by this relative margin, so that rounding cannot misjudge it.
 _MARGIN = 1e-9
 # Floating-point arithmetic on whole numbers is exact below this.
 _EXACT_FLOATS = 2**53
@@ -105,7 +105,7 @@ def points_in_balls(
         middle, half_diagonal = (low + high) / 2, math.dist(low, high) / 2
         distances = np.linalg.norm(centre_axes.take(balls, axis=1) - middle[:, None], axis=0)
         depths = radii[balls] - distances
-        is_settled = np.abs(depths) > half_diagonal + _MARGIN * distances
+        is_settled = np.abs(depths) > half_diagonal + _MARGIN * (distances + half_diagonal)
         if len(holding_all := balls[is_settled & (depths > 0)]):
             yield points, holding_all, None
         balls = balls[~is_settled]

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierwise.operators.clustering import sweeps
@@ -42,16 +43,15 @@ def compare_models(points: PointSet, settings: ModelSettings = DEFAULT_MODELS) -
     done = run_together(
         points.spark, {name: partial(sweep, points, settings) for name, sweep in _SWEEPS.items()}
     )
-    stacked = reduce(
-        lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        [sweep.runs.withColumn("sweep", F.lit(place)) for place, sweep in enumerate(done.values())],
-    )
+    first_numbers = accumulate((sweep.setting_count for sweep in done.values()), initial=1)
+    numbered = [
+        sweep.runs.withColumn("run_order", F.col("run") + first)
+        for sweep, first in zip(done.values(), first_numbers)
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
     approximate = F.coalesce("approximate", F.col("seeding") == GRID, F.lit(False))
-    runs = stacked.select(
-        F.row_number().over(Window.orderBy("sweep", "run")).alias("run_order"),
-        *("algorithm", "parameter", "k", "sse", "n_clusters", *METRICS, "noise_points"),
-        approximate.alias("approximate"),
-    )
+    described = ("run_order", "algorithm", "parameter", "k", "sse", "n_clusters")
+    runs = stacked.select(*described, *METRICS, "noise_points", approximate.alias("approximate"))
     return Comparison(materialize(runs), done)
 
 

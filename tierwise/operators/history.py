@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import days, month_label, month_start, wall_clock, whole_days_between
 from tierwise.functions.money import if_cancellation, if_purchase, total
 from tierwise.operators.cleaning import condense
-from tierwise.operators.ratings import score_customers
+from tierwise.operators.ratings import with_scores
 from tierwise.operators.rfm import build_rfm, customer_totals, net_refunds
 from tierwise.runtime import materialize, materialize_measured, run_together
 from tierwise.schema import MONEY
@@ -77,7 +77,7 @@ def _standing(totals: DataFrame, name: str, rules: TradeRules) -> DataFrame:
     """Score customers from their totals and pack the outcome into the struct ``name``."""
     outcome = F.struct("monetary", "monetary_rating", "rfm_score")
     rfm = build_rfm(totals, rules=rules)
-    return score_customers(rfm.rateable, rfm.dated).select("customer_id", outcome.alias(name))
+    return with_scores(rfm.rateable, rfm.dated).select("customer_id", outcome.alias(name))
 
 
 def score_migration(

@@ -12,7 +12,7 @@ from tierwise.functions.rounding import percentage, rounded, rounded_ratio
 from tierwise.operators.categories import commonest
 from tierwise.operators.components import connected_components
 from tierwise.operators.lookups import look_up
-from tierwise.operators.totals import top_rows, with_ranks
+from tierwise.operators.totals import with_ranks
 from tierwise.runtime import materialize
 
 TOP_PRODUCTS = 10
@@ -98,7 +98,15 @@ def top_products(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     The ``customers`` column appears if the sales were built with buyers. Net revenue and the
     share of all purchases use the amounts as they are shown, to the penny.
     """
-    best = top_rows(_sold_codes(sales), [F.desc("revenue"), "stock_code"], count)
+    standing = F.struct((-F.col("revenue")).alias("lack"), "*")
+    best = (
+        _sold_codes(sales)
+        .orderBy(F.desc("revenue"), "stock_code")
+        .limit(count)
+        .select(F.sort_array(F.collect_list(standing)).alias("ranking"))
+        .select(F.posexplode("ranking"))
+        .select((F.col("pos") + 1).alias("position"), "col.*")
+    )
     revenue, refunds = F.bround("revenue", 2), F.bround(F.abs("cancelled"), 2)
     return best.withColumn("overall", sales.agg(F.sum("revenue")).scalar()).select(
         "stock_code",

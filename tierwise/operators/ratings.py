@@ -7,7 +7,7 @@ lowest rank. That puts recency, frequency and spend on one scale without further
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierwise.functions.rounding import rounded_ratio
@@ -30,8 +30,8 @@ RATINGS = tuple(f"{measure}_rating" for measure in MEASURES)
 SCORES = ("r_score", "f_score", "m_score")
 RATED_COLUMNS = (*RFM_COLUMNS, *RATINGS, *SCORES, "rfm_score", "country", "is_uk", "q4_spend_share")
 
-_QUARTERS = (1, 2, 3)
-# All customers lined up by frequency and then by id, which breaks the many ties in frequency.
+# Too many customers share a frequency for its quartiles to split them. Its score therefore comes
+# from a queue of all customers by frequency and then id, which is ranked along with the measures.
 _QUEUE = "frequency_queue"
 
 
@@ -87,7 +87,7 @@ def rate_stored(
 
 
 def _rate(customers: DataFrame, size: int, rules: TradeRules) -> Ratings:
-    rated = score_customers(customers, size).withColumns(
+    rated = with_scores(customers, size).withColumns(
         {
             "is_uk": F.col("country").eqNullSafe(rules.home_country).cast("int"),
             "q4_spend_share": rounded_ratio(F.col("season_spend"), F.col("gross_monetary"), 4),
@@ -96,46 +96,49 @@ def _rate(customers: DataFrame, size: int, rules: TradeRules) -> Ratings:
     return Ratings(rated.select(*RATED_COLUMNS, *RANKS), size)
 
 
-def score_customers(customers: DataFrame, size: int) -> DataFrame:
+def with_scores(customers: DataFrame, size: int) -> DataFrame:
     """Add ranks, ratings and quartile scores to ``size`` materialised customers.
 
     A value lies above an interpolated quartile exactly when more values lie below it than the
     quartile's position, so the scores follow from the ranks and no quantile is computed.
     """
-    edges = [quarter * (size - 1) // 4 for quarter in _QUARTERS]
-    place = F.struct("frequency", "customer_id")
-    queue = customers.select(
-        F.lit(_QUEUE).alias("measure"), place.alias("place"), F.lit(1).alias("n")
-    )
+    positions = [quarter * (size - 1) // 4 for quarter in (1, 2, 3)]
+    place = F.struct("frequency", "customer_id").alias("place")
+    queue = customers.select(F.lit(_QUEUE).alias("measure"), place, F.lit(1).alias("n"))
     counts = rating_scale(customers).unionByName(queue, allowMissingColumns=True)
-    last_places = F.array(
-        *[F.max(F.when(F.col("before") == edge, F.col("place"))) for edge in edges]
-    )
+    at_quartiles = [F.max(F.when(F.col("before") == p, F.col("place"))) for p in positions]
     scale, measured = materialize_measured(
         with_running_total(counts, ["merit", "place"], ["measure"]),
-        last_places=F.array_compact(last_places),
+        queue_quartiles=F.array_compact(F.array(*at_quartiles)),
         **_steps_per_measure(),
     )
 
     def quartiles_below(lower_values: Column) -> Column:
-        return sum((lower_values > edge).cast("int") for edge in edges)
+        return sum((lower_values > position).cast("int") for position in positions)
 
     more_recent = size - (F.col("recency_rank") - 1) - F.col("recency_ties")
-    frequency, customer = F.col("frequency"), F.col("customer_id")
-    quarters_passed = [
-        F.when(frequency == count, customer > last).otherwise(frequency > count).cast("int")
-        for count, last in measured["last_places"]
-    ]
     scored = _look_up_ratings(customers, scale, measured, size).withColumns(
         {
             "r_score": 4 - quartiles_below(more_recent),
-            "f_score": sum(quarters_passed, F.lit(1)),
+            "f_score": _quarter_of_queue(measured["queue_quartiles"]),
             "m_score": 1 + quartiles_below(F.col("monetary_rank") - 1),
         }
     )
     return scored.withColumn("rfm_score", sum(F.col(name) for name in SCORES))
 
 
+def _quarter_of_queue(quartiles: Sequence[Row]) -> Column:
+    """A customer's quarter of the queue, given the customers who stand at its quartiles."""
+    frequency, customer = F.col("frequency"), F.col("customer_id")
+    stands_behind = [
+        F.when(frequency == other.frequency, customer > other.customer_id).otherwise(
+            frequency > other.frequency
+        )
+        for other in quartiles
+    ]
+    return sum((behind.cast("int") for behind in stands_behind), F.lit(1))
+
+
 def rate_on_scale(customers: DataFrame, scale: DataFrame, size: int) -> DataFrame:
     """Rate customers against the stored ``rating_scale`` of ``size`` other customers.
 

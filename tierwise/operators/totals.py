@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierwise.functions.columns import named
+from tierwise.functions.columns import array_literal, named
 from tierwise.operators.lookups import Lookup, look_up
 from tierwise.runtime import materialize
 
@@ -23,9 +23,7 @@ def with_totals(summary: DataFrame, by: Sequence[str] = (), **totals: Column) ->
     return summary.withColumn("_totals", overall).select(*summary.columns, "_totals.*")
 
 
-def with_running_total(
-    counts: DataFrame, order: Sequence[str | Column], by: Sequence[str] = ()
-) -> DataFrame:
+def with_running_total(counts: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add ``before``, the sum of column ``n`` over the earlier rows of a group, and ``total``.
 
     Rows must be unique in ``by`` and ``order``. They are cut into sorted ranges of even size; each
@@ -62,12 +60,23 @@ def _sum_of_earlier(window: WindowSpec) -> Column:
     return F.sum("n").over(up_to_here) - F.col("n")
 
 
-def with_position(
-    frame: DataFrame, order: Sequence[str | Column], name: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group from 1, like ``row_number``. ``order`` must be unique."""
-    numbered = with_running_total(frame.withColumn("n", F.lit(1)), order, by)
-    return numbered.select(*frame.columns, (F.col("before") + 1).alias(name))
+def with_position(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1, like ``row_number``. ``order`` must be unique.
+
+    Each sorted range numbers its own rows, and is then moved up by the sizes of the ranges before.
+    """
+    numbered = materialize(
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    ranges = sorted(numbered.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts, rows_before = [0] * numbered.rdd.getNumPartitions(), 0
+    for number, first_id, size in ranges:
+        shifts[number] = rows_before + 1 - first_id
+        rows_before += size
+    shift = array_literal(shifts, "bigint")[F.col("_range")]
+    return numbered.withColumn(name, F.col(name) + shift).drop("_range")
 
 
 def with_ranks(frame: DataFrame, **ranked_by: Column) -> DataFrame:
@@ -87,13 +96,12 @@ def with_ranks(frame: DataFrame, **ranked_by: Column) -> DataFrame:
 
 
 def top_rows(
-    frame: DataFrame, order: Sequence[str | Column], count: int, by: Sequence[str] = ()
+    frame: DataFrame, order: Sequence[str | Column], count: int, by: Sequence[str]
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group and number them in ``position``.
 
     Spark applies the limit inside every task before it shuffles, so the window sees at most
     ``count`` rows per task and group.
     """
-    candidates = frame if by else frame.orderBy(*order).limit(count)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return candidates.withColumn("position", position).where(F.col("position") <= count)
+    return frame.withColumn("position", position).where(F.col("position") <= count)

@@ -47,7 +47,7 @@ class Delivery:
 
 def split_feed(feed: DataFrame, count: int) -> list[Delivery]:
     """Cut a backlog of messages into deliveries of about equal size, in order of arrival."""
-    shares = [part / count for part in range(1, count)]
+    shares = [part / count for part in range(1, count + 1)]
     arrivals = F.percentile_approx("received_at", shares).cast("array<string>")
     cuts = feed.agg(arrivals).first()[0] or []
     cuts_passed = sum((F.col("received_at") > wall_clock(cut)).cast("int") for cut in cuts)

@@ -27,6 +27,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _folder_lock = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints go there.
 
@@ -37,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir() or ""
         folder = (spark.conf.get(CHECKPOINT_SETTING, None) or in_use).rstrip("/")
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = _local_folder().name
         if f"{urlparse(folder).path}/" not in f"{in_use}/":

@@ -18,7 +18,7 @@ from tierwise.functions.dates import wall_clock
 from tierwise.functions.money import total
 from tierwise.operators.lookups import look_up
 from tierwise.operators.totals import with_position
-from tierwise.runtime import materialize
+from tierwise.runtime import materialize, small_table
 from tierwise.schema import LINE_COLUMNS, LINE_SCHEMA, PRICE
 from tierwise.sources.tables import spread
 from tierwise.sources.xlsx import UNREADABLE, read_first_sheet
@@ -54,8 +54,12 @@ _CELLS_SCHEMA = pa.schema(
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the workbooks under a folder as uploads, numbered from 1 in the order of their paths."""
     found = spark.read.load(folder, "binaryFile", _FOLDER_SCHEMA, **_FOLDER_OPTIONS)
-    numbers = with_position(found.select("path"), ["path"], "file_id")
-    return _as_uploads(look_up(found, numbers, ["path"]))
+    listed = small_table(spark, [(path,) for path in found.inputFiles()], "path string")
+    filled = found.select(F.input_file_name().alias("path"), "content")
+    # Spark's reader passes over empty files, but a failed upload belongs in the quarantine.
+    empty = listed.join(filled.select("path"), "path", "left_anti")
+    every_file = filled.unionByName(empty, allowMissingColumns=True)
+    return _as_uploads(look_up(every_file, with_position(listed, ["path"], "file_id"), ["path"]))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
