@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 from tierwise.functions.money import ratio
 from tierwise.functions.rounding import rounded, rounded_ratio
 from tierwise.operators.lookups import Lookup, look_up
+from tierwise.operators.skew import spread
 from tierwise.operators.totals import with_running_total
 from tierwise.runtime import materialize, small_table
 from tierwise.schema import MONEY
@@ -200,7 +201,7 @@ def density_curve(counts: DataFrame, points: int = CURVE_POINTS, bins: int = BIN
         F.least(F.ceil(centre + reach), F.lit(points)).cast("int"),
     )
     heights = (
-        shapes.join_to(counts.withColumn("value", value), keys)
+        shapes.join_to(spread(counts, "value").withColumn("value", value), keys)
         .withColumn("point", F.explode(reached))
         .groupBy(*keys, "point")
         .agg(F.sum(F.col("n") * F.exp(-F.pow((x - value) / bandwidth, 2) / 2)).alias("height"))

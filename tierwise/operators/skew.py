@@ -1,4 +1,4 @@
-"""Tell the rows that can safely be partitioned by a key from those under its hot values."""
+"""Keep the load of the tasks even."""
 
 from collections.abc import Sequence
 
@@ -22,3 +22,9 @@ def split_off_hot_keys(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     limit = sum(loads.values()) * (1 / _BUCKETS + _EXCESS / partitions)
     is_hot = bucket.isin([number for number, load in loads.items() if load > limit])
     return frame.where(~is_hot), frame.where(is_hot)
+
+
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Share costly rows among all cores if the input has too few splits to occupy them."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame

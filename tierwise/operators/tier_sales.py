@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import month_label, month_start
 from tierwise.functions.money import if_cancellation, if_purchase, total
+from tierwise.operators.cleaning import purchases_of
 from tierwise.operators.lookups import Lookup, look_up
 from tierwise.operators.products import TOP_PRODUCTS
 from tierwise.operators.totals import top_rows
@@ -51,19 +52,35 @@ class TierLookup:
 
 
 def tier_monthly_revenue(invoices: DataFrame, banded: DataFrame) -> DataFrame:
-    """Each tier's buyers, invoices, revenue and refunds per month, from condensed lines."""
+    """Each tier's buyers, invoices, revenue and refunds per month.
+
+    ``invoices`` are condensed lines, which are read twice and so should be materialised. An invoice
+    can have several customers, so the invoice count alone cannot be summed per customer first.
+    """
+    tiers, keys = TierLookup.of(banded), ["scheme", "segment", "month"]
     dated = invoices.withColumn("month", month_start("invoice_date")).dropna(subset="month")
-    return (
-        TierLookup.of(banded)
-        .tag(dated)
-        .groupBy("scheme", "segment", "month")
+    per_customer = dated.groupBy("customer_id", "month", "is_cancellation").agg(
+        F.sum("total_price").alias("total_price")
+    )
+    amounts = (
+        tiers.tag(per_customer)
+        .groupBy(*keys)
         .agg(
-            F.count_distinct(if_purchase("customer_id")).alias("buyers"),
-            F.count_distinct(if_purchase("invoice_id")).alias("invoices"),
+            F.count(if_purchase("customer_id")).alias("buyers"),
             total(if_purchase("total_price")).alias("revenue"),
             F.abs(total(if_cancellation("total_price"))).alias("refunds"),
         )
+    )
+    counts = (
+        tiers.tag(purchases_of(dated).select("customer_id", "month", "invoice_id"))
+        .groupBy(*keys)
+        .agg(F.count_distinct("invoice_id").alias("invoices"))
+    )
+    return (
+        amounts.join(counts, keys, "left")
+        .fillna({"invoices": 0})
         .withColumn("month", month_label("month"))
+        .select(*keys, "buyers", "invoices", "revenue", "refunds")
     )
 
 

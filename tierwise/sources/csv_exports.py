@@ -8,6 +8,7 @@ strict patterns instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.operators.skew import spread
 from tierwise.schema import LINE_COLUMNS, LINE_SCHEMA
 
 OK = "ok"
@@ -39,7 +40,8 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         status = status.when(F.col(f"_{name}").isNotNull() & F.col(name).isNull(), misfit)
     accepted = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in LINE_COLUMNS]
     return (
-        exports.where(F.col("line_no") > 1)
+        spread(exports, "line_id")
+        .where(F.col("line_no") > 1)
         .withColumn("_fields", fields)
         .withColumns({f"_{n}": _unquoted(F.get("_fields", i)) for i, n in enumerate(LINE_COLUMNS)})
         .withColumns({name: _typed(name, F.col(f"_{name}")) for name in LINE_COLUMNS})

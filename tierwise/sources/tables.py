@@ -16,9 +16,3 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.parquet(path)
     placed = raw.select("_metadata.file_path", "_metadata.row_index", "*")
     return bind_columns(placed.toDF(*FILE_ORDER, *raw.columns), FILE_ORDER)
-
-
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share costly rows among all cores if the input has too few splits to occupy them."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame

@@ -17,10 +17,10 @@ from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZTyp
 from tierwise.functions.dates import wall_clock
 from tierwise.functions.money import total
 from tierwise.operators.lookups import look_up
+from tierwise.operators.skew import spread
 from tierwise.operators.totals import with_position
 from tierwise.runtime import materialize, small_table
 from tierwise.schema import LINE_COLUMNS, LINE_SCHEMA, PRICE
-from tierwise.sources.tables import spread
 from tierwise.sources.xlsx import UNREADABLE, read_first_sheet
 
 UPLOAD_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
