@@ -6,6 +6,7 @@ from tests import point_clouds as clouds
 from tests.comparing import rows
 from tierwise.operators.clustering import holdout, selection
 from tierwise.runtime import small_table
+from tierwise.settings import ModelSettings
 
 RUNS = [
     ("K-Means", 1, None),
@@ -79,3 +80,27 @@ def test_a_lone_customer_leaves_nobody_to_fit_on(spark):
     check = holdout.check_holdout(clouds.as_points(spark, [[1, 1, 1]]), 4)
     assert rows(check.customers.select("is_holdout", "cluster", "centre")) == [(True, None, None)]
     assert check.silhouette is None
+
+
+def test_beyond_the_exact_limits_runs_are_marked_and_ward_can_win(spark):
+    settings = ModelSettings(
+        kmeans_counts=(2,),
+        bandwidths=(9.0,),
+        eps_values=(0.01,),
+        min_samples_values=(5,),
+        ward_counts=(3, 4),
+        exact_silhouette_limit=0,
+        all_seeds_limit=0,
+        exact_ward_limit=0,
+    )
+    comparison = selection.compare_models(clouds.as_points(spark, clouds.blobs(900)), settings)
+    assert rows(comparison.runs.select("run_order", "parameter", "n_clusters", "approximate")) == [
+        (1, "k=2", 2, False),
+        (2, "bandwidth=9.0", 1, True),
+        (3, "eps=0.01, min_samples=5", 0, False),
+        (4, "k=3", 3, True),
+        (5, "k=4", 4, True),
+    ]
+    winner = selection.choose_run(comparison.runs, settings)
+    labelled = comparison.sweeps[selection.labelling_model(winner)].label(winner.n_clusters)
+    assert (winner.run_order, clouds.column(labelled).tolist()) == (4, [0, 1, 2] * 300)

@@ -7,7 +7,8 @@ collapsed into one weighted *site*, which also removes the skew of heavily tied
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -81,6 +82,15 @@ class PointSet:
         """A distance in rating points, read as an exact decimal, in steps of the lattice."""
         return Fraction(str(distance)) / self.unit
 
+    @contextmanager
+    def cached(self) -> Iterator["PointSet"]:
+        """Keep the sites in executor memory for many passes; a lost part is simply read again."""
+        sites = self.sites.select(*AXES, "weight").persist()
+        try:
+            yield replace(self, sites=sites)
+        finally:
+            sites.unpersist()
+
     def sum_moments(
         self, slots: int, partial_sums: Callable[[np.ndarray, np.ndarray], np.ndarray]
     ) -> np.ndarray:
