@@ -1,5 +1,6 @@
 """Join a large table to a lookup table, whatever the lookup's size and however hot a key is."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -45,7 +46,9 @@ class Lookup:
         salts = F.coalesce("_salts", F.lit(1))
         # A null key matches nothing, so its rows may go anywhere.
         has_null = F.array_max(F.array(*map(F.isnull, keys)))
-        row_hash = F.xxhash64(*facts.columns)
+        # The partition tells equal rows apart, and is the same when a task is run again.
+        hashable = (name for name, kind in facts.dtypes if not re.search("map<|variant", kind))
+        row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
         salt = F.when(has_null, row_hash).otherwise(F.pmod(row_hash, salts))
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
         salted, repeated = (
