@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.decontamination import find_contamination
 from tierwise.llm.host_rules import apply_quality_rules
+from tierwise.llm.jaccard_join import group_near_duplicates
 from tierwise.llm.language_id import fit_language_model, identify_languages
 from tierwise.llm.line_dedup import drop_repeated_lines
+from tierwise.llm.lm_scoring import score_documents
 from tierwise.llm.mixing import Source, list_sources, mix_sources
+from tierwise.llm.quality_classifier import classify_quality, fit_quality_model
+from tierwise.llm.suffix_array_dedup import remove_repeated_bytes
+from tierwise.llm.suffix_tree_dedup import remove_repeated_passages
 from tierwise.sources.tables import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -52,6 +57,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that learned from heuristics alone."""
+    documents = _documents(spark, data_dir)
+    return classify_quality(documents, fit_quality_model(documents)).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where a Jaccard similarity of 0.75 on 5-word shingles links."""
+    return group_near_duplicates(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier one holds."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a model that has not seen a seventh of them."""
+    return score_documents(_documents(spark, data_dir), held_out=_in_fold(2, of=7))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it and its source pass the quality rules."""
     judged = apply_quality_rules(_documents(spark, data_dir, "source"))
@@ -72,6 +99,17 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 bytes that an earlier one holds."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *more)
 
