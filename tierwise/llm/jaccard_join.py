@@ -164,7 +164,7 @@ def _link(sets: DataFrame, similarity: Similarity) -> Lookup:
     The sets that hold a shingle among their rarest form its list. A pass compares some hubs of each
     list with the rest of it and takes them off. A list is done when one component is left in it.
     """
-    fragments = _Fragments.of(sets, similarity.fragments)
+    fragments = Fragments.of(sets, similarity.fragments)
     above, below = similarity.ratio
     least_overlap = F.expr(f"({above} * size + {below - 1}) div {below}").cast("int")
     rarest = F.slice("shared", 1, F.size("shared") - least_overlap + 1)
@@ -243,14 +243,14 @@ def _candidates(lists: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Fragments:
+class Fragments:
     """The sets, and the bounds that cut the global order into fragments of about equal weight."""
 
     sets: Lookup
     bounds: list[int]
 
     @classmethod
-    def of(cls, sets: DataFrame, fragments: int) -> "_Fragments":
+    def of(cls, sets: DataFrame, fragments: int) -> "Fragments":
         one_each = F.col("shared")[F.pmod(F.hash("digest"), F.size("shared"))]
         shares = [number / fragments for number in range(fragments)]
         fields, quantiles = sets.agg(

@@ -54,7 +54,7 @@ def drop_repeated_lines(
     """
     if min_documents < (1 if keep_first else 2):
         raise ValueError("a line must occur at least twice to be dropped")
-    twice = _twice_seen(documents, max_filter_bits)
+    twice = twice_seen_filter(documents, max_filter_bits)
     holders = materialize(
         suspected_lines(documents, twice)
         .groupBy("line", "key")
@@ -98,7 +98,7 @@ def suspected_lines(documents: DataFrame, twice: np.ndarray) -> DataFrame:
     return map_texts(keyed, probe, f"{KEY_FIELD}, number int, line binary")
 
 
-def _twice_seen(documents: DataFrame, max_bits: int) -> np.ndarray:
+def twice_seen_filter(documents: DataFrame, max_bits: int = MAX_FILTER_BITS) -> np.ndarray:
     """The filter whose bits were each set by two or more lines of the corpus."""
     size = max(min(documents.count() * _BITS_PER_DOCUMENT, max_bits) // 64, 1)
 
