@@ -210,10 +210,12 @@ def _cut_out(block: Block, window: int) -> Iterator[Columns]:
     stays = np.ones(len(words.starts), bool)
     stays[arrays.ranges(firsts, afters - firsts)] = False
     kept = arrays.row_sums(stays, words.offsets)
+    runs, lengths = arrays.run_bounds(arrays.run_heads(stays, words.owners))
+    runs, lengths = runs[~stays[runs]], lengths[~stays[runs]]
     yield {
         "doc_id": block.documents["doc_id"],
         "n_words": words.counts,
         "n_removed": words.counts - kept,
-        "removed_spans": span_column(firsts, afters, words.offsets),
+        "removed_spans": span_column(runs, runs + lengths, words.offsets),
         "kept": _joined(words.cut(np.flatnonzero(stays)), kept),
     }
