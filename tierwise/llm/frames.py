@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierwise.llm import arrays
+from tierwise.llm.texts import Texts
 from tierwise.operators.lookups import look_up
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -125,6 +126,15 @@ def with_computed(
     return unwrap(wrapped)
 
 
+def with_word_count(documents: DataFrame, pattern: str) -> DataFrame:
+    """Add ``n_words``, the number of longest runs of a character class in ``text``; 0 for null."""
+
+    def count(column: pa.Array) -> Columns:
+        return {"n_words": Texts.of(column).words(pattern).counts}
+
+    return with_computed(documents, count, "n_words long")
+
+
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of a table with a row per ``document_key``; null where it has none."""
     keyed = documents.select(document_key(), F.struct("*").alias("row"))

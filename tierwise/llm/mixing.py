@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.frames import (
     Columns,
-    count_words,
     document_key,
     map_partitions,
     unwrap,
     with_computed,
+    with_word_count,
 )
 from tierwise.llm.texts import NON_BLANK, Texts, cut_bytes
 from tierwise.operators.totals import with_running_total
@@ -111,12 +111,12 @@ def mix_sources(
         raise ValueError("weights and share must not be negative, nor epochs and block size zero")
     spark = documents.sparkSession
     sized = materialize(
-        documents.select(
+        with_word_count(documents.select("doc_id", "text", "source"), NON_BLANK).select(
             F.monotonically_increasing_id().alias("row"),
             document_key(),
             "doc_id",
             "source",
-            count_words(NON_BLANK).alias("size"),
+            F.col("n_words").alias("size"),
         )
     )
     sizes = dict(_by_source(sized.groupBy("source").agg(F.sum("size"))))
