@@ -1,14 +1,16 @@
 """Documents in compressed blocks, for operators that come back to the texts several times.
 
 A block gives its documents stable addresses, whatever their ids, and lets findings travel to them
-as a few arrays instead of a row per word. Joining findings to blocks moves compressed text only.
+as a few arrays instead of a row per word. The blocks are stored partitioned by their number, so
+the texts are shuffled once, compressed, and stay in place whenever findings are joined to them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +20,9 @@ from tierwise.runtime import materialize, materialize_counted
 # A block is closed once it holds this much; a longer text is never split.
 BLOCK_BYTES = 3 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The checkpoint of an adaptive plan forgets how it is partitioned.
+_FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -40,10 +44,15 @@ class Blocks:
 
     @classmethod
     def of(cls, documents: DataFrame) -> "Blocks":
-        """Pack documents where they lie, without a shuffle."""
+        """Pack documents where they lie, and deal the blocks out."""
+        spark = documents.sparkSession
+        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(documents.rdd.getNumPartitions(), wanted)
         numbered = documents.withColumn("row", F.monotonically_increasing_id())
         packed = map_partitions(numbered, _pack, "block long, content binary")
-        return cls(*materialize_counted(packed), documents.schema)
+        with _planned_with(spark, _SHUFFLE_CLEANUP | _FIXED_PARTITIONS):
+            dealt = packed.repartition(partitions, "block").sortWithinPartitions("block")
+            return cls(*materialize_counted(dealt), documents.schema)
 
     def map(
         self,
@@ -68,14 +77,21 @@ class Blocks:
 
 def finish_phase(frame: DataFrame) -> DataFrame:
     """Materialise a frame, and let Spark free the shuffles behind it before the next ones start."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A plan takes the setting when it is made.
+    with _planned_with(frame.sparkSession, _SHUFFLE_CLEANUP):
         return materialize(frame.select("*"))
+
+
+@contextmanager
+def _planned_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the frames that are made and run inside."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
