@@ -1,4 +1,4 @@
-"""Small corpora. All their text is made up for the tests, the spam and the broken lines included."""
+"""Small corpora. All their text is made up for the tests, spam and broken lines included."""
 
 import random
 from itertools import product
@@ -82,7 +82,8 @@ def odd_texts():
     texts += [base, base, base.upper(), base.replace(" ", "\t \n"), base[: len(base) // 2]]
     texts += [edited(base, edits, edits) for edits in range(1, 12)]
     texts += [f"{prose(n, n * 7)} {passage} {prose(-n, 20)}" for n in range(8)]
-    texts += [f"{prose(n, 60, 'south')}\n{' ' * (n % 2)}{footer}\r\n\n{footer.lower()}" for n in range(11)]
+    footers = f"{footer}\r\n\n{footer.lower()}"
+    texts += [f"{prose(n, 60, 'south')}\n{' ' * (n % 2)}{footers}" for n in range(11)]
     texts += [f"nine times only\n{prose(n, 55, 'east')}" for n in range(9)]
     texts += [footer, "la " * 300, "la " * 60, "tick tock " * 200, "tock tick " * 40, "a" * 700]
     texts += ["a" * 50, "a" * 49, "é" * 30, "è" + "é" * 30, "😀 a b c \x00 \x0b\x0c\x1f\x85 İ É"]

@@ -1,3 +1,5 @@
+from operator import itemgetter
+
 import numpy as np
 import pytest
 
@@ -24,7 +26,8 @@ def test_odd_rows_are_measured_like_brute_force(tied, tied_frame):
 def test_the_prior_is_recovered_from_hosts_of_any_size():
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 60, 20_000)
-    assert prior_of(sizes, rng.binomial(sizes, rng.beta(2, 8, 20_000))) == pytest.approx((2, 8), 0.1)
+    failures = rng.binomial(sizes, rng.beta(2, 8, 20_000))
+    assert prior_of(sizes, failures) == pytest.approx((2, 8), 0.1)
 
 
 @pytest.mark.parametrize(
@@ -42,8 +45,9 @@ def test_a_spam_host_is_blocked_but_one_bad_page_blocks_none(frame_of, no_broadc
     pages += [("https://spam.example/b?c", corpora.spam(seed)) for seed in range(30)]
     pages += [(f"http://h{n % 30}.example/", good if n % 7 else None) for n in range(600)]
     urls, texts = map(list, zip(*pages))
-    judged = by_key(apply_quality_rules(frame_of(texts, sources=urls), url_host("source")), "doc_id")
-    verdicts = [(row["failed_rules"], row["host_blocked"], row["kept"]) for row in map(judged.get, range(3))]
+    documents = frame_of(texts, sources=urls)
+    judged = by_key(apply_quality_rules(documents, url_host("source")), "doc_id")
+    verdicts = [itemgetter("failed_rules", "host_blocked", "kept")(judged[n]) for n in range(3)]
     assert verdicts == [([], True, False), (["short"], False, False), ([], False, True)]
     assert 1 / 7 < judged[1]["host_rate"] < 0.5 < judged[0]["host_rate"] < 1
     assert judged[2]["host_rate"] is None

@@ -28,7 +28,8 @@ def model(labelled):
 def test_forward_backward_equals_a_sum_over_all_labellings(monkeypatch, lane_steps, stickiness):
     monkeypatch.setattr(chain_crf, "_LANE_STEPS", lane_steps)
     rng = np.random.default_rng(0)
-    emissions, transitions = rng.normal(size=(3, 8)), rng.normal(size=(3, 3)) + stickiness * np.eye(3)
+    emissions = rng.normal(size=(3, 8))
+    transitions = rng.normal(size=(3, 3)) + stickiness * np.eye(3)
     opens = np.isin(np.arange(8), [0, 5, 6])
     marginals, moves = np.zeros((3, 8)), np.zeros((3, 3))
     for labels in product(range(3), repeat=8):
@@ -48,11 +49,12 @@ def test_unseen_short_texts_are_identified_in_any_case(model):
 
 
 def test_a_switch_of_language_is_found_where_it_happens(model):
-    parts = [corpora.prose("mixed", 30, "north") + " stoven ", "méloqui ñalo ouña quimé ", "kariven"]
+    parts = [corpora.prose("mixed", 30) + " stoven ", "méloqui ñalo ouña quimé ", "kariven"]
     labels = model.label(pa.array(["".join(parts) + " " + corpora.prose("on", 30, "north")]))
     (spans,) = labels["lang_spans"].to_pylist()
     starts = [len("".join(parts[:count]).encode()) for count in range(3)]
-    assert [(s["lang"], s["start"]) for s in spans] == list(zip(["north", "south", "north"], starts))
+    assert [span["lang"] for span in spans] == ["north", "south", "north"]
+    assert [span["start"] for span in spans] == starts
     assert labels["score"][0] == pytest.approx(62 / 66, abs=0.02)
     assert (model.transitions.argmax(axis=1) == range(3)).all()
 

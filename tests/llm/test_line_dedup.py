@@ -27,7 +27,8 @@ def test_a_full_filter_and_salted_joins_change_nothing(
 def test_only_repeats_and_a_few_others_are_suspected(frame_of):
     texts = [f"single {number}\npair {number % 1000}" for number in range(2000)]
     documents = frame_of(texts).repartition(5)
-    suspects = suspected_lines(documents, twice_seen_filter(documents)).toArrow()["line"].to_pylist()
+    twice = twice_seen_filter(documents)
+    suspects = suspected_lines(documents, twice).toArrow()["line"].to_pylist()
     assert sum(line.startswith(b"pair") for line in suspects) == 2000
     assert len(suspects) < 2020
 

@@ -33,7 +33,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(run):
     assert survivors == [[*range(12), *rest] for rest in ([14, 15, 16], [14, 15, 16], [16], [])]
     assert all(stage.schema.types == table.schema.types for stage in filtered)
     left = by_key(filtered[-1], "doc_id")
-    assert [(left[n]["text"], left[n]["n_chars"]) for n in range(12)] == [(t, len(t)) for t in clean]
+    for number, text in enumerate(clean):
+        assert (left[number]["text"], left[number]["n_chars"]) == (text, len(text))
     words = dict.fromkeys("ab", 0)
     for reading in records(mixed):
         assert clean[reading["doc_id"]].startswith(reading["text"])

@@ -24,7 +24,7 @@ def test_unseen_prose_is_kept_and_the_spam_that_was_learned_is_not(frame_of, spa
     def corpus(seeds):
         langs = list(corpora.SYLLABLES)
         prose = (corpora.prose(seed, 30 + seed % 200, langs[seed % 3]) for seed in seeds)
-        return [text if seed % spam_every else corpora.spam(seed) for seed, text in zip(seeds, prose)]
+        return [text if n % spam_every else corpora.spam(n) for n, text in zip(seeds, prose)]
 
     model = fit_quality_model(frame_of(corpus(range(1, 2500))), max_documents=1500)
     unseen = range(5001, 5300)

@@ -14,7 +14,8 @@ from tierwise.llm import queries, queries_sql
 @pytest.fixture(scope="module")
 def table(small_data):
     """The documents by id, with their quality where it is known."""
-    documents, labels = (pq.read_table(f"{small_data}/{n}.parquet") for n in ("documents", "labels"))
+    documents = pq.read_table(f"{small_data}/documents.parquet")
+    labels = pq.read_table(f"{small_data}/labels.parquet")
     return documents.join(labels, "doc_id").to_pandas().set_index("doc_id").sort_index()
 
 

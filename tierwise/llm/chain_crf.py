@@ -32,7 +32,9 @@ class Posterior:
         return (left / totals) @ right.T * self.moves
 
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray, opens: np.ndarray) -> Posterior:
+def forward_backward(
+    emissions: np.ndarray, transitions: np.ndarray, opens: np.ndarray
+) -> Posterior:
     """Pass messages along sequences that lie end to end; ``opens`` marks their first positions.
 
     ``emissions[label, position]`` and ``transitions[label, next label]`` are log potentials.

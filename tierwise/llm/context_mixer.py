@@ -3,7 +3,8 @@
 A byte is eight binary decisions. For each, one predictor per context length looks up how the
 decision fell before, in a hashed table. Their log-odds are mixed by a set of weights, chosen by a
 gate that sees how much evidence the longest contexts have. An adaptive map then corrects what the
-mix gets wrong systematically. A byte with its context is an event; equal events are worked out once.
+mix gets wrong systematically. A byte with its context is an event; equal events are worked out
+once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -156,7 +157,7 @@ class Mixer:
 
 
 def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the eight decisions of each event: the bits so far behind a leading 1, and the outcome."""
+    """For each event's eight decisions: the bits so far behind a leading 1, and the outcome."""
     marked = (events & 255 | 256).view(np.int64)
     return marked >> _SHIFTS, marked >> (_SHIFTS - 1) & 1
 

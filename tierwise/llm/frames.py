@@ -143,7 +143,7 @@ def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def enclosed(documents: DataFrame) -> DataFrame:
-    """Id and text beside the ``original`` row, for filters that must return their input as it is."""
+    """Id and text beside the ``original`` row, for filters that return their input as it is."""
     return documents.select("doc_id", "text", F.struct("*").alias("original"))
 
 

@@ -5,7 +5,7 @@ which is cut into fragments. A pair's overlap is counted in each fragment apart,
 summed. Three filters, none of which loses a link, decide which pairs are counted:
 
 * Equal sets are merged, and shingles of a single document are counted but not carried.
-* Two sets must share one of their rarest shingles, with enough left after it to reach the threshold.
+* Two sets must share one of their rarest shingles, with enough left after it for a link.
 * Sets that are linked through others already are not compared, so a crowd of near copies costs
   about one comparison each.
 """
@@ -67,9 +67,9 @@ class Similarity:
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """A row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``representative``.
 
-    Words are runs without ASCII white space, with A to Z in lower case. A text with fewer words than
-    a shingle has them all as its one shingle. ``component_id`` is the smallest id that links lead
-    to, and exactly one row of each component, one with that id, is its representative.
+    Words are runs without ASCII white space, with A to Z in lower case. A text with fewer words
+    than a shingle has them all as its one shingle. ``component_id`` is the smallest id that links
+    lead to, and exactly one row of each component, one with that id, is its representative.
 
     A null or blank text has no shingles and links to nothing. Repeated rows are copies like any
     other. A null id comes last, so it is a ``component_id`` only where there is no other. Further
@@ -121,7 +121,7 @@ def _profiles(blocks: Blocks, similarity: Similarity) -> DataFrame:
     ``shared`` is left empty if other documents hold too few of the shingles for any link.
     """
     length, (above, below) = similarity.shingle_words, similarity.ratio
-    census = take_census(blocks, lambda documents: (shingle_sets(documents["text"], length)[0], None))
+    census = take_census(blocks, lambda rows: (shingle_sets(rows["text"], length)[0], None))
 
     def profile(block: Block) -> Iterator[Columns]:
         shingles, sizes = shingle_sets(block.documents["text"], length)
@@ -228,9 +228,8 @@ def _open_lists(entries: DataFrame, hubs: int, similarity: Similarity) -> DataFr
 
 
 def _candidates(lists: DataFrame, similarity: Similarity) -> DataFrame:
-    hubs = lists.where("is_hub").select(
-        "shingle", *(F.col(name).alias(f"hub_{name}") for name in ("node", "component", "size", "rest"))
-    )
+    of_hub = (F.col(name).alias(f"hub_{name}") for name in ("node", "component", "size", "rest"))
+    hubs = lists.where("is_hub").select("shingle", *of_hub)
     sizes = F.col("size") + F.col("hub_size")
     return (
         look_up(lists, hubs, ["shingle"])

@@ -102,7 +102,8 @@ class LanguageModel:
         words = texts.words(ALPHABETIC)
         owners = words.owners
         emissions = WordFeatures.of(words, self.lexicon).emissions(self.weights)
-        chances = forward_backward(emissions, self.transitions, arrays.run_heads(owners)).marginals()
+        opens = arrays.run_heads(owners)
+        chances = forward_backward(emissions, self.transitions, opens).marginals()
         shares = arrays.row_sums(chances.T.astype(float), words.offsets)
         shares /= np.maximum(words.counts, 1)[:, None]
 
@@ -151,14 +152,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and ``lang_spans``, from the whole ``text`` alone.
 
     The prediction is the language with the largest expected share of the words, and the score is
-    that share; a tie goes to the first name. The spans give each stretch of one language, as offsets
-    into the UTF-8 bytes. A text that is null or has no letter gets ``und``, score 0 and no spans, as
-    does every text if the model knows no language. An empty table stays empty.
+    that share; a tie goes to the first name. The spans give each stretch of one language, as
+    offsets into the UTF-8 bytes. A text that is null or has no letter gets ``und``, score 0 and no
+    spans, as does every text if the model knows no language. An empty table stays empty.
     """
     return with_computed(documents, model.label, _RESULT_FIELDS)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """Keep, unchanged, the documents of which more than ``min_score`` is in one known language."""
     labelled = identify_languages(enclosed(documents), model)
     return labelled.where(F.col("score") > min_score).select("original.*")

@@ -114,7 +114,8 @@ def twice_seen_filter(documents: DataFrame, max_bits: int = MAX_FILTER_BITS) ->
         return filters
 
     # A pair of filters for each core, rather than for each file, bounds what is merged.
-    texts = documents.select("text").coalesce(documents.sparkSession.sparkContext.defaultParallelism)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    texts = documents.select("text").coalesce(cores)
     return merge_partials(texts, fill, _merge_filters, (size, 2), np.uint64)[:, _TWICE].copy()
 
 

@@ -140,7 +140,8 @@ def mix_sources(
     pieces = sides["blocks"].join(sides["slots"], ["stream", "block"]).drop("stream", "block")
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
     usage = planned.join(taken, "row", "left").fillna(0, ["taken"])
-    return Mixture(usage.select("doc_id", "source", "size", "source_size", "target", "taken"), pieces)
+    usage = usage.select("doc_id", "source", "size", "source_size", "target", "taken")
+    return Mixture(usage, pieces)
 
 
 def schedule_slots(spark: SparkSession, block_counts: list[int]) -> DataFrame:
@@ -196,7 +197,7 @@ def _cut_into_blocks(planned: DataFrame, block_words: int, seed: int) -> DataFra
         .where(F.col("before") < F.col("quota"))
         .withColumn("after", F.least(F.col("before") + F.col("n"), "quota"))
     )
-    blocks = F.sequence(F.expr(f"before div {block_words}"), F.expr(f"(after - 1) div {block_words}"))
+    blocks = F.expr(f"sequence(before div {block_words}, (after - 1) div {block_words})")
     block_start = F.col("block") * block_words
     start, end = F.greatest("before", block_start), F.least("after", block_start + block_words)
     return laid.withColumn("block", F.explode(blocks)).select(

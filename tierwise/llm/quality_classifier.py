@@ -89,9 +89,8 @@ def fit_quality_model(
         .where(F.isnotnull("text") & (F.pmod("lot", F.lit(total // max_documents + 1)) == 0))
         .distinct()
     )
-    sample = top_rows(
-        dealt(drawn, "shard", shards, F.xxhash64("lot")), ["lot"], max_documents // shards, ["shard"]
-    )
+    sharded = dealt(drawn, "shard", shards, F.xxhash64("lot"))
+    sample = top_rows(sharded, ["lot"], max_documents // shards, ["shard"])
 
     def fit(shard: pa.Table) -> pa.Table:
         columns = [batch["text"] for batch in small_batches(shard.sort_by("lot").to_batches())]
@@ -106,7 +105,9 @@ def fit_quality_model(
     return QualityModel(label_model, weights.sum(axis=0) / max(len(weights), 1))
 
 
-def classify_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def classify_quality(
+    documents: DataFrame, model: QualityModel, threshold: float = 0.5
+) -> DataFrame:
     """Add ``score``, the chance that the whole ``text`` is good, and ``kept`` if it is high enough.
 
     A null or blank text scores 0. Only the text is read, so ids may be null and repeated rows get

@@ -45,7 +45,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = find_contamination(_documents(spark, data_dir), benchmark)
     names = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -70,8 +71,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier one holds."""
-    cleaned = remove_repeated_passages(_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

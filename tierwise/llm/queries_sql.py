@@ -14,7 +14,8 @@ WITH lines AS (
     SELECT doc_id, unnest(list) AS line, generate_subscripts(list, 1) AS place,
         regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
     FROM (
-        SELECT doc_id, split(coalesce(text, ''), chr(10)) AS list, split({_LOWER}, chr(10)) AS lowered
+        SELECT doc_id, split(coalesce(text, ''), chr(10)) AS list,
+            split({_LOWER}, chr(10)) AS lowered
         FROM documents)),
 frequent AS (
     SELECT key, true AS dropped FROM lines WHERE key <> ''
@@ -28,7 +29,8 @@ _ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 BENCHMARK_OVERLAP = f"""
 WITH words AS ({_words("documents", "doc_id", _LOWER, _ALPHANUMERIC)}),
-item_words AS ({_words("(SELECT DISTINCT * FROM benchmark)", "item_id, text", _LOWER, _ALPHANUMERIC)}),
+questions AS (SELECT DISTINCT item_id, text FROM benchmark),
+item_words AS ({_words("questions", "item_id, text", _LOWER, _ALPHANUMERIC)}),
 windows AS (
     SELECT item_id, least(size, 10) AS width, list(word) OVER (
         PARTITION BY item_id, text ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run

@@ -2,8 +2,8 @@
 
 A window is a fixed number of symbols, bytes or words. Equal windows have the same winnowing anchor,
 so the passage around each anchor is sent to a shard that the anchor chooses. Anchors that a single
-document holds are not sent at all. A crowded anchor is split into parts; the windows that come first
-in their part are the only ones that must be compared across shards afterwards.
+document holds are not sent at all. A crowded anchor is split into parts; the windows that come
+first in their part are the only ones that must be compared across shards afterwards.
 """
 
 from collections.abc import Callable, Iterator

@@ -1,8 +1,8 @@
 """Remove byte strings that an earlier document holds, with a suffix array per shard.
 
 Shards are chosen by content, so each is compared with itself rather than with all others. In a
-shard's suffix array, neighbours with a long common prefix are the occurrences of one string. Strings
-that are spread over several shards leave each as a sorted run, and the runs are merged.
+shard's suffix array, neighbours with a long common prefix are the occurrences of one string.
+Strings that are spread over several shards leave each as a sorted run, and the runs are merged.
 """
 
 from collections.abc import Iterator
@@ -50,8 +50,8 @@ def remove_repeated_bytes(
     """Remove every byte that lies in ``length`` bytes which a document with a smaller id holds.
 
     Texts are taken as UTF-8 and judged as they came in; matches may overlap but never cross
-    documents. Returns ``doc_id``, ``n_bytes``, the longest ``removed_spans`` and the ``kept`` bytes,
-    in which a character may have been cut. ``anchor_bytes`` shapes the work only.
+    documents. Returns ``doc_id``, ``n_bytes``, the longest ``removed_spans`` and the ``kept``
+    bytes, in which a character may have been cut. ``anchor_bytes`` shapes the work only.
 
     A null text is empty. Rows with the same id take nothing from each other, so a repeat within a
     document stays, and repeated rows are treated alike. A null id comes last. Further columns are
@@ -78,7 +78,8 @@ def _anchor(documents: pa.Table, gram: int, length: int) -> Anchored:
     counts = arrays.row_sums(found.count, arrays.offsets_of(runs))
 
     def describe(chosen: Anchors) -> Columns:
-        return {"text": cut_bytes(texts.data, chosen.first, chosen.first + chosen.count + length - 1)}
+        ends = chosen.first + chosen.count + length - 1
+        return {"text": cut_bytes(texts.data, chosen.first, ends)}
 
     return Anchored(replace(found[starts], count=counts), owners[starts], describe)
 

@@ -72,10 +72,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every word that lies in ``window`` words which a document with a smaller id holds.
 
-    Words are runs without ASCII white space, compared as they are, and texts are judged as they came
-    in. Returns ``doc_id``, ``n_words``, ``n_removed``, the longest ``removed_spans`` in words, and
-    the ``kept`` words joined by single spaces. ``anchor_words`` and ``group_size``, the number of
-    suffixes beyond which a prefix is lengthened, shape the work only.
+    Words are runs without ASCII white space, compared as they are, and texts are judged as they
+    came in. Returns ``doc_id``, ``n_words``, ``n_removed``, the longest ``removed_spans`` in words,
+    and the ``kept`` words joined by single spaces. ``anchor_words`` and ``group_size``, the number
+    of suffixes beyond which a prefix is lengthened, shape the work only.
 
     A null text has no words. Rows with the same id take nothing from each other, so a repeat within
     a document stays, and repeated rows are treated alike. A null id comes last. Further columns are

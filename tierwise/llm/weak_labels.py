@@ -38,8 +38,8 @@ class Labeller:
     def vote(self, measured: Columns) -> np.ndarray:
         """A vote for each text."""
         values, applies = measured[self.signal], measured["words"] >= self.min_words
-        within = [applies & (low <= values) & (values <= high) for low, high in (self.bad, self.good)]
-        return np.select(within, [BAD, GOOD], ABSTAIN)
+        within = [(low <= values) & (values <= high) for low, high in (self.bad, self.good)]
+        return np.select([~applies, *within], [ABSTAIN, BAD, GOOD], ABSTAIN)
 
 
 LABELLERS = (
