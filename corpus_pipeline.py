@@ -1,7 +1,7 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result
-is written as Parquet and read back, so a failure costs at most the stage that was running.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
+result is written as Parquet and read back, so a failure costs at most the stage that was running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
