@@ -23,6 +23,12 @@ BLOCK_BYTES = 3 << 20
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # The checkpoint of an adaptive plan forgets how it is partitioned.
 _FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
+# A task that is run again may meet its rows in another order and pack other blocks. Spark then has
+# to notice, rather than mix blocks of both attempts.
+_CHECKED_RETRIES = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,7 @@ class Blocks:
         partitions = max(documents.rdd.getNumPartitions(), wanted)
         numbered = documents.withColumn("row", F.monotonically_increasing_id())
         packed = map_partitions(numbered, _pack, "block long, content binary")
-        with _planned_with(spark, _SHUFFLE_CLEANUP | _FIXED_PARTITIONS):
+        with _planned_with(spark, _SHUFFLE_CLEANUP | _FIXED_PARTITIONS | _CHECKED_RETRIES):
             dealt = packed.repartition(partitions, "block").sortWithinPartitions("block")
             return cls(*materialize_counted(dealt), documents.schema)
 
