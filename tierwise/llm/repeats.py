@@ -12,21 +12,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierwise.llm import arrays
 from tierwise.llm.blocks import Block, Blocks
 from tierwise.llm.census import take_census, totals_of
-from tierwise.llm.frames import LAST_ID, Columns, ordering_ids
+from tierwise.llm.frames import LAST_ID, Columns, map_texts, ordering_ids
 from tierwise.llm.text_measures import repeats_within
+from tierwise.llm.texts import Texts
 from tierwise.llm.winnowing import Anchors
 
 # An anchor with n passages is split into parts of this many, or of the root of n if that is more.
 PART_PASSAGES = 64
 
-# ``marks`` are runs of windows in a block. A row without a ``window`` says that they are repeats; a
-# row with one says that they are if an earlier document offers the same window.
-VERDICT = "block long, marks binary, window binary, doc_id long, shard long, rank long"
+# ``marks`` are runs of windows in a block. A row without a ``text`` says that they are repeats. A
+# row with one offers a run that came first in its shard, with the windows' ``ranks`` in that shard.
+VERDICT = "block long, marks binary, text binary, doc_id long, shard long, ranks binary"
 
+_OFFER = "block long, marks binary, window binary, doc_id long, shard long, rank int"
 _PASSAGE = "route int, split boolean, doc_id long, block long, first int, text binary"
 _PASSAGES_PER_BATCH = 1 << 13
 
@@ -42,11 +45,14 @@ class Anchored:
 
 @dataclass(frozen=True)
 class Windows:
-    """All windows of some passages: how many each has, and a number that equal ones share."""
+    """All windows of some passages: how many each has, and a number that equal ones share.
+
+    ``cut`` gives the text from some windows up to and including others.
+    """
 
     counts: np.ndarray
     kinds: np.ndarray
-    spell: Callable[[np.ndarray], pa.Array]
+    cut: Callable[[np.ndarray, np.ndarray], pa.Array]
 
 
 def shared_passages(
@@ -88,33 +94,57 @@ def judge_windows(
     np.minimum.at(earliest, windows.kinds, ids)
     is_repeat = ids > earliest[windows.kinds]
 
-    starts, lengths = arrays.run_bounds(arrays.run_heads(owners, is_repeat))
-    starts, lengths = starts[is_repeat[starts]], lengths[is_repeat[starts]]
+    runs, sizes = arrays.run_bounds(arrays.run_heads(owners, is_repeat))
+    starts, lengths = runs[is_repeat[runs]], sizes[is_repeat[runs]]
     by_block = np.argsort(blocks[starts])
     addressees, counts = np.unique(blocks[starts], return_counts=True)
     yield {
         "block": addressees,
         "marks": _marks(counts, places[starts[by_block]], lengths[by_block]),
-        **dict.fromkeys(["window", "doc_id", "shard", "rank"], pa.nulls(len(addressees))),
+        **dict.fromkeys(["text", "doc_id", "shard", "ranks"], pa.nulls(len(addressees))),
     }
 
-    offered = np.flatnonzero(~is_repeat & passages["split"].to_numpy()[owners])
-    for start in range(0, len(offered), _PASSAGES_PER_BATCH):
-        chosen = offered[start : start + _PASSAGES_PER_BATCH]
-        single = np.ones(len(chosen), np.int64)
+    is_open = ~is_repeat[runs] & passages["split"].to_numpy()[owners[runs]]
+    starts, lengths = runs[is_open], sizes[is_open]
+    ranks = windows.kinds[arrays.ranges(starts, lengths)].astype(np.int32)
+    yield {
+        "block": blocks[starts],
+        "marks": _marks(np.ones_like(starts), places[starts], lengths),
+        "text": windows.cut(starts, starts + lengths - 1),
+        "doc_id": ids[starts],
+        "shard": pa.nulls(len(starts)) if shards is None else shards[owners[starts]],
+        "ranks": arrays.binary_column(arrays.offsets_of(lengths), ranks),
+    }
+
+
+def settled_marks(verdicts: DataFrame) -> DataFrame:
+    """The ``marks`` of the windows that an earlier document holds within the same shard."""
+    return verdicts.where(F.isnull("text")).select("block", "marks")
+
+
+def offered_windows(verdicts: DataFrame, spell: Callable[[Texts], pa.Array]) -> DataFrame:
+    """A row for each window that came first in one part of a split anchor.
+
+    ``spell`` gives the ``window`` by which each of the windows in some texts is known.
+    """
+
+    def part(runs: pa.RecordBatch) -> Iterator[Columns]:
+        firsts, counts = marked_runs(runs)
+        places = arrays.ranges(firsts, counts)
+        single, repeated = np.ones_like(places), arrays.owners_of(counts)
         yield {
-            "block": blocks[chosen],
-            "marks": _marks(single, places[chosen], single),
-            "window": windows.spell(chosen),
-            "doc_id": ids[chosen],
-            "shard": pa.nulls(len(chosen)) if shards is None else shards[owners[chosen]],
-            "rank": windows.kinds[chosen],
+            **{name: runs[name].take(repeated) for name in ("block", "doc_id", "shard")},
+            "marks": _marks(single, places, single),
+            "window": spell(Texts.of(runs["text"])),
+            "rank": arrays.binary_values(runs["ranks"], np.int32)[1],
         }
 
+    return map_texts(verdicts.where(F.isnotnull("text")), part, _OFFER)
+
 
-def marked_runs(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The first window and the length of each run that the notes of a block mark."""
-    _, numbers = arrays.binary_values(block.notes["marks"], np.int32)
+def marked_runs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The first window and the length of each run in the ``marks`` of some rows."""
+    _, numbers = arrays.binary_values(rows["marks"], np.int32)
     return numbers[::2].astype(np.int64), numbers[1::2].astype(np.int64)
 
 

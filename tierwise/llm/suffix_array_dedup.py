@@ -5,10 +5,10 @@ shard's suffix array, neighbours with a long common prefix are the occurrences o
 Strings that are spread over several shards leave each as a sorted run, and the runs are merged.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from tierwise.llm.repeats import (
     Windows,
     judge_windows,
     marked_runs,
+    offered_windows,
+    settled_marks,
     shared_passages,
     span_column,
 )
@@ -63,9 +65,10 @@ def remove_repeated_bytes(
     passages = shared_passages(blocks, partial(_anchor, gram=gram, length=length))
     sharded = passages.repartition("route").sortWithinPartitions("route")
     verdicts = finish_phase(map_partitions(sharded, partial(_search, length=length), VERDICT))
-    settled = verdicts.where(F.isnull("window")).select("block", "marks")
-    merged = _merge_shards(verdicts.where(F.isnotnull("window")), length)
-    return blocks.map(partial(_cut_out, length=length), _RESULT, settled.union(merged))
+    offered = offered_windows(verdicts, partial(_strings, length=length))
+    count = verdicts.select(F.sum(F.octet_length("text") - length + 1)).first()[0] or 0
+    marks = settled_marks(verdicts).union(_merge_shards(offered, count, length))
+    return blocks.map(partial(_cut_out, length=length), _RESULT, marks)
 
 
 def _anchor(documents: pa.Table, gram: int, length: int) -> Anchored:
@@ -86,7 +89,7 @@ def _anchor(documents: pa.Table, gram: int, length: int) -> Anchored:
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
     """Build the suffix array of each shard, and number its strings in their sorted order."""
-    names = count(TaskContext.get().partitionId() << 32)
+    names = itertools.count(TaskContext.get().partitionId() << 32)
     for passages in whole_groups(batches, "route", SHARD_BYTES * _SHARDS_PER_BATCH):
         offsets, data = arrays.binary_values(passages["text"])
         routes = np.flatnonzero(np.append(arrays.run_heads(passages["route"].to_numpy()), True))
@@ -101,15 +104,23 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]
 
         counts = np.diff(offsets) - length + 1
         starts = arrays.ranges(offsets[:-1], counts)
-        spell = partial(_spell, data, starts, length)
-        yield from judge_windows(passages, Windows(counts, kinds[starts], spell), shards)
+        cut = partial(_stretches, data, starts, length)
+        yield from judge_windows(passages, Windows(counts, kinds[starts], cut), shards)
 
 
-def _spell(data: np.ndarray, starts: np.ndarray, length: int, chosen: np.ndarray) -> pa.Array:
-    return cut_bytes(data, starts[chosen], starts[chosen] + length)
+def _stretches(
+    data: np.ndarray, starts: np.ndarray, length: int, first: np.ndarray, last: np.ndarray
+) -> pa.Array:
+    return cut_bytes(data, starts[first], starts[last] + length)
 
 
-def _merge_shards(offered: DataFrame, length: int) -> DataFrame:
+def _strings(texts: Texts, length: int) -> pa.Array:
+    starts = arrays.ranges(texts.offsets[:-1], texts.lengths - length + 1)
+    strings = np.lib.stride_tricks.sliding_window_view(texts.data, length)[starts]
+    return arrays.binary_column(np.arange(len(starts) + 1) * length, strings)
+
+
+def _merge_shards(offered: DataFrame, count: int, length: int) -> DataFrame:
     """The marks of the strings that came first in their shard, but not in all shards."""
 
     def merge(lane: pa.Table) -> pa.Table:
@@ -120,14 +131,14 @@ def _merge_shards(offered: DataFrame, length: int) -> DataFrame:
         heads = arrays.run_heads(strings[order].view(f"S{length}").ravel())
         return lane.select(["block", "marks"]).take(order[ids > arrays.run_minimum(ids, heads)])
 
-    lane = F.pmod(F.xxhash64("window"), F.lit(offered.count() // MERGE_STRINGS + 1))
+    lane = F.pmod(F.xxhash64("window"), F.lit(count // MERGE_STRINGS + 1))
     lanes = offered.withColumn("lane", lane).groupBy("lane")
     return lanes.applyInArrow(merge, "block long, marks binary")
 
 
 def _cut_out(block: Block, length: int) -> Iterator[Columns]:
     texts = Texts.of(block.documents["text"])
-    firsts, counts = marked_runs(block)
+    firsts, counts = marked_runs(block.notes)
     starts, ends = arrays.merge_intervals(firsts, firsts + counts + length - 1)
     stays = np.ones(len(texts.data), bool)
     stays[arrays.ranges(starts, ends - starts)] = False

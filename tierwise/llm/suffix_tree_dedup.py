@@ -26,6 +26,8 @@ from tierwise.llm.repeats import (
     Windows,
     judge_windows,
     marked_runs,
+    offered_windows,
+    settled_marks,
     shared_passages,
     span_column,
 )
@@ -96,10 +98,10 @@ def remove_repeated_passages(
 
     # What came first in one part of a split anchor meets the rest under the longest prefix of all.
     earliest = F.min("doc_id").over(Window.partitionBy("window"))
-    offered = verdicts.where(F.isnotnull("window")).withColumn("earliest", earliest)
-    beaten = offered.where(F.col("doc_id") > F.col("earliest")).select("block", "marks")
-    settled = verdicts.where(F.isnull("window")).select("block", "marks")
-    return blocks.map(partial(_cut_out, window=window), _RESULT, settled.union(beaten))
+    offered = offered_windows(verdicts, partial(_digests, window=window))
+    beaten = offered.withColumn("earliest", earliest).where(F.col("doc_id") > F.col("earliest"))
+    marks = settled_marks(verdicts).union(beaten.select("block", "marks"))
+    return blocks.map(partial(_cut_out, window=window), _RESULT, marks)
 
 
 def group_by_prefix(suffixes: DataFrame, levels: int, group_size: int) -> DataFrame:
@@ -165,8 +167,7 @@ def _equal_windows(suffixes: pa.Table, window: int) -> Windows:
     below one node of depth ``window - back``, and agree that far to the left.
     """
     words = Texts.of(suffixes["text"]).words()
-    spelled = words.cut(slice(None))
-    symbols = spelled.dictionary_encode().indices.to_numpy()
+    symbols = words.cut(slice(None)).dictionary_encode().indices.to_numpy()
     leads, counts = suffixes["lead"].to_numpy(), words.counts - window + 1
     heads = words.offsets[:-1] + leads
     rightward = Subtree.of(_paths(symbols, heads, 1, np.minimum(words.counts - leads, window)))
@@ -180,11 +181,18 @@ def _equal_windows(suffixes: pa.Table, window: int) -> Windows:
         repeats[firsts[leaves] + leads[leaves] - back] = nodes[leaves] * window + back
     starts = arrays.ranges(words.offsets[:-1], counts)
 
-    def spell(chosen: np.ndarray) -> pa.Array:
-        sizes = np.full(len(chosen), window)
-        return _joined(spelled.take(arrays.ranges(starts[chosen], sizes)), sizes)
+    def cut(first: np.ndarray, last: np.ndarray) -> pa.Array:
+        return words.cut(starts[first], starts[last] + window - 1)
 
-    return Windows(counts, pa.array(repeats).dictionary_encode().indices.to_numpy(), spell)
+    return Windows(counts, pa.array(repeats).dictionary_encode().indices.to_numpy(), cut)
+
+
+def _digests(texts: Texts, window: int) -> pa.Array:
+    """A 128-bit hash of the words of every window."""
+    words = texts.words()
+    hashes, starts = words.hashes(), arrays.ranges(words.offsets[:-1], words.counts - window + 1)
+    halves = [arrays.gram_hashes(of, window)[starts] for of in (hashes, arrays.scramble(hashes))]
+    return arrays.binary_column(2 * np.arange(len(starts) + 1), np.stack(halves, axis=1))
 
 
 def _paths(symbols: np.ndarray, starts: np.ndarray, step: int, lengths: np.ndarray) -> np.ndarray:
@@ -194,15 +202,11 @@ def _paths(symbols: np.ndarray, starts: np.ndarray, step: int, lengths: np.ndarr
     return np.where(depths < lengths[:, None], read, -1)
 
 
-def _joined(words: pa.Array, counts: np.ndarray) -> pa.Array:
-    return pc.binary_join(arrays.list_column(arrays.offsets_of(counts), words), b" ")
-
-
 def _cut_out(block: Block, window: int) -> Iterator[Columns]:
     words = Texts.of(block.documents["text"]).words()
     starts, kinds = _windows_within(words, words.hashes(), window)
     is_marked = np.zeros(len(words.starts), bool)
-    is_marked[arrays.ranges(*marked_runs(block))] = True
+    is_marked[arrays.ranges(*marked_runs(block.notes))] = True
     is_repeat = np.zeros(len(kinds), bool)
     is_repeat[kinds[is_marked[starts]]] = True
     repeated = starts[is_repeat[kinds]]
@@ -212,10 +216,11 @@ def _cut_out(block: Block, window: int) -> Iterator[Columns]:
     kept = arrays.row_sums(stays, words.offsets)
     runs, lengths = arrays.run_bounds(arrays.run_heads(stays, words.owners))
     runs, lengths = runs[~stays[runs]], lengths[~stays[runs]]
+    left = arrays.list_column(arrays.offsets_of(kept), words.cut(np.flatnonzero(stays)))
     yield {
         "doc_id": block.documents["doc_id"],
         "n_words": words.counts,
         "n_removed": words.counts - kept,
         "removed_spans": span_column(runs, runs + lengths, words.offsets),
-        "kept": _joined(words.cut(np.flatnonzero(stays)), kept),
+        "kept": pc.binary_join(left, b" "),
     }
