@@ -4,6 +4,7 @@ import pytest
 from tests import brute_force
 from tests import point_clouds as clouds
 from tierwise.operators.clustering import kmeans
+from tierwise.settings import DEFAULT_MODELS
 
 
 @pytest.mark.parametrize("shape", clouds.SHAPES)
@@ -19,11 +20,25 @@ def test_fits_are_settled_and_as_good_as_ten_plain_runs(spark, shape):
         assert squares.min(axis=1).sum() <= 1.03 * brute_force.best_kmeans_sse(places, k)
 
 
-def test_a_fit_that_starts_from_a_grid_summary_is_as_good(spark):
-    places = clouds.rating_like(30_000)
-    (centres,) = kmeans.fit_kmeans(clouds.as_points(spark, places), [5])
-    sse = brute_force.squared(places, centres).min(axis=1).sum()
-    assert sse <= 1.01 * brute_force.best_kmeans_sse(places, 5, starts=5)
+@pytest.mark.parametrize("size", [150, 30_000])
+def test_the_start_with_the_lowest_error_on_all_points_wins(spark, monkeypatch, size):
+    finishes, refine = [], kmeans._refine
+
+    def recording(*arguments, **options):
+        finishes.extend(refine(*arguments, **options))
+        return finishes
+
+    monkeypatch.setattr(kmeans, "_refine", recording)
+    places = clouds.rating_like(size)
+    points = clouds.as_points(spark, places)
+    (centres,) = kmeans.fit_kmeans(points, [5])
+    errors = [brute_force.squared(places, fit).min(axis=1).sum() for fit in [centres, *finishes]]
+    assert len(finishes) == 10
+    assert errors[0] == pytest.approx(min(errors), rel=1e-12)
+    assert errors[0] <= 1.01 * brute_force.best_kmeans_sse(places, 5, starts=5)
+    labels = brute_force.squared(places, centres).argmin(axis=1)
+    means = np.array([places[labels == cluster].mean(axis=0) for cluster in range(5)])
+    assert np.linalg.norm(means - centres, axis=1).max() <= points.steps(kmeans.TOLERANCE)
 
 
 def test_the_fit_does_not_depend_on_partitioning(spark, layout):
@@ -39,7 +54,8 @@ def test_fewer_distinct_points_than_clusters_are_each_a_centre(spark):
 
 def test_an_empty_cluster_restarts_at_the_furthest_point(spark, monkeypatch):
     stranded = np.array([[0.0, 0, 0], [900, 900, 900]])
-    monkeypatch.setattr(kmeans, "_best_starts", lambda *_: [stranded])
+    starts = [stranded] * DEFAULT_MODELS.kmeans_starts
+    monkeypatch.setattr(kmeans, "_draw_starts", lambda *_: starts)
     (centres,) = kmeans.fit_kmeans(clouds.as_points(spark, [[0, 0, 0], [2, 0, 0], [90, 0, 0]]), [2])
     assert centres.tolist() == [[1, 0, 0], [90, 0, 0]]
 

@@ -191,10 +191,10 @@ def summarise(points: PointSet, cells_per_axis: int) -> tuple[DataFrame, int]:
     """Collapse the sites into at most ``cells_per_axis`` cubed grid cells; also return their side.
 
     Each cell has its ``MOMENTS`` and its lowest customer as ``name``. Points that crowd into a few
-    cells get a finer grid, and few enough sites are kept as they are.
+    cells get a finer grid.
     """
     limit = cells_per_axis**3
-    side = 1 if points.site_count <= limit else points.extent // cells_per_axis + 1
+    side = points.extent // cells_per_axis + 1
     while True:
         cells, count = materialize_counted(
             points.sites.withColumns(moment_columns())
@@ -202,6 +202,6 @@ def summarise(points: PointSet, cells_per_axis: int) -> tuple[DataFrame, int]:
             .agg(F.min("name").alias("name"), *summed_moments())
         )
         # A cell overlaps at most 27 cells of half its side, so refining cannot pass the limit.
-        if side == 1 or count * 27 > limit:
+        if count == points.site_count or count * 27 > limit:
             return cells, side
         side = math.ceil(side / 2)
