@@ -64,6 +64,12 @@ def box_gaps(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndar
     return np.einsum("...i,...i->...", gaps, gaps)
 
 
+def box_spans(places: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The squared distance from points to the furthest corner of boxes."""
+    spans = np.maximum(np.abs(places - lows), np.abs(places - highs))
+    return np.einsum("...i,...i->...", spans, spans)
+
+
 def distance_factors(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Matrices ``a`` and ``b`` for which ``a @ b.T`` holds the squared distances.
 

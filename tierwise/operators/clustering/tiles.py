@@ -7,13 +7,23 @@ tiles rather than a heavier one. The sample affects only the balance of the work
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.clustering.points import AXES, PointSet, matrix
+from tierwise.operators.clustering.geometry import box_gaps, box_spans
+from tierwise.operators.clustering.points import (
+    AXES,
+    MOMENTS,
+    MOMENTS_SCHEMA,
+    PointSet,
+    matrix,
+    moment_columns,
+    summed_moments,
+)
 from tierwise.operators.tasks import Groups, dealt, repeated
 from tierwise.runtime import materialize
 
@@ -25,6 +35,8 @@ _SAMPLE_PER_TILE = 64
 # The sample is collected, so beyond this many tiles the tiles grow instead.
 _MAX_TILES = 100_000
 _LEAF = -1
+# A ball must clear a box by this relative margin, so that rounding cannot misjudge it.
+_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -91,6 +103,34 @@ class Tiling:
             nodes = np.concatenate([self.lower[nodes[down]], self.lower[nodes[up]] + 1])
 
 
+@dataclass(frozen=True)
+class _Regions:
+    """For every node of a tiling, the box around the sites below it and their moments."""
+
+    lower: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    moments: np.ndarray
+
+    def cover(self, balls: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The moments of the regions inside each ball, and the (ball, tile) that a border cuts."""
+        places, limits = matrix(balls, AXES), np.square(balls["reach"].to_numpy())
+        inside, cut = np.zeros((len(balls), len(MOMENTS)), dtype=np.int64), []
+        rows, nodes = np.arange(len(balls)), np.zeros(len(balls), dtype=np.int64)
+        while len(rows):
+            here, low, high = places[rows], self.low[nodes], self.high[nodes]
+            is_inside = box_spans(here, low, high) < limits[rows] * (1 - _MARGIN)
+            np.add.at(inside, rows[is_inside], self.moments[nodes[is_inside]])
+            is_cut = ~is_inside & (box_gaps(here, here, low, high) <= limits[rows] * (1 + _MARGIN))
+            rows, nodes = rows[is_cut], nodes[is_cut]
+            arrived = self.lower[nodes] == _LEAF
+            cut.append((rows[arrived], nodes[arrived]))
+            below = self.lower[nodes[~arrived]]
+            rows, nodes = np.tile(rows[~arrived], 2), np.concatenate([below, below + 1])
+        rows, leaves = map(np.concatenate, zip(*cut))
+        return inside, rows, np.cumsum(self.lower == _LEAF)[leaves] - 1
+
+
 @dataclass(frozen=True)
 class TiledSites:
     """Sites that carry their ``tile``, ready for neighbour searches."""
@@ -117,8 +157,74 @@ class TiledSites:
         A query meets every site within its reach exactly once. Many queries are dealt into several
         hands, so no call grows with the data.
         """
+        return self._meet(self.tiling.place(queries, "reach"), query_count, compute, schema)
+
+    def sum_balls(
+        self,
+        balls: DataFrame,
+        ball_count: int,
+        sum_tile: Callable[[pa.Table, pa.Table], np.ndarray],
+    ) -> DataFrame:
+        """Repeat each ball with parts of the ``MOMENTS`` of the sites within its ``reach``.
+
+        Tiles that lie wholly inside a ball are added from their totals. The ball travels only to
+        those that its border cuts, where ``sum_tile`` gives the moments of each ball's sites.
+        """
+        regions, columns = self._regions, balls.columns
+
+        def with_moments(rows: pa.Table | pa.RecordBatch, sums: np.ndarray) -> pa.Table:
+            found = pa.table([*rows.select(columns).columns, *sums.T], [*columns, *MOMENTS])
+            return found.filter(sums[:, 0] > 0)
+
+        def add_inner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from with_moments(batch, regions.cover(batch)[0]).to_batches()
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                _, rows, tiles = regions.cover(batch)
+                yield batch.take(rows).append_column("tile", tiles)
+
+        def add_border(asking: pa.Table, sites: pa.Table) -> pa.Table:
+            return with_moments(asking, sum_tile(asking, sites))
+
+        given = balls.schema.toDDL()
+        schema = f"{given}, {MOMENTS_SCHEMA}"
+        routed = balls.mapInArrow(route, f"{given}, tile long")
+        inner = balls.mapInArrow(add_inner, schema)
+        return inner.union(self._meet(routed, ball_count, add_border, schema))
+
+    @cached_property
+    def _regions(self) -> _Regions:
+        """Collect one row per tile, of which ``Tiling`` limits the number, and sum up the tree."""
+        lows, highs = ([f"{end}_{axis}" for axis in AXES] for end in ("low", "high"))
+        tiles = self.frame.withColumns(moment_columns()).groupBy("tile")
+        totals = tiles.agg(
+            *[F.min(axis).alias(name) for axis, name in zip(AXES, lows)],
+            *[F.max(axis).alias(name) for axis, name in zip(AXES, highs)],
+            *summed_moments(),
+        ).toArrow()
+        lower = self.tiling.lower
+        leaves = np.flatnonzero(lower == _LEAF)[totals["tile"].to_numpy()]
+        kinds = ((lows, np.inf, np.minimum), (highs, -np.inf, np.maximum), (MOMENTS, 0, np.add))
+        tables = []
+        for names, empty, merge in kinds:
+            table = np.full((len(lower), len(names)), empty)
+            table[leaves] = matrix(totals, names)
+            for node in np.flatnonzero(lower != _LEAF)[::-1]:
+                table[node] = merge(table[lower[node]], table[lower[node] + 1])
+            tables.append(table)
+        return _Regions(lower, *tables)
+
+    def _meet(
+        self,
+        routed: DataFrame,
+        query_count: int,
+        compute: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
         hands = max(math.ceil(query_count / TILE_QUERIES), 1)
-        asking = dealt(self.tiling.place(queries, "reach"), "hand", hands, F.xxhash64(*AXES))
+        asking = dealt(routed, "hand", hands, F.xxhash64(*AXES))
         number = F.col("tile") * hands + F.col("hand")
         calls = Groups(["tile", "hand"], self.tiling.size * hands, number)
         return calls.apply_to_matches(asking, repeated(self.frame, "hand", hands), compute, schema)
