@@ -31,6 +31,30 @@ def test_a_remote_pair_whose_merge_is_among_the_last(spark, layout):
     assert_matches_definition(spark, [*crowd, [1000, 1000, 1000], [1000, 1000, 850]])
 
 
+def test_tiles_keep_their_size_on_a_chain_that_merges_from_one_end(spark, monkeypatch):
+    merge_tile = ward.merge_tile
+
+    def refusing_large_tiles(bounds, branches, clusters):
+        if len(clusters) > 1.5 * 60:
+            raise MemoryError(f"a tile of {len(clusters)} clusters")
+        return merge_tile(bounds, branches, clusters)
+
+    monkeypatch.setattr(ward, "TILE_CLUSTERS", 60)
+    monkeypatch.setattr(ward, "merge_tile", refusing_large_tiles)
+    assert_matches_definition(spark, [[3 * step, 0, 0] for step in range(300)])
+
+
+def test_when_no_tile_can_merge_the_cheapest_pair_is_found_across_them(spark, monkeypatch):
+    merge_tile = ward.merge_tile
+
+    def withholding_all(bounds, branches, clusters):
+        return merge_tile(bounds, len(clusters) if bounds else branches, clusters)
+
+    monkeypatch.setattr(ward, "TILE_CLUSTERS", 24)
+    monkeypatch.setattr(ward, "merge_tile", withholding_all)
+    assert_matches_definition(spark, [[x * abs(x) + 20 * x + 500, 0, 0] for x in range(-14, 14)])
+
+
 @pytest.mark.parametrize(
     "places",
     [
@@ -44,10 +68,10 @@ def test_fewer_distinct_points_than_clusters(spark, places):
     assert_matches_definition(spark, places)
 
 
-def test_the_approximate_hierarchy_is_nested_and_nearly_as_tight(spark):
-    places, counts = clouds.rating_like(40_000), list(range(2, 13))
+@pytest.mark.parametrize("size", [150, 30_000])
+def test_the_approximate_hierarchy_is_nested_and_nearly_as_tight(spark, size):
+    places, counts = clouds.rating_like(size), list(range(2, 13))
     points = clouds.as_points(spark, places)
-    assert points.site_count > ward.APPROXIMATE_CELLS_PER_AXIS**3
     exact = cuts_of(ward.build_hierarchy(points, 12), counts)
     rough = cuts_of(ward.build_hierarchy(points, 12, approximate=True), counts)
     for k in counts:

@@ -3,19 +3,19 @@
 Two clusters that are each other's cheapest partner will be merged sooner or later, whatever happens
 elsewhere (Murtagh, 1983). So the clusters are cut into spatial tiles, and each tile merges every
 such pair that nothing outside it could come between. The survivors are tiled afresh, with the cuts
-in other places, until a single tile finishes the hierarchy.
+in other places, until a single tile finishes the hierarchy. Tiles never grow: should a pass prove
+no merge at all, the cheapest pair of all is searched for across the tiles.
 
 A cluster is its ``MOMENTS`` and a ``name``, which is its lowest customer id.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import array_literal
@@ -30,19 +30,24 @@ from tierwise.operators.clustering.points import (
     summarise,
     summed_moments,
 )
-from tierwise.operators.clustering.tiles import Tiling
-from tierwise.operators.clustering.ward_tile import TileBounds, merge_order, merge_tile
+from tierwise.operators.clustering.tiles import TiledSites, Tiling
+from tierwise.operators.clustering.ward_tile import (
+    TileBounds,
+    cheapest_pair,
+    merge_order,
+    merge_tile,
+)
 from tierwise.operators.lookups import look_up
 from tierwise.operators.tasks import Groups
-from tierwise.runtime import materialize_measured
+from tierwise.runtime import materialize, materialize_measured, small_table
 
 # The number of clusters in a tile; the work in a tile grows with the square of it.
 TILE_CLUSTERS = 4_000
 # An approximate hierarchy starts from the cells of a grid this fine.
 APPROXIMATE_CELLS_PER_AXIS = 24
 
-# Tiles are made larger after a pass that leaves more than this share of the clusters.
-_STALLED = 0.9
+_LEVELS_PER_PLAN = 8
+_LEVEL_SCHEMA = f"name long, parent long, {MOMENTS_SCHEMA}"
 
 
 @dataclass(frozen=True)
@@ -73,10 +78,18 @@ class Hierarchy:
 
     def labels(self, counts: Sequence[int]) -> DataFrame:
         """Repeat the customers once per ``run`` and ``k``, with their ``cluster`` in that cut."""
+        return self._label(self.customers, counts)
+
+    def site_labels(self, counts: Sequence[int]) -> DataFrame:
+        """The same for the weighted sites, in which equal points of a branch are one row."""
+        sites = self.customers.groupBy(*AXES, "branch").agg(F.count("*").alias("weight"))
+        return self._label(materialize(sites), counts)
+
+    def _label(self, members: DataFrame, counts: Sequence[int]) -> DataFrame:
         branch = F.array_position(array_literal(list(self.branch_sizes), "bigint"), F.col("branch"))
         cuts = array_literal([list(self.cut(k).values()) for k in counts], "array<int>")
         return (
-            self.customers.select("*", F.posexplode(F.lit(list(counts))).alias("run", "k"))
+            members.select("*", F.posexplode(F.lit(list(counts))).alias("run", "k"))
             .withColumn("cluster", cuts[F.col("run")][branch - 1])
             .drop("branch")
         )
@@ -105,33 +118,53 @@ def build_hierarchy(points: PointSet, branches: int, approximate: bool = False)
 def _merge_down_to(clusters: DataFrame, count: int, branches: int) -> tuple[DataFrame, DataFrame]:
     """Return the last ``branches`` clusters, and the ``branch`` that each given one ends up in."""
     levels, per_tile = [], max(TILE_CLUSTERS, 2 * branches)
+    survives = F.col("name") == F.col("parent")
     while count > branches:
+        centred = clusters.withColumns({a: F.col(f"sum_{a}") / F.col("weight") for a in AXES})
+        tiling = Tiling.fit(centred, count, per_tile, seed=len(levels))
+        tiled = TiledSites(tiling.place(centred), tiling)
         level, measured = materialize_measured(
-            _merge_in_tiles(clusters, count, branches, per_tile, seed=len(levels)),
-            survivors=F.count_if(F.col("name") == F.col("parent")),
+            _merge_in_tiles(tiled, branches), survivors=F.count_if(survives)
         )
+        if measured["survivors"] == count:
+            level = materialize(_merge_cheapest_pair(tiled, count))
         levels.append(level.select("name", "parent"))
-        clusters = level.where(F.col("name") == F.col("parent")).drop("parent")
-        if measured["survivors"] > _STALLED * count:
-            per_tile = math.ceil(per_tile * 1.5)
-        count = measured["survivors"]
+        clusters = level.where(survives).drop("parent")
+        count = min(measured["survivors"], count - 1)
     ancestry = clusters.select("name", F.col("name").alias("branch"))
-    for level in reversed(levels):
+    for depth, level in enumerate(reversed(levels), 1):
         above = ancestry.withColumnRenamed("name", "parent")
         ancestry = level.join(above, "parent").select("name", "branch")
+        if depth % _LEVELS_PER_PLAN == 0:
+            ancestry = materialize(ancestry)
     return clusters, ancestry
 
 
-def _merge_in_tiles(
-    clusters: DataFrame, count: int, branches: int, per_tile: int, seed: int
-) -> DataFrame:
-    centred = clusters.withColumns({a: F.col(f"sum_{a}") / F.col("weight") for a in AXES})
-    tiling = Tiling.fit(centred, count, per_tile, seed)
-    tiled = tiling.place(centred)
-    bounds = _tile_bounds(tiled) if tiling.size > 1 else None
-    return Groups(["tile"], tiling.size, F.col("tile")).apply(
-        tiled, partial(merge_tile, bounds, branches), f"name long, parent long, {MOMENTS_SCHEMA}"
-    )
+def _merge_in_tiles(tiled: TiledSites, branches: int) -> DataFrame:
+    bounds = _tile_bounds(tiled.frame) if tiled.tiling.size > 1 else None
+    tiles = Groups(["tile"], tiled.tiling.size, F.col("tile"))
+    return tiles.apply(tiled.frame, partial(merge_tile, bounds, branches), _LEVEL_SCHEMA)
+
+
+def _merge_cheapest_pair(tiled: TiledSites, count: int) -> DataFrame:
+    """Make the one merge that is certain to come next.
+
+    The cheapest pair inside any tile limits how far from the lighter cluster a cheaper one can lie.
+    """
+
+    def cheapest_within(reach: Column) -> tuple[tuple, np.ndarray]:
+        queries = tiled.frame.drop("tile").withColumn("reach", reach)
+        found = tiled.search(queries, count, cheapest_pair, "pair array<long>")
+        pairs = np.reshape(found.toArrow()["pair"].to_pylist(), (-1, 2, 1 + len(MOMENTS)))
+        orders = [merge_order(*pair[:, 0], *pair[:, 1:]) for pair in pairs]
+        return min(orders), pairs[orders.index(min(orders)), :, 1:].sum(axis=0)
+
+    (limit, _, _), _ = cheapest_within(F.lit(0.0))
+    (_, kept, gone), moments = cheapest_within(F.sqrt(2.001 * float(limit) / F.col("weight")))
+    merged = [(name, kept, *moments) for name in (kept, gone)]
+    others = tiled.frame.where(~F.col("name").isin(int(kept), int(gone)))
+    unchanged = others.select("name", F.col("name").alias("parent"), *MOMENTS)
+    return unchanged.union(small_table(others.sparkSession, merged, _LEVEL_SCHEMA))
 
 
 def _tile_bounds(tiled: DataFrame) -> TileBounds:

@@ -57,6 +57,20 @@ def merge_tile(bounds: TileBounds | None, branches: int, clusters: pa.Table) ->
     return pa.table([names, names[parent], *merged.T], ["name", "parent", *MOMENTS])
 
 
+def cheapest_pair(seekers: pa.Table, others: pa.Table) -> pa.Table:
+    """The names and moments of the cheapest ``pair`` that holds a seeker, if there is one."""
+    columns = ["name", *MOMENTS]
+    clusters = np.unique(np.vstack([matrix(seekers, columns), matrix(others, columns)]), axis=0)
+    pairs = []
+    if len(clusters) > 1:
+        searching, moments = clusters[:, 0].searchsorted(seekers["name"]), clusters[:, 1:]
+        partners, costs = _cheapest_partners(searching, np.arange(len(clusters)), moments)
+        close = np.column_stack([searching, partners])[costs <= costs.min() * _CLOSE]
+        _, *pair = min(merge_order(a, b, moments[a], moments[b]) for a, b in close)
+        pairs.append(clusters[pair].ravel())
+    return pa.table({"pair": pa.array(pairs, pa.list_(pa.int64()))})
+
+
 def _cheapest_outside(moments: np.ndarray, tile: int, bounds: TileBounds) -> np.ndarray:
     """A lower bound on what it costs each cluster to merge with one of another tile."""
     places, lightness = centroids(moments), 1 / moments[:, :1]
