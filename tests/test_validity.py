@@ -1,8 +1,7 @@
-from functools import reduce
+from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
 
 from tests import brute_force
 from tests import point_clouds as clouds
@@ -11,17 +10,10 @@ from tierwise.operators.clustering.validity import group_separation, score_label
 
 
 def labelled(spark, labellings):
-    frames = [
-        clouds.as_frame(
-            spark,
-            places,
-            run=[run] * len(places),
-            cluster=np.array(labels, dtype=np.int32),
-            weight=np.ones(len(places), dtype=np.int64),
-        )
-        for run, (places, labels) in labellings.items()
-    ]
-    return reduce(DataFrame.union, frames)
+    places, labels = (np.concatenate(part) for part in zip(*labellings.values()))
+    runs = [run for run, (members, _) in labellings.items() for _ in members]
+    weights = np.ones(len(places), dtype=np.int64)
+    return clouds.as_frame(spark, places, run=runs, cluster=labels.astype(np.int32), weight=weights)
 
 
 def test_scores_of_a_hand_worked_example(spark):
@@ -89,6 +81,25 @@ def test_the_estimated_silhouette_holds_for_uneven_groups(spark):
     assert errors == pytest.approx(dict.fromkeys(labellings, 0), abs=0.002)
 
 
+def test_the_estimated_silhouette_holds_for_small_groups(spark):
+    random, labellings = np.random.default_rng(0), {}
+    for shape, size, groups in product(clouds.SHAPES, (5, 12, 40, 150, 600), (2, 5)):
+        places = shape(size)
+        by_place = np.argsort(np.argsort(places[:, 0], kind="stable")) * groups // size
+        labellings[f"{shape.__name__} {size} {groups}"] = places, by_place
+        labellings[f"{shape.__name__} {size} {groups} mixed"] = places, random.permutation(by_place)
+    scores = by_key(score_labellings(labelled(spark, labellings), clouds.UNIT, exact=False), "run")
+    expected = {run: brute_force.silhouette(*given) for run, given in labellings.items()}
+    assert {run: scores[run]["silhouette"] for run in scores} == pytest.approx(expected, abs=0.002)
+
+
+def test_large_groups_that_are_ruled_out_leave_the_exact_silhouette_as_it_is(spark):
+    places = clouds.rating_like(7000)
+    labels = np.where(np.arange(7000) < 90, 9 + np.arange(7000) // 3, places[:, 2] // 201)
+    scores = only(score_labellings(labelled(spark, {0: (places, labels)}), clouds.UNIT))
+    assert scores["silhouette"] == round(brute_force.silhouette(places, labels), 4)
+
+
 def test_equal_rivals_go_to_the_lowest_group(spark, layout):
     places = [[x, 0, 0] for x in (0, 20, 100, 120, 200, 220)]
     frame = labelled(spark, {"row": (places, [9, 9, 5, 5, 2, 2]), "lone": (places, [0] * 6)})

@@ -1,7 +1,7 @@
 """Compare every row of a labelling with every other, in blocks of bounded size.
 
 Some validity scores are defined over all pairs. No pair is ever emitted: a task receives two
-blocks, reduces their distance matrix on the spot and returns a few numbers per row.
+blocks, reduces their distance matrix on the spot and returns a few numbers per row of either.
 """
 
 import math
@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from tierwise.operators.tasks import Groups, dealt, repeated
 
 # The number of rows in a block.
 BLOCK_ROWS = 20_000
-# With few runs, the asking side is cut finer so that every core gets about this many calls.
-_CALLS_PER_CORE = 2
+# With few runs, smaller blocks are cut so that every core has a call, but none below this size.
+_MIN_BLOCK_ROWS = 2_500
 
 
 @dataclass(frozen=True)
@@ -30,20 +31,29 @@ class Blocks:
     def compare(
         self,
         rows: DataFrame,
-        query_hash: Column,
-        target_hash: Column,
-        compute: Callable[[pa.Table, pa.Table], pa.Table],
+        block_hash: Column,
+        compute: Callable[[pa.Table, pa.Table | None], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Call ``compute`` on each block of queries and each block of targets of the same ``run``.
+        """Call ``compute`` once on each pair of blocks of the same ``run``, to serve both.
 
-        Every row is both a query and a target; the two hashes choose its block on either side.
+        A block meets itself in a call without a second block.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        targets = max(math.ceil(self.longest / BLOCK_ROWS), 1)
-        queries = max(targets, math.ceil(_CALLS_PER_CORE * cores / max(self.runs * targets, 1)))
-        asking = repeated(dealt(rows, "queries", queries, query_hash), "targets", targets)
-        searched = repeated(dealt(rows, "targets", targets, target_hash), "queries", queries)
-        number = F.hash("run") + F.col("queries").cast("long") * targets + F.col("targets")
-        pairs = Groups(["run", "queries", "targets"], self.runs * queries * targets, number)
-        return pairs.apply_to_matches(asking, searched, compute, schema)
+        for_cores = min(math.isqrt(2 * cores // max(self.runs, 1)), self.longest // _MIN_BLOCK_ROWS)
+        count = max(math.ceil(self.longest / BLOCK_ROWS), for_cores + 1)
+        low, high = F.least("block", "partner"), F.greatest("block", "partner").cast("long")
+        paired = repeated(dealt(rows, "block", count, block_hash), "partner", count).withColumn(
+            "pair", F.shiftright(high * (high + 1), 1) + low
+        )
+
+        def meet(both: pa.Table) -> pa.Table:
+            block, partner = both["block"][0], both["partner"][0]
+            if block == partner:
+                return compute(both, None)
+            ours, theirs = (both.filter(pc.field("block") == side) for side in (block, partner))
+            return compute(ours, theirs) if theirs.num_rows else pa.table({})
+
+        calls = self.runs * count * (count + 1) // 2
+        pairs = Groups(["run", "pair"], calls, F.hash("run") + F.col("pair"))
+        return pairs.apply(paired, meet, schema)

@@ -18,14 +18,13 @@ from tierwise.runtime import materialize, materialize_measured
 
 # A patch is the part of a group inside one cube, with this many cubes to the group's radius.
 PATCHES_PER_RADIUS = 6
-# The points of a group up to this size always stay apart.
-SMALL_GROUP = 200
 # A group is cut finer while more than this share of its inner distances is hidden inside patches.
 MAX_HIDDEN_SHARE = 0.0005
 
 GROUP = ("run", "cluster")
-_CENTRE = tuple(f"centre_{axis}" for axis in AXES)
-_OUTLINE = (*GROUP, "n_clusters", "members", *_CENTRE, "side")
+CENTRE = tuple(f"centre_{axis}" for axis in AXES)
+_OUTLINE = (*GROUP, "n_clusters", "members", *CENTRE, "scatter", "side")
+_ROUNDING = 1e-14
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,8 @@ class Shapes:
     # squares ``between`` groups, and the ``n_clusters`` of its run.
     groups: DataFrame
     group_blocks: Blocks
-    # One row per patch: its ``weight``, centroid as ``AXES``, ``variance`` and its group's counts.
+    # One row per patch: its ``weight``, centroid as ``AXES``, ``variance``, and its group's
+    # counts, ``CENTRE`` and ``scatter``, the mean squared distance from that centre.
     patches: DataFrame
     patch_blocks: Blocks
 
@@ -59,9 +59,9 @@ def measure_shapes(labelled: DataFrame, single_points: bool = False) -> Shapes:
         )
         if not sizes["coarse"]:
             return Shapes(
-                groups.withColumnsRenamed(dict(zip(_CENTRE, AXES))),
+                groups.withColumnsRenamed(dict(zip(CENTRE, AXES))),
                 Blocks(sizes["runs"], sizes["groups"] or 0),
-                patches.select(*GROUP, "n_clusters", "members", "weight", *AXES, "variance"),
+                patches.drop("side", "sse", "distance"),
                 Blocks(sizes["runs"], sizes["patches"] or 0),
             )
         finer = F.when(is_coarse, F.ceil(F.col("side") / 3)).otherwise(F.col("side"))
@@ -81,18 +81,21 @@ def _outlines(labelled: DataFrame, single_points: bool) -> DataFrame:
     members, means = F.sum("weight"), _means()
     # Exact sums keep the side of the cubes, and with it the patches, independent of row order.
     squares = sum(F.col(axis) * F.col(axis) for axis in AXES).cast("decimal(19,0)")
-    variance = F.sum(squares * F.col("weight")) / members - sum(mean * mean for mean in means)
+    mean_square = F.sum(squares * F.col("weight")) / members
+    variance = mean_square - sum(mean * mean for mean in means)
     side = F.floor(F.sqrt(F.abs(variance)) / PATCHES_PER_RADIUS) + 1
     outlines = labelled.groupBy(*GROUP).agg(
         members.alias("members"),
-        *[mean.alias(name) for mean, name in zip(means, _CENTRE)],
-        F.when(F.lit(single_points) | (members <= SMALL_GROUP), 1).otherwise(side).alias("side"),
+        *[mean.alias(name) for mean, name in zip(means, CENTRE)],
+        # Rounding errors grow with the mean square, and must not make the scatter too small.
+        (variance + _ROUNDING * mean_square).alias("scatter"),
+        (F.lit(1) if single_points else side).alias("side"),
     )
     return with_totals(outlines, ["run"], n_clusters=F.count_if(F.col("cluster") != NOISE))
 
 
 def _patches(labelled: DataFrame, outlines: DataFrame) -> DataFrame:
-    weight, from_centre = F.col("weight"), _squared_gap(AXES, [F.col(name) for name in _CENTRE])
+    weight, from_centre = F.col("weight"), _squared_gap(AXES, [F.col(name) for name in CENTRE])
     cube = [F.floor(F.col(axis) / F.col("side")).alias(f"cube_{axis}") for axis in AXES]
     scatter = F.abs(F.col("sse") / weight - from_centre)
     return (
@@ -124,7 +127,7 @@ def _groups(patches: DataFrame) -> DataFrame:
         run_groups=F.count("*"),
         run_patches=F.sum("patches"),
         run_members=F.sum(members),
-        **{f"run_{name}": F.sum(members * F.col(name)) for name in _CENTRE},
+        **{f"run_{name}": F.sum(members * F.col(name)) for name in CENTRE},
     )
-    middle = [F.col(f"run_{name}") / F.col("run_members") for name in _CENTRE]
-    return in_runs.withColumn("between", members * _squared_gap(_CENTRE, middle))
+    middle = [F.col(f"run_{name}") / F.col("run_members") for name in CENTRE]
+    return in_runs.withColumn("between", members * _squared_gap(CENTRE, middle))

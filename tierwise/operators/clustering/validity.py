@@ -77,7 +77,7 @@ def _rivals(shapes: Shapes) -> DataFrame:
     # Ratios that differ only by floating-point residue are tied, and the lower group wins.
     standing = F.struct(-F.round(F.log1p("worst_ratio"), 11), "rival_group")
     return (
-        shapes.group_blocks.compare(groups, key, key, _rivals_in_block, schema)
+        shapes.group_blocks.compare(groups, key, _rivals_in_blocks, schema)
         .groupBy(*GROUP)
         .agg(
             F.min(standing)["rival_group"].alias("rival_group"),
@@ -86,7 +86,13 @@ def _rivals(shapes: Shapes) -> DataFrame:
     )
 
 
-def _rivals_in_block(groups: pa.Table, others: pa.Table) -> pa.Table:
+def _rivals_in_blocks(ours: pa.Table, theirs: pa.Table | None) -> pa.Table:
+    if theirs is None:
+        return _rivals_among(ours, ours)
+    return pa.concat_tables([_rivals_among(ours, theirs), _rivals_among(theirs, ours)])
+
+
+def _rivals_among(groups: pa.Table, others: pa.Table) -> pa.Table:
     others = others.sort_by("cluster")
     numbers, other_numbers = groups["cluster"].to_numpy(), others["cluster"].to_numpy()
     places, other_places = matrix(groups, AXES), matrix(others, AXES)
