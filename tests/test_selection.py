@@ -82,16 +82,14 @@ def test_a_lone_customer_leaves_nobody_to_fit_on(spark):
     assert check.silhouette is None
 
 
-def test_beyond_the_exact_limits_runs_are_marked_and_ward_can_win(spark):
+def test_approximate_runs_are_marked_and_ward_can_win(spark):
     settings = ModelSettings(
         kmeans_counts=(2,),
         bandwidths=(9.0,),
         eps_values=(0.01,),
         min_samples_values=(5,),
         ward_counts=(3, 4),
-        exact_silhouette_limit=0,
-        all_seeds_limit=0,
-        exact_ward_limit=0,
+        approximate_ward=True,
     )
     comparison = selection.compare_models(clouds.as_points(spark, clouds.blobs(900)), settings)
     assert rows(comparison.runs.select("run_order", "parameter", "n_clusters", "approximate")) == [

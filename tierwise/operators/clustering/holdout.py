@@ -50,6 +50,6 @@ def check_holdout(
     labelled = with_nearest_centre(split, centres, points.unit)
     unseen = labelled.where(F.col("is_holdout") & F.col("cluster").isNotNull())
     unseen = unseen.withColumns({"run": F.lit(0), "weight": F.lit(1)})
-    exact = points.size - training.size <= settings.exact_silhouette_limit
-    scores = score_labellings(unseen, points.unit, exact).select("silhouette").first()
-    return HoldoutCheck(labelled, scores.silhouette if scores else None)
+    scores = score_labellings(unseen, points.unit, settings.exact_silhouette)
+    score = scores.select("silhouette").first()
+    return HoldoutCheck(labelled, score.silhouette if score else None)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.clustering import sweeps
 from tierwise.operators.clustering.mean_shift import GRID
-from tierwise.operators.clustering.points import PointSet
+from tierwise.operators.clustering.points import AXES, PointSet
 from tierwise.operators.clustering.validity import METRICS
 from tierwise.operators.totals import top_rows
 from tierwise.runtime import materialize, run_together
@@ -39,16 +39,26 @@ class Comparison:
 
 
 def compare_models(points: PointSet, settings: ModelSettings = DEFAULT_MODELS) -> Comparison:
-    """Run the four sweeps side by side and stack them; what an algorithm lacks is null."""
+    """Run the four sweeps side by side and score them together; what an algorithm lacks is null."""
     done = run_together(
         points.spark, {name: partial(sweep, points, settings) for name, sweep in _SWEEPS.items()}
     )
-    first_numbers = accumulate((sweep.setting_count for sweep in done.values()), initial=1)
-    numbered = [
-        sweep.runs.withColumn("run_order", F.col("run") + first)
-        for sweep, first in zip(done.values(), first_numbers)
-    ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    first_numbers = list(accumulate((sweep.setting_count for sweep in done.values()), initial=1))
+
+    def stack(frames: list[DataFrame]) -> DataFrame:
+        shifted = [f.withColumn("run", F.col("run") + n) for f, n in zip(frames, first_numbers)]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), shifted)
+
+    labelled = stack([s.labelled.select("run", "cluster", *AXES, "weight") for s in done.values()])
+    scores = score_labellings(labelled, points.unit, settings.exact_silhouette)
+    stacked = stack([sweep.described for sweep in done.values()]).join(scores, "run")
+    stacked = stacked.withColumns(
+        {
+            "run_order": F.col("run"),
+            "sse": F.when(F.col("algorithm") == sweeps.KMEANS, F.col("sse")),
+            "noise_points": F.when(F.col("algorithm") == sweeps.DBSCAN, F.col("noise_points")),
+        }
+    )
     approximate = F.coalesce("approximate", F.col("seeding") == GRID, F.lit(False))
     described = ("run_order", "algorithm", "parameter", "k", "sse", "n_clusters")
     runs = stacked.select(*described, *METRICS, "noise_points", approximate.alias("approximate"))

@@ -36,12 +36,12 @@ class ModelSettings:
     min_clusters: int = 3
     max_clusters: int = 8
     holdout_share: float = 0.2
-    # Above this many distinct points, a run's silhouette is estimated.
-    exact_silhouette_limit: int = 5_000
-    # Above this many distinct points, a sweep starts mean shift from a grid.
-    all_seeds_limit: int = 5_000
-    # Above this many distinct points, a sweep builds the Ward hierarchy on grid cells.
-    exact_ward_limit: int = 5_000_000
+    # The three methods below hold at every size. The exact silhouette and seeds at "all" points
+    # cost more than linear work; the estimate is within 0.01, and a "grid" has only so many seeds.
+    exact_silhouette: bool = False
+    seeding: str = "grid"
+    # Whether the Ward hierarchy starts from grid cells instead of single points.
+    approximate_ward: bool = False
 
 
 DEFAULT_RULES = TradeRules()
