@@ -8,6 +8,7 @@ summaries reads the data once.
 import math
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -117,8 +118,11 @@ def numeric_summary(counts: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def summarise_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``numeric_summary`` of some columns of a frame."""
-    return numeric_summary(value_counts(frame, columns), columns)
+    """The ``numeric_summary`` of some columns; exact ones stay exact beside floating-point ones."""
+    exact = [name for name in columns if _is_exact(frame.schema[name].dataType)]
+    kinds = filter(None, [exact, [name for name in columns if name not in exact]])
+    summaries = [numeric_summary(value_counts(frame, names), names) for names in kinds]
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def raw_profile(lines: DataFrame, line_columns: Sequence[str]) -> DataFrame:

@@ -38,7 +38,9 @@ def write_profile_report(
     lines, customers, logs, texts = base.values()
     builders = {
         "numeric_summary_transactions": lambda: distributions.numeric_summary(lines, LINE_MEASURES),
-        "numeric_summary_rfm": lambda: distributions.summarise_columns(rfm, CUSTOMER_MEASURES),
+        "numeric_summary_rfm": lambda: distributions.numeric_summary(customers, MEASURES).union(
+            distributions.summarise_columns(rfm, ["avg_order_value"])
+        ),
         "categorical_profile": lambda: categories.categorical_profile(texts),
         "rfm_correlation": lambda: distributions.correlation_matrix(rfm, CUSTOMER_MEASURES),
         "purchase_histograms": lambda: distributions.histogram(lines, "lines"),
