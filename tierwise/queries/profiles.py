@@ -10,7 +10,7 @@ from tierwise.operators.rfm import MEASURES, build_rfm, customer_totals
 from tierwise.plans import master_tables, reports
 from tierwise.plans.reports import CUSTOMER_MEASURES, LINE_MEASURES, LOG_MEASURES
 from tierwise.queries import inputs
-from tierwise.runtime import materialize
+from tierwise.runtime import spool
 from tierwise.sources.outputs import OutputFolder
 
 _PROFILE_TABLES = (
@@ -79,7 +79,7 @@ def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth curve that goes with each histogram of purchases and customers."""
-    clean = materialize(inputs.clean(spark, data_dir).drop("stock_code", "description"))
+    clean = spool(inputs.clean(spark, data_dir).drop("stock_code", "description"))
     lines = value_counts(purchases_of(clean), LINE_MEASURES)
     customers = value_counts(build_rfm(customer_totals(clean)).table, (*MEASURES, *LOG_MEASURES))
     return distributions.density_curve(lines.unionByName(customers))

@@ -67,6 +67,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spool(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose readers can skip columns and rows.
+
+    This is for tables with a row per line.
+    """
+    folder = new_work_folder(frame.sparkSession, "spool")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise ``frame`` and take the given aggregates of it in the same pass."""
     observation = Observation()
