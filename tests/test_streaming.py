@@ -1,20 +1,23 @@
 """Each stream is fed out of order, killed after storing a batch and started again."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows, run_sql
-from tests.sample_data import HEADER, line, workbook
+from tests.sample_data import HEADER, line, table, workbook
 from tierwise.functions.money import amounts_as_doubles
 from tierwise.operators.cleaning import cleaning_report
 from tierwise.operators.tier_sales import TierLookup
 from tierwise.queries import feeds, feeds_sql, inputs, ledger
 from tierwise.schema import FEED_ORDER, FEED_SCHEMA
-from tierwise.sources.workbooks import watch_folder
+from tierwise.sources.folders import watch_folder
 from tierwise.streaming.customers import CustomerRfm, RefundWatchlist
 from tierwise.streaming.ingest import CleanLines, WorkbookIngest
-from tierwise.streaming.job import replay
+from tierwise.streaming.job import replay, watch_parquet
 from tierwise.streaming.trade import HourlyTrade, TierRevenue, TopProducts
 
 
@@ -87,6 +90,41 @@ def test_a_watched_folder_loads_each_workbook_once(spark, output, tmp_path):
     assert rows(job.quarantine.read().select("reason")) == [("unreadable",)]
 
 
+def test_old_hidden_and_empty_uploads_each_arrive_once(spark, output, tmp_path):
+    folder = tmp_path / "uploads"
+    (folder / "_old").mkdir(parents=True)
+
+    def upload(name, size):
+        (folder / name).write_bytes(workbook([HEADER, *[line()] * size]) if size else b"")
+
+    for size, name in enumerate(["empty.xlsx", "a.xlsx", "_south.xlsx"]):
+        upload(name, size)
+    source = watch_folder(spark, str(folder), files_per_batch=1)
+    run_with_a_crash(WorkbookIngest(output), source)
+    upload("moved in.xlsx", 3)
+    os.utime(folder / "moved in.xlsx", (1, 1))
+    assert WorkbookIngest(output).catch_up(source).count() == 4
+    for size, name in enumerate(["_north.xlsx", "_old/b.xlsx"], 4):
+        upload(name, size)
+    loaded = WorkbookIngest(output).catch_up(source).select("status", "lines")
+    assert rows(loaded) == [*[("ok", size) for size in range(1, 6)], ("unreadable", 0)]
+    assert rows(WorkbookIngest(output).quarantine.read().select("reason")) == [("unreadable",)]
+
+
+def test_an_old_file_of_lines_is_read_and_near_repeats_stay_apart(spark, output, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    lines = [line(text=text) for text in (None, "null", "", 'a","b')]
+    lines += [line(text="", when="2021-01-04 09:00:00.000001"), line(code='101A","a', text="b")]
+    messages = [(number, line()[4], *values) for number, values in enumerate(lines * 2)]
+    job, source = CleanLines(output), watch_parquet(spark, str(folder), FEED_SCHEMA, 5)
+    pq.write_table(table("line_feed", messages[:2]), folder / "new.parquet")
+    job.catch_up(source)
+    pq.write_table(table("line_feed", messages[2:]), folder / "old.parquet")
+    os.utime(folder / "old.parquet", (1, 1))
+    assert job.catch_up(source).count() == len(lines)
+
+
 def test_streamed_workbooks_give_the_lines_of_a_batch_load(spark, output, small_data):
     feeds.stream_workbook_ingest(spark, small_data, output.root)
     stored = WorkbookIngest(output).lines

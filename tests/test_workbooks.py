@@ -1,3 +1,7 @@
+import io
+import os
+import tracemalloc
+import zipfile
 from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
@@ -99,6 +103,44 @@ def test_files_in_a_folder_are_numbered_by_path_even_if_empty(output, tmp_path):
     assert rows(output.read_table("quarantine/workbooks").drop("file_name")) == [(2, "unreadable")]
 
 
+def test_hidden_and_old_files_are_loaded_and_headers_recorded(output, tmp_path):
+    names = [".dot.xlsx", "_north.xlsx", "_old/b.xlsx", "_year=1999/c.xlsx", "a.xlsx"]
+    for name in names:
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(workbook([[name, *HEADER[1:]], line(text=name)]))
+        os.utime(path, (1, 1))
+    (tmp_path / "in" / "_old" / "empty.xlsx").touch()
+    lines = ingest_workbooks(str(tmp_path / "in"), output).select("file_id", "description")
+    assert rows(lines) == list(zip([1, 2, 3, 5, 6], names))
+    assert rows(output.read_table("quarantine/workbooks").drop("file_name")) == [(4, "unreadable")]
+    headers = output.read_table("workbook_files").select("file_id", "header").dropna()
+    assert rows(headers) == [(number, [name, *HEADER[1:]]) for number, name in rows(lines)]
+
+
+def test_a_sheet_that_breaks_off_late_gives_no_lines(spark, output):
+    whole, damaged = zipfile.ZipFile(io.BytesIO(workbook([HEADER, *[line()] * 500]))), io.BytesIO()
+    with zipfile.ZipFile(damaged, "w") as archive:
+        for name in whole.namelist():
+            # The damage is made up for the test: only the first tab is this long.
+            archive.writestr(name, whole.read(name)[:60_000])
+    assert rows(ingest_workbooks(uploads(spark, damaged.getvalue()), output)) == []
+    assert only(output.read_table("quarantine/workbooks"))["reason"] == "unreadable"
+
+
+def test_memory_does_not_grow_with_the_length_of_a_sheet():
+    def peak_while_reading(length):
+        content = workbook([HEADER, *[line()] * length])
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in xlsx.read_first_sheet(content).rows) == length + 1
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_while_reading(8000) < 1.2 * peak_while_reading(800)
+
+
 def test_the_audit_accounts_for_every_loaded_line(spark, small_data):
     audit = ledger.workbook_audit(spark, small_data).where("status = 'ok' AND data_rows > 0")
     loaded = ledger.ingest_workbooks(spark, small_data).groupBy("file_id").count()
@@ -110,4 +152,4 @@ def test_any_damaged_byte_is_survived():
     for place, byte in product(range(len(content)), (0, 12, 14, 255)):
         # The damage is made up for the test.
         with suppress(*xlsx.UNREADABLE):
-            xlsx.read_first_sheet(content[:place] + bytes([byte]) + content[place + 1 :])
+            list(xlsx.read_first_sheet(content[:place] + bytes([byte]) + content[place + 1 :]).rows)

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.runtime import materialize
+from tierwise.runtime import spool
 from tierwise.schema import LINE_COLUMNS
-from tierwise.sources import csv_exports, workbooks
+from tierwise.sources import csv_exports, folders, workbooks
 from tierwise.sources.outputs import OutputFolder
 
 
 def ingest_workbooks(uploads: DataFrame | str, output: OutputFolder) -> DataFrame:
-    """Store and return the lines of the workbooks in a table of uploads or in a folder."""
+    """Store and return the lines of the workbooks in a table of uploads or in a folder.
+
+    Each file's status and its own column headers are stored too, to trace swapped columns.
+    """
     if not isinstance(uploads, DataFrame):
-        uploads = workbooks.read_folder(output.spark, uploads)
-    decoded = materialize(workbooks.decode(uploads))
+        uploads = folders.read_folder(output.spark, uploads)
+    decoded = spool(workbooks.decode(uploads))
+    output.write_table("workbook_files", workbooks.decoded_files(decoded))
     output.write_table("quarantine/workbooks", workbooks.rejected_files(decoded))
     return output.write_table("workbook_lines", workbooks.accepted_lines(decoded))
 
@@ -22,7 +26,7 @@ def ingest_csv_exports(exports: DataFrame, output: OutputFolder) -> DataFrame:
     """Store the accepted and the rejected lines of CSV exports; return both with their status."""
     is_accepted = F.col("status") == csv_exports.OK
     unfit_text = F.when(~is_accepted, F.col("raw_text"))
-    parsed = materialize(csv_exports.parse_exports(exports).withColumn("raw_text", unfit_text))
+    parsed = spool(csv_exports.parse_exports(exports).withColumn("raw_text", unfit_text))
     accepted = parsed.where(is_accepted).select("line_id", "status", *LINE_COLUMNS)
     rejected = parsed.where(~is_accepted).select(*exports.columns, F.col("status").alias("reason"))
     quarantine = output.write_table("quarantine/export_lines", rejected)

@@ -15,11 +15,6 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Counts taken during a write arrive as listener events, which a full queue would drop.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
-    # Streams remember every distinct line, which must not have to fit the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative and concurrent jobs use more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.

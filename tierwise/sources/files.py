@@ -1,5 +1,10 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can use."""
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Writer options under which, whatever the cluster's defaults, overwriting replaces the whole
@@ -8,6 +13,8 @@ WHOLE_AND_MARKED = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# The reader option under which a stream takes files of any age, not just those of the last week.
+ANY_AGE = {"maxFileAge": "1000000d"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,11 +34,46 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return system.exists(marker)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file, in place of any earlier version."""
+def walk(spark: SparkSession, pattern: str) -> Iterator[tuple[str, list[str], int]]:
+    """Every file at or below a glob pattern: its path, the names that lead to it, and its size."""
+    system, located = _locate(spark, pattern)
+
+    def below(status, names: list[str]) -> Iterator[tuple[str, list[str], int]]:
+        for child in system.listStatus(status.getPath()):
+            path = child.getPath().toString()
+            if child.isDirectory():
+                yield from below(child, [*names, posixpath.basename(path)])
+            else:
+                yield path, [*names, posixpath.basename(path)], child.getLen()
+
+    for root in system.globStatus(located) or []:
+        yield from below(root, [])
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also from one file system to another."""
+    (from_system, original), (to_system, duplicate) = _locate(spark, source), _locate(spark, target)
+    copier = spark._jvm.org.apache.hadoop.fs.FileUtil
+    copier.copy(from_system, original, to_system, duplicate, False, to_system.getConf())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read one small UTF-8 file, if it exists."""
     system, located = _locate(spark, path)
-    stream = system.create(located, True)
-    try:
+    if not system.exists(located):
+        return None
+    with closing(system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file. A reader finds the earlier version or this one, never a part."""
+    folder, name = posixpath.split(path)
+    system, draft = _locate(spark, posixpath.join(folder, f".{name}.{uuid.uuid4().hex}"))
+    with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    ends = [system.makeQualified(located) for located in (draft, hadoop.Path(path))]
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(*ends, replacing)

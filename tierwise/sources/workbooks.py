@@ -1,15 +1,15 @@
 """Turn uploaded spreadsheet ledgers into typed invoice lines.
 
 Uploads are rows of ``file_id``, ``file_name`` and ``file_bytes``. A workbook cannot be split, so
-the work is parallel across files. Row 1 of the first tab is the header, whose wording is ignored:
-columns A to H are the line columns by position.
+the work is parallel across files. Row 1 of the first tab is the header, whose wording is only
+recorded: columns A to H are the line columns by position.
 """
 
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
@@ -18,17 +18,13 @@ from tierwise.functions.dates import wall_clock
 from tierwise.functions.money import total
 from tierwise.operators.lookups import look_up
 from tierwise.operators.skew import spread
-from tierwise.operators.totals import with_position
-from tierwise.runtime import materialize, small_table
+from tierwise.runtime import materialize
 from tierwise.schema import LINE_COLUMNS, LINE_SCHEMA, PRICE
 from tierwise.sources.xlsx import UNREADABLE, read_first_sheet
 
 UPLOAD_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
 OK = "ok"
 
-_FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
-
 # Spreadsheet dates count days from this date, or from 1,462 days later in the 1904 system.
 _DAY_ZERO = "1899-12-30"
 _SHIFT_1904 = 1462
@@ -43,6 +39,7 @@ _CELLS_SCHEMA = pa.schema(
         "file_name": pa.string(),
         "digest": pa.string(),
         "n_columns": pa.int32(),
+        "header": pa.list_(pa.string()),
         "day_shift": pa.int32(),
         "sheet_row": pa.int32(),
         "cells": pa.list_(pa.string()),
@@ -51,39 +48,19 @@ _CELLS_SCHEMA = pa.schema(
 )
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the workbooks under a folder as uploads, numbered from 1 in the order of their paths."""
-    found = spark.read.load(folder, "binaryFile", _FOLDER_SCHEMA, **_FOLDER_OPTIONS)
-    listed = small_table(spark, [(path,) for path in found.inputFiles()], "path string")
-    filled = found.select(F.input_file_name().alias("path"), "content")
-    # Spark's reader passes over empty files, but a failed upload belongs in the quarantine.
-    empty = listed.join(filled.select("path"), "path", "left_anti")
-    every_file = filled.unionByName(empty, allowMissingColumns=True)
-    return _as_uploads(look_up(every_file, with_position(listed, ["path"], "file_id"), ["path"]))
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Stream the workbooks that appear under a folder; a file's id is a hash of its path."""
-    found = spark.readStream.load(
-        folder, "binaryFile", _FOLDER_SCHEMA, maxFilesPerTrigger=files_per_batch, **_FOLDER_OPTIONS
-    )
-    return _as_uploads(found.withColumn("file_id", F.xxhash64("path")))
-
-
-def _as_uploads(found: DataFrame) -> DataFrame:
-    return found.select("file_id", found.path.alias("file_name"), found.content.alias("file_bytes"))
-
-
 def decode(uploads: DataFrame) -> DataFrame:
-    """One row per filled sheet row below the header, carrying its file's ``status``.
+    """One row per filled sheet row below the header.
 
-    Every file also gives one row with a null ``sheet_row``, which holds its name and ``digest``.
+    Every file also gives one row with a null ``sheet_row``, which holds its name, ``digest``,
+    ``header`` and ``status``. Sheets are streamed, so that row alone says whether the file could be
+    read to its end and its other rows count.
     """
     fingerprinted = spread(uploads, "file_id").select(
         "file_id", "file_name", F.sha2("file_bytes", 256).alias("digest"), "file_bytes"
     )
     status = (
-        F.when(F.col("n_columns").isNull(), "unreadable")
+        F.when(F.col("sheet_row").isNotNull(), None)
+        .when(F.col("n_columns").isNull(), "unreadable")
         .when(F.col("n_columns") < len(LINE_COLUMNS), "too_few_columns")
         .otherwise(OK)
     )
@@ -112,29 +89,30 @@ def decode(uploads: DataFrame) -> DataFrame:
 
 def accepted_lines(decoded: DataFrame) -> DataFrame:
     """The lines of the readable files that are wide enough; ``extra`` holds the cells after H."""
-    accepted = decoded.where((F.col("status") == OK) & F.col("sheet_row").isNotNull())
-    return accepted.select("file_id", "sheet_row", *LINE_COLUMNS, "extra")
+    rejected = rejected_files(decoded).select("file_id", "reason")
+    marked = look_up(decoded.where(F.col("sheet_row").isNotNull()), rejected, ["file_id"], "left")
+    return marked.where(F.isnull("reason")).select("file_id", "sheet_row", *LINE_COLUMNS, "extra")
 
 
 def decoded_files(decoded: DataFrame) -> DataFrame:
-    """One row per upload, with its status."""
-    return decoded.where(F.col("sheet_row").isNull()).select("file_id", "file_name", "status")
+    """One row per upload, with its status and the wording of its header."""
+    uploads = decoded.where(F.col("sheet_row").isNull())
+    return uploads.select("file_id", "file_name", "status", "header")
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that give no lines because they are unreadable or too narrow."""
-    rejected = decoded_files(decoded).where(F.col("status") != OK)
+    rejected = decoded_files(decoded).where(F.col("status") != OK).drop("header")
     return rejected.withColumnRenamed("status", "reason")
 
 
 def audit(decoded: DataFrame) -> DataFrame:
     """One row per upload: its status, size and unfit cells, and the upload that it repeats."""
-    has_rows = F.col("n_columns").isNotNull()
     uploads = materialize(
-        decoded.groupBy("file_id", "status", "n_columns").agg(
-            F.max("digest").alias("digest"),
-            F.when(has_rows, F.count("sheet_row")).alias("data_rows"),
-            F.when(F.col("status") == OK, total("unfit_cells")).alias("unfit_cells"),
+        decoded.groupBy("file_id").agg(
+            *[F.max(name).alias(name) for name in ("status", "n_columns", "digest")],
+            F.when(F.max("n_columns").isNotNull(), F.count("sheet_row")).alias("data_rows"),
+            F.when(F.max("status") == OK, total("unfit_cells")).alias("unfit_cells"),
         )
     )
     originals = uploads.groupBy("digest").agg(F.min("file_id").alias("first"))
@@ -180,15 +158,18 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(chunk, _CELLS_SCHEMA)
 
 
-def _sheet_rows(upload: dict) -> list[dict]:
+def _sheet_rows(upload: dict) -> Iterator[dict]:
+    width, header = 0, []
     try:
         sheet = read_first_sheet(upload.pop("file_bytes") or b"")
+        common = {"file_id": upload["file_id"], "day_shift": _SHIFT_1904 * sheet.counts_from_1904}
+        for row in sheet.rows:
+            width = max(width, len(row.cells))
+            if row.sheet_row == 1:
+                header = row.cells
+            else:
+                yield common | row._asdict()
     except UNREADABLE:
-        return [upload]
-    common = {
-        "file_id": upload["file_id"],
-        "n_columns": max((len(row.cells) for row in sheet.rows), default=0),
-        "day_shift": _SHIFT_1904 if sheet.counts_from_1904 else 0,
-    }
-    lines = [common | row._asdict() for row in sheet.rows if row.sheet_row > 1]
-    return [upload | common, *lines]
+        yield upload
+    else:
+        yield upload | {"n_columns": width, "header": header}

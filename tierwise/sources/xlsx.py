@@ -37,32 +37,36 @@ class SheetRow(NamedTuple):
 
 
 class Sheet(NamedTuple):
-    """The rows of a tab that hold any value."""
+    """The rows of a tab that hold any value, read as they are asked for."""
 
-    rows: list[SheetRow]
+    rows: Iterator[SheetRow]
     counts_from_1904: bool
 
 
 def read_first_sheet(content: bytes) -> Sheet:
-    """Read the first tab of an ``.xlsx`` file, or raise one of ``UNREADABLE``."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book_part = _related_parts(archive, "")["officeDocument"]
-        book = ElementTree.fromstring(archive.read(book_part))
-        parts = _related_parts(archive, book_part)
-        first_tab = {_local(key): value for key, value in book.findall(".//{*}sheet")[0].items()}
-        shared = []
-        if "sharedStrings" in parts:
-            shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
-        rows, number = [], 0
-        for element in _elements(archive, parts[first_tab["id"]], "row"):
-            number = int(element.get("r", number + 1))
-            row = _read_row(element, number, shared)
-            if row.cells:
-                rows.append(row)
+    """Open the first tab of an ``.xlsx`` file. This or any row may raise one of ``UNREADABLE``."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    book_part = _related_parts(archive, "")["officeDocument"]
+    book = ElementTree.fromstring(archive.read(book_part))
+    parts = _related_parts(archive, book_part)
+    first_tab = {_local(key): value for key, value in book.findall(".//{*}sheet")[0].items()}
+    shared = []
+    if "sharedStrings" in parts:
+        shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
     date_systems = [settings.get("date1904") for settings in book.findall("{*}workbookPr")]
+    rows = _filled_rows(_elements(archive, parts[first_tab["id"]], "row"), shared)
     return Sheet(rows, "1" in date_systems or "true" in date_systems)
 
 
+def _filled_rows(elements: Iterator[ElementTree.Element], shared: list[str]) -> Iterator[SheetRow]:
+    number = 0
+    for element in elements:
+        number = int(element.get("r", number + 1))
+        row = _read_row(element, number, shared)
+        if row.cells:
+            yield row
+
+
 def _local(tag: str) -> str:
     return tag.rpartition("}")[2]
 
@@ -79,12 +83,14 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     """Stream the elements of one name without keeping the whole document in memory."""
-    ending = "}" + name
+    ending, open_elements = "}" + name, [ElementTree.Element("document")]
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                open_elements.append(element)
+            elif open_elements.pop().tag.endswith(ending):
                 yield element
-                element.clear()
+                open_elements[-1].clear()
 
 
 def _text(item: ElementTree.Element) -> str:

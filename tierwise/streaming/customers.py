@@ -9,7 +9,7 @@ from tierwise.operators import refunds, rfm
 from tierwise.operators.cleaning import purchases_of
 from tierwise.plans.incremental import LEDGER_BATCH, CustomerStore, Delivery, customer_totals_table
 from tierwise.sources.batches import BatchTable, KeyedTable
-from tierwise.streaming.job import StreamJob
+from tierwise.streaming.job import StreamJob, first_seen
 
 
 class CustomerRfm(StreamJob):
@@ -22,7 +22,8 @@ class CustomerRfm(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         invoices = purchases_of(self._valid(source)).select("customer_id", "invoice_id").dropna()
-        return rfm.added_totals(self._clean(source), invoices.distinct())
+        lines = self._clean(source, "customer_id", "invoice_date")
+        return rfm.added_totals(lines, first_seen(invoices))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.customers.upsert(batch, rows)

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.money import total
 from tierwise.operators import cleaning
-from tierwise.runtime import materialize, materialize_measured, small_table
+from tierwise.runtime import materialize_counted, materialize_measured, small_table
 from tierwise.schema import CLEAN_LINE_SCHEMA, LINE_COLUMNS, LINE_DDL
-from tierwise.sources import workbooks
+from tierwise.sources import folders, workbooks
 from tierwise.sources.batches import BatchTable
-from tierwise.streaming.job import StreamJob
+from tierwise.streaming.job import StreamJob, first_seen
 
 
 class WorkbookIngest(StreamJob):
     """Append the lines of each uploaded workbook to a table, exactly once."""
 
+    # The folder that the running stream watches, if it watches one.
+    folder: str | None = None
+
     @cached_property
     def lines(self) -> BatchTable:
         """The typed lines of the accepted files."""
@@ -30,11 +33,21 @@ class WorkbookIngest(StreamJob):
 
     @cached_property
     def uploads(self) -> BatchTable:
-        """Every file seen, with its status."""
-        return self._table("uploads", "file_id bigint, status string")
+        """Every file seen, with its status and the wording of its header."""
+        schema = "file_id bigint, file_name string, status string, header array<string>"
+        return self._table("uploads", schema)
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        self.folder = folders.watched_folder(source)
+        return source
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        decoded = materialize(workbooks.decode(rows))
+        if self.folder:
+            known = self.uploads.read(before=batch)
+            rows = rows.unionByName(folders.overlooked_uploads(self.folder, known))
+        decoded, count = materialize_counted(workbooks.decode(rows))
+        if not count:
+            return
         self.lines.write(batch, workbooks.accepted_lines(decoded))
         self.quarantine.write(batch, workbooks.rejected_files(decoded))
         self.uploads.write(batch, workbooks.decoded_files(decoded))
@@ -51,7 +64,8 @@ class WorkbookIngest(StreamJob):
                 F.sum(cleaning.line_total()).alias("line_value"),
             )
         )
-        return self.uploads.read().join(loaded, "file_id", "left").fillna(0)
+        uploads = self.uploads.read().select("file_id", "status")
+        return uploads.join(loaded, "file_id", "left").fillna(0)
 
 
 class CleanLines(StreamJob):
@@ -74,9 +88,9 @@ class CleanLines(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         # Every message also leaves a bare mark, or the repeats could not be counted.
-        first_seen = source.select(*LINE_COLUMNS).distinct().withColumn("is_first", F.lit(True))
+        firsts = first_seen(source.select(*LINE_COLUMNS)).withColumn("is_first", F.lit(True))
         marks = source.select(F.lit(False).alias("is_first"))
-        return first_seen.unionByName(marks, allowMissingColumns=True)
+        return firsts.unionByName(marks, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         is_first = F.col("is_first")

@@ -1,19 +1,30 @@
 """What all streaming jobs have in common, and the sources that feed them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierwise.operators.cleaning import passes_rules, with_line_values
 from tierwise.schema import LINE_COLUMNS
 from tierwise.settings import DEFAULT_RULES, TradeRules
+from tierwise.sources import files
 from tierwise.sources.batches import BatchTable, KeyedTable
 from tierwise.sources.outputs import OutputFolder
 
 _BACKLOG = "backlog"
+# Streams remember every distinct line, which must not have to fit the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -40,7 +51,13 @@ class StreamJob(ABC):
         """Read the job's current result from what it has stored."""
 
     def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start the job with a trigger such as ``processingTime="1 minute"``."""
+        """Start the job with a trigger such as ``processingTime="1 minute"``.
+
+        State is kept in RocksDB, unless the session has chosen a store.
+        """
+        for name, value in _STATE_ON_DISK.items():
+            if source.sparkSession.conf.get(name, None) is None:
+                source.sparkSession.conf.set(name, value)
         return (
             self.transform(source)
             .writeStream.outputMode("update")
@@ -65,17 +82,36 @@ class StreamJob(ABC):
         """The messages that pass the code and price rules, repeats included."""
         return with_line_values(feed.where(passes_rules(self.rules)), self.rules)
 
-    def _clean(self, feed: DataFrame) -> DataFrame:
-        """The first delivery of every valid line."""
-        return self._valid(feed).dropDuplicates(list(LINE_COLUMNS))
+    def _clean(self, feed: DataFrame, *columns: str) -> DataFrame:
+        """The value, kind and given columns of the first delivery of every valid line."""
+        kept = [*columns, "total_price", "is_cancellation"]
+        return first_seen(self._valid(feed), LINE_COLUMNS, kept)
+
+
+def first_seen(stream: DataFrame, keys: Sequence[str] = (), kept: Sequence[str] = ()) -> DataFrame:
+    """The ``kept`` columns of the first row with each value of the ``keys``; both default to all.
+
+    The state holds a SHA-256 per key, however long its texts are. Copies collapse in the tasks that
+    read them, so a key that fills much of the stream does not end up in one task.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["digest"].dictionary_encode().indices
+            yield batch.take(np.unique(numbers, return_index=True)[1])
+
+    texts = F.array(*[F.col(key).cast("string") for key in keys or stream.columns])
+    digest = F.unhex(F.sha2(F.to_json(texts), 256)).alias("digest")
+    keyed = stream.select(digest, *(kept or stream.columns))
+    return keyed.mapInArrow(collapse, keyed.schema).dropDuplicates(["digest"]).drop("digest")
 
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder."""
+    """Stream the Parquet files that land in a folder, whatever their time stamps."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.options(**files.ANY_AGE).parquet(folder)
 
 
 def replay(

@@ -14,7 +14,7 @@ from tierwise.runtime import materialize
 from tierwise.settings import DEFAULT_RULES, TradeRules
 from tierwise.sources.batches import BatchTable, KeyedTable
 from tierwise.sources.outputs import OutputFolder
-from tierwise.streaming.job import StreamJob
+from tierwise.streaming.job import StreamJob, first_seen
 
 # A line is late if it first arrives more than this many days after its invoice date.
 LATE_AFTER_DAYS = 1
@@ -42,10 +42,11 @@ class HourlyTrade(StreamJob):
         deadline = F.col("invoice_date") + days(LATE_AFTER_DAYS)
         punctual = dated.where(F.col("received_at") <= deadline)
         invoices = purchases_of(self._valid(dated)).select("hour_start", "invoice_id").dropna()
-        lines = self._clean(dated).select("hour_start", "total_price", "is_cancellation")
-        on_time = self._clean(punctual).select("hour_start", F.lit(True).alias("on_time"))
+        lines = self._clean(dated, "hour_start")
+        timely = self._clean(punctual, "hour_start")
+        on_time = timely.select("hour_start", F.lit(True).alias("on_time"))
         return (
-            lines.unionByName(invoices.distinct(), allowMissingColumns=True)
+            lines.unionByName(first_seen(invoices), allowMissingColumns=True)
             .unionByName(on_time, allowMissingColumns=True)
             .groupBy("hour_start")
             .agg(
@@ -79,7 +80,8 @@ class TopProducts(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         buyers = purchases_of(self._valid(source)).select("stock_code", "customer_id").dropna()
-        return products.merge_sales(products.partial_sales(self._clean(source), buyers.distinct()))
+        lines = self._clean(source, *products.SALES_KEYS, "quantity", "unit_price")
+        return products.merge_sales(products.partial_sales(lines, first_seen(buyers)))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.sales.upsert(batch, rows)
@@ -106,7 +108,7 @@ class TierRevenue(StreamJob):
         return self._keyed_table("tier_revenue", schema, ["scheme", "segment", "day"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return self._clean(source.dropna(subset="invoice_date"))
+        return self._clean(source.dropna(subset="invoice_date"), "customer_id", "invoice_date")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Sum the new lines per customer and day before the join, so no customer is a hot key."""
