@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import named
@@ -14,9 +14,14 @@ from tierwise.operators.rfm import Rfm, build_rfm, customer_totals_with_traits
 from tierwise.runtime import run_together, small_table
 from tierwise.schema import LEDGER_ORDER
 from tierwise.settings import DEFAULT_RULES, TradeRules
+from tierwise.sources import files
 from tierwise.sources.outputs import OutputFolder
 
 PURCHASES, CANCELLATIONS, RFM = "purchases", "cancellations", "rfm"
+CLEAN_LINES = "clean_lines"
+
+# This file is rewritten before the first table of an export is touched, and after the last.
+_STATUS, _STARTED, _COMPLETE = "export_status.txt", "started\n", "complete\n"
 
 
 @dataclass(frozen=True)
@@ -71,26 +76,21 @@ def store_clean_lines(
 ) -> CleanTables:
     """Write the purchases, the cancellations and the audit counts.
 
-    Spark separates the two kinds as it scans, so each row is shuffled once, and the counts are
-    taken while the rows are written.
+    Each row is shuffled once, both kinds are written in the same pass, and the counts are taken
+    along the way.
     """
-    distinct = cleaning.distinct_lines(lines, order)
-
-    def store(name: str, belongs: Column) -> tuple[DataFrame, dict[str, int]]:
-        counts = Observation()
-        kept = (
-            distinct.where(belongs)
-            .observe(counts, *named(cleaning.cleaning_counts(rules)))
-            .where(cleaning.passes_rules(rules))
-            .drop("copies")
-        )
-        return output.write_table(name, cleaning.with_line_values(kept, rules)), counts.get
-
-    cancelled = cleaning.is_cancellation(rules)
-    kinds = {PURCHASES: ~cancelled, CANCELLATIONS: cancelled}
-    stored = run_together(output.spark, {name: partial(store, name, kinds[name]) for name in kinds})
-    tables, counts = zip(*stored.values())
-    overall = [sum(kind[name] for kind in counts) for name in cleaning.cleaning_counts()]
+    counts = Observation()
+    kept = (
+        cleaning.distinct_lines(lines, order)
+        .observe(counts, *named(cleaning.cleaning_counts(rules)))
+        .where(cleaning.passes_rules(rules))
+        .drop("copies")
+    )
+    files.write_text(output.spark, output.path(_STATUS), _STARTED)
+    kind = F.when(F.col("is_cancellation"), CANCELLATIONS).otherwise(PURCHASES)
+    valued = cleaning.with_line_values(kept, rules)
+    tables = output.write_tables(CLEAN_LINES, valued, kind, [PURCHASES, CANCELLATIONS])
+    overall = [counts.get[name] for name in cleaning.cleaning_counts()]
     report = small_table(output.spark, [overall], cleaning.COUNTS_SCHEMA)
     return CleanTables(*tables, output.write_report("cleaning_report", report))
 
@@ -104,6 +104,29 @@ def export_master_tables(
     """Store the clean lines as Parquet, and the customer table as Parquet and as CSV."""
     clean = store_clean_lines(lines, output, order, rules)
     rfm = build_rfm(customer_totals_with_traits(clean.lines, order, rules), rules=rules)
-    as_csv = output.write_csv(RFM, rfm.table)
-    # Written last, so that a complete customer table vouches for the whole export.
-    return MasterTables(clean, rfm, output.write_table(RFM, rfm.table), as_csv)
+    stored = run_together(
+        output.spark,
+        {
+            "parquet": lambda: output.write_table(RFM, rfm.table),
+            "csv": lambda: output.write_csv(RFM, rfm.table),
+            "summary": lambda: write_rfm_summary(rfm, output),
+        },
+    )
+    files.write_text(output.spark, output.path(_STATUS), _COMPLETE)
+    return MasterTables(clean, rfm, stored["parquet"], stored["csv"])
+
+
+def write_rfm_summary(rfm: Rfm, output: OutputFolder) -> DataFrame:
+    """Store the snapshot of a customer table and the numbers of customers kept and dropped."""
+    return output.write_report("rfm_run_summary", rfm.summary())
+
+
+def has_export(output: OutputFolder) -> bool:
+    """Whether the master tables in ``output`` all come from one export that ran to its end."""
+    return files.read_text(output.spark, output.path(_STATUS)) == _COMPLETE
+
+
+def read_export(output: OutputFolder) -> tuple[DataFrame, DataFrame]:
+    """The stored customer table and purchases."""
+    purchases = output.spark.read.parquet(output.part_path(CLEAN_LINES, PURCHASES))
+    return output.read_table(RFM), purchases

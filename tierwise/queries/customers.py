@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.functions.money import amounts_as_doubles
 from tierwise.operators import history, rfm, tiers
 from tierwise.operators.ratings import SCORES
+from tierwise.plans.master_tables import write_rfm_summary
 from tierwise.queries import inputs
+from tierwise.sources.outputs import OutputFolder
 
 DECEMBER_SNAPSHOT = datetime(2024, 12, 1)
 
@@ -16,12 +18,14 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.customer_totals(inputs.clean(spark, data_dir))
 
 
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer's recency, frequency and spend net of refunds.
 
-    The snapshot and the number of customers dropped are logged.
+    The snapshot and the number of customers dropped are stored as a report.
     """
-    return amounts_as_doubles(inputs.rfm(spark, data_dir).table)
+    built = inputs.rfm(spark, data_dir)
+    write_rfm_summary(built, OutputFolder.at(spark, output_dir))
+    return amounts_as_doubles(built.table)
 
 
 def rfm_at_snapshot(

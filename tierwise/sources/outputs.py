@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierwise.runtime import new_work_folder, run_together
+from tierwise.runtime import new_work_folder, run_together, small_table
 from tierwise.sources import files
 
 # Standard CSV in which text survives unchanged. By default Spark would trim blanks and escape
@@ -72,6 +72,22 @@ class OutputFolder:
         frame.write.mode("overwrite").options(**files.WHOLE_AND_MARKED).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def write_tables(
+        self, name: str, frame: DataFrame, choice: Column, choices: Sequence[str]
+    ) -> list[DataFrame]:
+        """Store each row in the Parquet table that ``choice`` names, all in one pass."""
+        writer = frame.withColumn("table", choice).write.options(**files.WHOLE_AND_MARKED)
+        writer.mode("overwrite").partitionBy("table").parquet(self.path(name))
+        paths = [self.part_path(name, part) for part in choices]
+        for path in paths:
+            # A table that received no row still gets its folder and schema.
+            small_table(self.spark, [], frame.schema).write.mode("ignore").parquet(path)
+        return [self.spark.read.schema(frame.schema).parquet(path) for path in paths]
+
+    def part_path(self, name: str, part: str) -> str:
+        """Where one of the tables of ``write_tables`` lies."""
+        return self.path(f"{name}/table={part}")
+
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Read a CSV table that an earlier job wrote."""
         return self.spark.read.options(**_CSV_READING).csv(self.path(f"{name}.csv"), schema)
