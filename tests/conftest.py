@@ -13,6 +13,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain nothing from the optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.buffer.pageSize": "1m",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -30,3 +30,10 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, how):
     assert_same_rows(joined, facts.join(table, "key", how))
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 4
+
+
+def test_equal_rows_of_a_hot_key_are_spread_too(spark):
+    facts = spark.range(0, 30_000, 1, 30).select((F.col("id") * 0).alias("key"))
+    joined = lookups.look_up(facts, spark.range(1000).toDF("key"), ["key"])
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 2 == 15_000

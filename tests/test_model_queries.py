@@ -1,6 +1,5 @@
 """The clustering analyses, from the raw ledger on, against brute force on the SQL ratings."""
 
-from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -10,13 +9,16 @@ from tests import brute_force, sample_data
 from tests.comparing import assert_same_rows, records, rows, run_sql
 from tests.point_clouds import column
 from tierwise.cli import analyses
+from tierwise.operators.clustering import sweeps
 from tierwise.operators.clustering.selection import NoEligibleModel
 from tierwise.operators.ratings import RATINGS
 from tierwise.operators.rfm import MEASURES
-from tierwise.queries import clusterings, feeds, groupings, segmentation
+from tierwise.plans import master_tables
+from tierwise.queries import clusterings, feeds, groupings, inputs, ledger, segmentation
 from tierwise.queries.customers_sql import CUSTOMER_RATINGS
 from tierwise.queries.feeds_sql import UPSERT_CUSTOMER_RFM
 from tierwise.queries.groupings_sql import EVALUATE_GROUPINGS
+from tierwise.settings import ModelSettings
 
 
 @pytest.fixture(scope="module")
@@ -38,12 +40,17 @@ def in_ranks(distance, ranks):
     return Fraction(str(distance)) * len(ranks) / 5
 
 
-def assert_scored(run, ranks, labels):
+def silhouette_of(ranks, labels, exact=False):
+    value = brute_force.silhouette(ranks, labels)
+    return round(value, 4) if exact else pytest.approx(value, abs=0.001)
+
+
+def assert_scored(run, ranks, labels, exact=False):
     assert run["n_clusters"] == len(set(labels) - {-1})
     expected = [None] * 3
     if run["n_clusters"] > 1:
         expected = [
-            round(brute_force.silhouette(ranks, labels), 4),
+            silhouette_of(ranks, labels, exact),
             round(brute_force.calinski_harabasz(ranks, labels), 1),
             round(brute_force.davies_bouldin(ranks, labels), 4),
         ]
@@ -74,12 +81,20 @@ def test_kmeans_warm_start(spark, small_data, ratings):
     assert column(found, "centre_monetary") == pytest.approx(centres[labels, 2])
 
 
-def test_mean_shift(spark, small_data, ranks):
-    labels = {}
-    for run in records(clusterings.mean_shift_sweep(spark, small_data)):
+def test_mean_shift_from_a_grid(spark, small_data, ranks):
+    runs = records(clusterings.mean_shift_sweep(spark, small_data))
+    assert [run["seeding"] for run in runs] == ["grid"] * 12
+    for run in runs:
+        modes, _ = brute_force.mean_shift(ranks, in_ranks(run["bandwidth"], ranks), from_grid=True)
+        assert_scored(run, ranks, brute_force.squared(ranks, modes).argmin(axis=1))
+
+
+def test_mean_shift_from_all_points_with_exact_scores(spark, small_data, ranks):
+    labels, settings = {}, ModelSettings(seeding="all", exact_silhouette=True)
+    for run in records(sweeps.mean_shift_sweep(inputs.points(spark, small_data), settings).runs):
         modes, _ = brute_force.mean_shift(ranks, in_ranks(run["bandwidth"], ranks))
         labels[run["parameter"]] = brute_force.squared(ranks, modes).argmin(axis=1)
-        assert_scored(run, ranks, labels[run["parameter"]])
+        assert_scored(run, ranks, labels[run["parameter"]], exact=True)
     assert len(labels) == 12
     found = column(clusterings.mean_shift_labels(spark, small_data))
     assert found.tolist() == labels["bandwidth=1.5"].tolist()
@@ -124,12 +139,15 @@ def test_ward(spark, small_data, ranks):
 
 def test_tier_agreement(spark, small_data, rated, ranks):
     def tiers(labels):
-        return map(tiers_of(labels, rated.rfm_score).get, labels)
+        return list(map(tiers_of(labels, rated.rfm_score).get, labels))
 
     by_kmeans = tiers(column(clusterings.kmeans_labels(spark, small_data)))
     by_ward = tiers(brute_force.ward(ranks, [4])[4])
-    found = {row[:2]: row[2] for row in rows(clusterings.tier_agreement(spark, small_data))}
-    assert found == Counter(zip(by_kmeans, by_ward))
+    found = clusterings.tier_agreement(spark, small_data)
+    spends = rated.monetary.groupby([by_kmeans, by_ward])
+    assert rows(found.select("kmeans_segment", "ward_segment", "customers", "revenue")) == [
+        (*pair, len(spend), pytest.approx(spend.sum(), abs=0.0051)) for pair, spend in spends
+    ]
 
 
 def test_the_stability_check_uses_the_published_split(spark, small_data, ranks):
@@ -137,8 +155,8 @@ def test_the_stability_check_uses_the_published_split(spark, small_data, ranks):
     check = clusterings.holdout_silhouette(spark, small_data)
     assert_same_rows(check.select(*split.columns), split)
     unseen = column(split, "is_holdout")
-    expected = round(brute_force.silhouette(ranks[unseen], column(check)[unseen]), 4)
-    assert set(column(check, "holdout_silhouette")) == {expected}
+    (score,) = set(column(check, "holdout_silhouette"))
+    assert score == silhouette_of(ranks[unseen], column(check)[unseen])
 
 
 def test_estimated_silhouettes_of_the_account_groups(spark, medium_data):
@@ -154,11 +172,25 @@ def test_routine_tiers_reuse_the_export(spark, output, small_data, empty_data, r
     expected = tiers_of(labels, rated.rfm_score)
     assert column(tiers, "segment").tolist() == [expected[label] for label in labels]
     assert column(tiers, "rfm_score").tolist() == rated.rfm_score.tolist()
-    silhouette = round(brute_force.silhouette(ranks, labels), 4)
+    silhouette = silhouette_of(ranks, labels)
     assert rows(tiers.select("k", "silhouette").distinct()) == [(len(expected), silhouette)]
     assert_same_rows(segmentation.kmeans_tiers(spark, empty_data, output.root), first_result)
 
 
+def test_routine_tiers_never_start_from_a_mixed_export(
+    spark, output, monkeypatch, small_data, awkward_data, rated
+):
+    def stop(*_, **__):
+        raise OSError("simulated loss of the application")
+
+    ledger.export_master_tables(spark, awkward_data, output.root)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(master_tables, "build_rfm", stop)
+        ledger.export_master_tables(spark, small_data, output.root)
+    tiers = segmentation.kmeans_tiers(spark, small_data, output.root)
+    assert column(tiers, "customer_id").tolist() == rated.customer_id.tolist()
+
+
 def test_two_customers_cannot_fill_three_tiers(spark, tmp_path):
     lines = [sample_data.line(customer=number, quantity=number) for number in (1, 2)]
     data = sample_data.write_folder(tmp_path, invoice_lines=sample_data.numbered(lines))

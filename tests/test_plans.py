@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import sample_data
@@ -32,13 +33,18 @@ def checkpointed_plans(spark, configure, monkeypatch):
     """The plans of all intermediate results that a test causes."""
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     frame_type, plans = type(spark.range(1)), []
-    checkpoint = frame_type.checkpoint
+    checkpoint, write = frame_type.checkpoint, DataFrameWriter.parquet
 
     def record(frame):
         plans.append(plan_of(frame))
         return checkpoint(frame)
 
+    def record_written(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
     monkeypatch.setattr(frame_type, "checkpoint", record)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_written)
     return plans
 
 
@@ -106,6 +112,27 @@ def test_one_cleaning_and_no_cross_join_or_udf(spark, small_data, checkpointed_p
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plans)
 
 
+@pytest.mark.parametrize(
+    "query", [groupings.tier_top_products, profiles.density_curves, ledger.ingest_workbooks]
+)
+def test_no_checkpoint_has_a_row_per_line(spark, small_data, monkeypatch, query):
+    frame_type, columns = type(spark.range(1)), []
+    checkpoint = frame_type.checkpoint
+
+    def record(frame):
+        columns.append(set(frame.columns))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
+    query(spark, small_data)
+    assert not any({"invoice_id", "quantity"} <= names for names in columns)
+
+
+def test_both_kinds_of_line_are_written_in_one_pass(spark, small_data, checkpointed_plans):
+    ledger.clean_transactions(spark, small_data)
+    assert "\n".join(checkpointed_plans).count("invoice_lines.parquet") == 1
+
+
 def test_top_values_are_cut_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(profiles.top_values(spark, small_data)))
 
