@@ -33,21 +33,29 @@ def checkpointed_plans(spark, configure, monkeypatch):
     """The plans of all intermediate results that a test causes."""
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     frame_type, plans = type(spark.range(1)), []
-    checkpoint, write = frame_type.checkpoint, DataFrameWriter.parquet
+    checkpoint = frame_type.checkpoint
 
     def record(frame):
         plans.append(plan_of(frame))
         return checkpoint(frame)
 
-    def record_written(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
     monkeypatch.setattr(frame_type, "checkpoint", record)
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_written)
     return plans
 
 
+@pytest.fixture
+def stored_plans(checkpointed_plans, monkeypatch):
+    """Those, and the plans of all tables that it writes."""
+    write = DataFrameWriter.parquet
+
+    def record(writer, path):
+        checkpointed_plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return checkpointed_plans
+
+
 @pytest.fixture(scope="module")
 def skewed_data(tmp_path_factory):
     """A third of the lines are copies, a third are one customer's, and most spends tie."""
@@ -106,8 +114,8 @@ def test_the_cleaning_rules_reach_the_scan(spark, small_data, checkpointed_plans
         trading.cancellation_summary,
     ],
 )
-def test_one_cleaning_and_no_cross_join_or_udf(spark, small_data, checkpointed_plans, query):
-    plans = "\n".join([plan_of(query(spark, small_data)), *checkpointed_plans])
+def test_one_cleaning_and_no_cross_join_or_udf(spark, small_data, stored_plans, query):
+    plans = "\n".join([plan_of(query(spark, small_data)), *stored_plans])
     assert plans.count("invoice_lines.parquet") == 1
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plans)
 
@@ -128,9 +136,9 @@ def test_no_checkpoint_has_a_row_per_line(spark, small_data, monkeypatch, query)
     assert not any({"invoice_id", "quantity"} <= names for names in columns)
 
 
-def test_both_kinds_of_line_are_written_in_one_pass(spark, small_data, checkpointed_plans):
+def test_both_kinds_of_line_are_written_in_one_pass(spark, small_data, stored_plans):
     ledger.clean_transactions(spark, small_data)
-    assert "\n".join(checkpointed_plans).count("invoice_lines.parquet") == 1
+    assert "\n".join(stored_plans).count("invoice_lines.parquet") == 1
 
 
 def test_top_values_are_cut_before_the_shuffle(spark, small_data):
