@@ -5,14 +5,14 @@ reduced in the same passes. All lengths are in lattice steps.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.clustering.blocks import Blocks
 from tierwise.operators.clustering.points import AXES, NOISE
-from tierwise.operators.lookups import look_up
+from tierwise.operators.lookups import Lookup
 from tierwise.operators.totals import with_totals
 from tierwise.runtime import materialize, materialize_measured
 
@@ -23,7 +23,7 @@ MAX_HIDDEN_SHARE = 0.0005
 
 GROUP = ("run", "cluster")
 CENTRE = tuple(f"centre_{axis}" for axis in AXES)
-_OUTLINE = (*GROUP, "n_clusters", "members", *CENTRE, "scatter", "side")
+_OUTLINE = (*GROUP, "members", *CENTRE, "scatter", "side")
 _ROUNDING = 1e-14
 
 
@@ -36,7 +36,7 @@ class Shapes:
     groups: DataFrame
     group_blocks: Blocks
     # One row per patch: its ``weight``, centroid as ``AXES``, ``variance``, and its group's
-    # counts, ``CENTRE`` and ``scatter``, the mean squared distance from that centre.
+    # ``members``, ``CENTRE`` and ``scatter``, the mean squared distance from that centre.
     patches: DataFrame
     patch_blocks: Blocks
 
@@ -46,10 +46,10 @@ def measure_shapes(labelled: DataFrame, single_points: bool = False) -> Shapes:
 
     Otherwise the number of patches depends on a group's form but hardly on its size.
     """
-    outlines = _outlines(labelled, single_points)
+    outlines = Lookup.of(_outlines(labelled, single_points))
+    patches = materialize(_patches(labelled, outlines))
+    is_coarse = F.col("hidden") > MAX_HIDDEN_SHARE * F.col("spread")
     while True:
-        patches = materialize(_patches(labelled, outlines))
-        is_coarse = F.col("hidden") > MAX_HIDDEN_SHARE * F.col("spread")
         groups, sizes = materialize_measured(
             _groups(patches),
             coarse=F.count_if(is_coarse),
@@ -64,8 +64,11 @@ def measure_shapes(labelled: DataFrame, single_points: bool = False) -> Shapes:
                 patches.drop("side", "sse", "distance"),
                 Blocks(sizes["runs"], sizes["patches"] or 0),
             )
-        finer = F.when(is_coarse, F.ceil(F.col("side") / 3)).otherwise(F.col("side"))
-        outlines = groups.withColumn("side", finer).select(*_OUTLINE)
+        finer = groups.where(is_coarse).withColumn("side", F.ceil(F.col("side") / 3))
+        again = replace(outlines, table=finer.select(*GROUP, F.lit(True).alias("again")))
+        fine = again.join_to(patches, GROUP, "left").where(F.isnull("again")).drop("again")
+        recut = _patches(labelled, replace(outlines, table=finer.select(*_OUTLINE)))
+        patches = materialize(fine.unionByName(recut))
 
 
 def _squared_gap(left: Sequence[str], right: Sequence[Column]) -> Column:
@@ -84,22 +87,21 @@ def _outlines(labelled: DataFrame, single_points: bool) -> DataFrame:
     mean_square = F.sum(squares * F.col("weight")) / members
     variance = mean_square - sum(mean * mean for mean in means)
     side = F.floor(F.sqrt(F.abs(variance)) / PATCHES_PER_RADIUS) + 1
-    outlines = labelled.groupBy(*GROUP).agg(
+    return labelled.groupBy(*GROUP).agg(
         members.alias("members"),
         *[mean.alias(name) for mean, name in zip(means, CENTRE)],
         # Rounding errors grow with the mean square, and must not make the scatter too small.
         (variance + _ROUNDING * mean_square).alias("scatter"),
         (F.lit(1) if single_points else side).alias("side"),
     )
-    return with_totals(outlines, ["run"], n_clusters=F.count_if(F.col("cluster") != NOISE))
 
 
-def _patches(labelled: DataFrame, outlines: DataFrame) -> DataFrame:
+def _patches(labelled: DataFrame, outlines: Lookup) -> DataFrame:
     weight, from_centre = F.col("weight"), _squared_gap(AXES, [F.col(name) for name in CENTRE])
     cube = [F.floor(F.col(axis) / F.col("side")).alias(f"cube_{axis}") for axis in AXES]
     scatter = F.abs(F.col("sse") / weight - from_centre)
     return (
-        look_up(labelled, outlines, GROUP)
+        outlines.join_to(labelled, GROUP)
         .groupBy(*_OUTLINE, *cube)
         .agg(
             F.sum(weight).alias("weight"),
@@ -123,6 +125,7 @@ def _groups(patches: DataFrame) -> DataFrame:
     in_runs = with_totals(
         groups,
         ["run"],
+        n_clusters=F.count_if(F.col("cluster") != NOISE),
         first_cluster=F.min("cluster"),
         run_groups=F.count("*"),
         run_patches=F.sum("patches"),

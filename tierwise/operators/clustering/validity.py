@@ -37,7 +37,8 @@ def score_labellings(labelled: DataFrame, unit: Fraction, exact: bool = True) ->
         F.sum("sse").alias("within"),
         F.sum("between").alias("between"),
     )
-    silhouettes = mean_silhouettes(shapes.patches.where(is_scored), shapes.patch_blocks)
+    scored = shapes.patches.join(runs.where(is_scored).select("run"), "run", "left_semi")
+    silhouettes = mean_silhouettes(scored, shapes.patch_blocks)
     blurs = _rivals(shapes).groupBy("run").agg(F.avg("worst_ratio").alias("blur"))
     contrast = F.try_divide(F.col("between") * (members - groups), F.col("within") * (groups - 1))
     return (

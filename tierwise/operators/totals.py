@@ -13,11 +13,12 @@ from tierwise.runtime import materialize
 def with_totals(summary: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Add aggregates over each ``by`` group, or over all rows, to a table of a row per group.
 
-    It is meant for what an aggregate has already reduced, such as weekdays, tiers or clusters.
+    It is meant for what an aggregate has already reduced, such as weekdays, tiers or clusters. With
+    ``by``, that aggregate runs twice, so its input should be materialised; unlike a window, the
+    join does not bring all rows of a group into one task.
     """
     if by:
-        window = Window.partitionBy(*by)
-        return summary.withColumns({name: value.over(window) for name, value in totals.items()})
+        return summary.join(summary.groupBy(*by).agg(*named(totals)), list(by))
     summary = materialize(summary)
     overall = summary.agg(F.struct(*named(totals))).scalar()
     return summary.withColumn("_totals", overall).select(*summary.columns, "_totals.*")
