@@ -6,10 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm import plain
+from tests.llm import corpora, plain
 from tests.llm.comparing import assert_rows
 from tierwise.llm import queries, queries_sql
 
+ALL = [
+    queries.source_mix,
+    queries.document_languages,
+    queries.benchmark_overlap,
+    queries.quality_scores,
+    queries.near_duplicate_groups,
+    queries.repeated_passages,
+    queries.model_scores,
+    queries.rule_verdicts,
+    queries.repeated_lines,
+    queries.repeated_bytes,
+]
+
 
 @pytest.fixture(scope="module")
 def table(small_data):
@@ -98,20 +111,13 @@ def test_the_model_predicts_held_out_text_nearly_as_well_as_its_own(spark, small
     assert unseen < min(1.15 * seen, 3)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.source_mix,
-        queries.document_languages,
-        queries.benchmark_overlap,
-        queries.quality_scores,
-        queries.near_duplicate_groups,
-        queries.repeated_passages,
-        queries.model_scores,
-        queries.rule_verdicts,
-        queries.repeated_lines,
-        queries.repeated_bytes,
-    ],
-)
+@pytest.mark.parametrize("query", ALL)
 def test_no_documents_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("query", ALL)
+def test_rows_of_nothing_but_nulls_each_get_a_row(spark, tmp_path, query):
+    nulls = [None, None]
+    data = corpora.write_folder(tmp_path, corpora.documents(nulls, nulls, nulls, nulls))
+    assert len(query(spark, data).collect()) == 2
