@@ -35,6 +35,8 @@ HUB_GROWTH = 32
 
 # A shingle's place in the global order: the logarithm of its frequency, then so many hash bits.
 _HASH_BITS = 57
+# An entry knows this many of the shingles before it.
+_LOOK_BACK = 2
 _PROFILE = "block long, row long, doc_id long, size long, digest binary, shared array<long>"
 
 
@@ -165,13 +167,7 @@ def _link(sets: DataFrame, similarity: Similarity) -> Lookup:
     list with the rest of it and takes them off. A list is done when one component is left in it.
     """
     fragments = Fragments.of(sets, similarity.fragments)
-    above, below = similarity.ratio
-    least_overlap = F.expr(f"({above} * size + {below - 1}) div {below}").cast("int")
-    rarest = F.slice("shared", 1, F.size("shared") - least_overlap + 1)
-    entries = sets.select(
-        "node", "size", F.size("shared").alias("held"), F.posexplode(rarest).alias("at", "shingle")
-    ).select("shingle", "node", "size", (F.col("held") - F.col("at")).alias("rest"))
-
+    entries = _entries(sets, similarity)
     components = Lookup(small_table(sets.sparkSession, [], "node long, component long"), 0)
     for hubs in (HUB_GROWTH**exponent for exponent in count()):
         lists = _open_lists(_with_components(entries, components), hubs, similarity)
@@ -188,6 +184,19 @@ def _link(sets: DataFrame, similarity: Similarity) -> Lookup:
         entries = lists.where("waits").select(entries.columns)
 
 
+def _entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rarest shingles of each set, each with the ``rest`` from it on and a few ``earlier``."""
+    above, below = similarity.ratio
+    least_overlap = F.expr(f"({above} * size + {below - 1}) div {below}").cast("int")
+    rarest = F.slice("shared", 1, F.size("shared") - least_overlap + 1)
+    looked_back = F.least("at", F.lit(_LOOK_BACK))
+    return sets.select("*", F.posexplode(rarest).alias("at", "shingle")).select(
+        *("shingle", "node", "size"),
+        (F.size("shared") - F.col("at")).alias("rest"),
+        F.slice("shared", F.col("at") - looked_back + 1, looked_back).alias("earlier"),
+    )
+
+
 def _with_components(nodes: DataFrame, components: Lookup) -> DataFrame:
     joined = components.join_to(nodes, ["node"], "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
@@ -228,7 +237,9 @@ def _open_lists(entries: DataFrame, hubs: int, similarity: Similarity) -> DataFr
 
 
 def _candidates(lists: DataFrame, similarity: Similarity) -> DataFrame:
-    of_hub = (F.col(name).alias(f"hub_{name}") for name in ("node", "component", "size", "rest"))
+    """Pairs of an entry and a hub. Those with an earlier shingle in common are left to its list."""
+    described = ("node", "component", "size", "rest", "earlier")
+    of_hub = (F.col(name).alias(f"hub_{name}") for name in described)
     hubs = lists.where("is_hub").select("shingle", *of_hub)
     sizes = F.col("size") + F.col("hub_size")
     return (
@@ -236,6 +247,7 @@ def _candidates(lists: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("component") != F.col("hub_component"))
         .where(~F.col("is_hub") | (F.col("node") > F.col("hub_node")))
         .where(similarity.reached(F.least("rest", "hub_rest"), sizes))
+        .where(~F.arrays_overlap("earlier", "hub_earlier"))
         .select("node", F.col("hub_node").alias("other"), sizes.alias("sizes"))
         .distinct()
     )
