@@ -2,10 +2,11 @@
 
 The join partitions vertically (Rong et al., 2017). Shingles have one global order, rarest first,
 which is cut into fragments. A pair's overlap is counted in each fragment apart, and the parts are
-summed. Three filters, none of which loses a link, decide which pairs are counted:
+summed. Four filters, none of which loses a link, decide which pairs are counted:
 
 * Equal sets are merged, and shingles of a single document are counted but not carried.
 * Two sets must share one of their rarest shingles, with enough left after it for a link.
+* Parity bitmaps (Sandes et al., 2017) differ in no more bits than the sets do in shingles.
 * Sets that are linked through others already are not compared, so a crowd of near copies costs
   about one comparison each.
 """
@@ -37,7 +38,11 @@ HUB_GROWTH = 32
 _HASH_BITS = 57
 # An entry knows this many of the shingles before it.
 _LOOK_BACK = 2
-_PROFILE = "block long, row long, doc_id long, size long, digest binary, shared array<long>"
+_PARITY_WORDS = 4
+_PROFILE = (
+    "block long, row long, doc_id long, size long, digest binary, "
+    "shared array<long>, parity array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -100,16 +105,17 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _components(blocks: Blocks, similarity: Similarity) -> DataFrame:
     profiles = _profiles(blocks, similarity)
     seniority = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)), "digest", "row", "doc_id")
+    contents = [F.any_value(name).alias(name) for name in ("shared", "parity")]
     sets = finish_phase(
         profiles.where(F.size("shared") > 0)
         .groupBy("digest", "size")
-        .agg(F.min(seniority).alias("senior"), F.any_value("shared").alias("shared"))
+        .agg(F.min(seniority).alias("senior"), *contents)
         .withColumn("node", F.col("senior.row"))
     )
     grouped = _with_components(sets.select("node", "digest", "senior"), _link(sets, similarity))
     leaders = grouped.groupBy("component").agg(F.min("senior").alias("leader"))
     by_digest = look_up(grouped, leaders, ["component"]).select("digest", "leader")
-    return look_up(profiles.drop("shared"), by_digest, ["digest"], "left").select(
+    return look_up(profiles.drop("shared", "parity"), by_digest, ["digest"], "left").select(
         *("block", "row", "doc_id"),
         F.col("size").alias("n_shingles"),
         F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
@@ -120,7 +126,8 @@ def _components(blocks: Blocks, similarity: Similarity) -> DataFrame:
 def _profiles(blocks: Blocks, similarity: Similarity) -> DataFrame:
     """Each document's set: its size, a 128-bit digest and its ``shared`` shingles in order.
 
-    ``shared`` is left empty if other documents hold too few of the shingles for any link.
+    ``shared`` is left empty if other documents hold too few of the shingles for any link. Each of
+    its shingles flips one bit of ``parity``.
     """
     length, (above, below) = similarity.shingle_words, similarity.ratio
     census = take_census(blocks, lambda rows: (shingle_sets(rows["text"], length)[0], None))
@@ -134,6 +141,9 @@ def _profiles(blocks: Blocks, similarity: Similarity) -> DataFrame:
         rarity = np.log2(frequencies[carried]).astype(np.uint64) << _HASH_BITS
         places = (rarity | shingles[carried] >> (64 - _HASH_BITS)).view(np.int64)
         ordered = places[np.lexsort((places, owners[carried]))]
+        parity = np.zeros((len(sizes), _PARITY_WORDS), np.int64)
+        cells = owners[carried], (places >> 6) % _PARITY_WORDS
+        np.bitwise_xor.at(parity, cells, 1 << (places & 63))
         halves = [arrays.row_sums(half, offsets) for half in (shingles, arrays.scramble(shingles))]
         yield {
             "block": np.full(len(sizes), block.number),
@@ -142,6 +152,7 @@ def _profiles(blocks: Blocks, similarity: Similarity) -> DataFrame:
             "size": sizes,
             "digest": arrays.binary_column(2 * np.arange(len(offsets)), np.stack(halves, axis=1)),
             "shared": arrays.list_column(np.searchsorted(carried, offsets), ordered),
+            "parity": arrays.list_column(_PARITY_WORDS * np.arange(len(offsets)), parity.ravel()),
         }
 
     return finish_phase(blocks.map(profile, _PROFILE, census))
@@ -191,7 +202,8 @@ def _entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     rarest = F.slice("shared", 1, F.size("shared") - least_overlap + 1)
     looked_back = F.least("at", F.lit(_LOOK_BACK))
     return sets.select("*", F.posexplode(rarest).alias("at", "shingle")).select(
-        *("shingle", "node", "size"),
+        *("shingle", "node", "size", "parity"),
+        F.size("shared").alias("held"),
         (F.size("shared") - F.col("at")).alias("rest"),
         F.slice("shared", F.col("at") - looked_back + 1, looked_back).alias("earlier"),
     )
@@ -238,15 +250,17 @@ def _open_lists(entries: DataFrame, hubs: int, similarity: Similarity) -> DataFr
 
 def _candidates(lists: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of an entry and a hub. Those with an earlier shingle in common are left to its list."""
-    described = ("node", "component", "size", "rest", "earlier")
+    described = ("node", "component", "size", "rest", "earlier", "held", "parity")
     of_hub = (F.col(name).alias(f"hub_{name}") for name in described)
     hubs = lists.where("is_hub").select("shingle", *of_hub)
     sizes = F.col("size") + F.col("hub_size")
+    words = (F.col("parity")[i].bitwiseXOR(F.col("hub_parity")[i]) for i in range(_PARITY_WORDS))
+    at_most = F.shiftright(F.col("held") + F.col("hub_held") - sum(map(F.bit_count, words)), 1)
     return (
         look_up(lists, hubs, ["shingle"])
         .where(F.col("component") != F.col("hub_component"))
         .where(~F.col("is_hub") | (F.col("node") > F.col("hub_node")))
-        .where(similarity.reached(F.least("rest", "hub_rest"), sizes))
+        .where(similarity.reached(F.least("rest", "hub_rest", at_most), sizes))
         .where(~F.arrays_overlap("earlier", "hub_earlier"))
         .select("node", F.col("hub_node").alias("other"), sizes.alias("sizes"))
         .distinct()
