@@ -1,5 +1,6 @@
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tests.llm import corpora, plain
 from tierwise.llm.context_mixer import Contexts, Mixer
 from tierwise.llm.lm_scoring import score_documents
 
-CONTEXTS = Contexts(bits=18)
+CONTEXTS = Contexts()
 TRAINING = [corpora.prose(seed, 200) for seed in range(200)]
 UNSEEN = corpora.prose("unseen", 3000)
 # The bits that went into each of its words: the length, 8/3 syllables out of 8, and the full stop.
@@ -22,7 +23,7 @@ BASE = ["n_tokens", "n_known", "train_tokens", "base_score"]
 @pytest.fixture(scope="module")
 def mixer():
     portions = [pa.array(TRAINING[start::20]) for start in range(20)]
-    counts = CONTEXTS.count(portions).astype(np.float32)
+    counts = CONTEXTS.count(portions)
     return Mixer.of(CONTEXTS, counts, Mixer.of(CONTEXTS, counts).learn(portions))
 
 
@@ -73,3 +74,36 @@ def test_without_training_every_byte_takes_eight_bits(frame_of):
     result = by_key(score_documents(frame_of(["a b", None]), F.lit(True), CONTEXTS), "doc_id")
     assert [[result[row][name] for name in BASE] for row in (0, 1)] == [[3, 0, 0, 0], [1, 0, 0, 0]]
     assert [result[row]["bits_per_byte"] for row in (0, 1)] == pytest.approx([8, 8])
+
+
+def test_an_unseen_context_borrows_no_evidence_however_many_others_were_seen(frame_of):
+    # Random letters, made up for the test: they hold some hundred thousand contexts.
+    letters = np.random.default_rng(0).integers(97, 123, 300_000, np.uint8).tobytes().decode()
+    digits = "".join(map(str, range(1000, 1500)))
+    documents = frame_of([digits, digits[0] + "".join(sorted(digits[1:])), letters])
+    found = by_key(score_documents(documents, F.col("doc_id") < 2, Contexts((3, 4))), "doc_id")
+    assert found[0]["score"] == pytest.approx(found[1]["score"], rel=1e-9)
+
+
+@pytest.mark.parametrize("orders", [(0, 1, 2, 3, 4), (0, 7)])
+def test_the_counts_of_every_decision_equal_brute_force(orders):
+    def decisions(text, order):
+        framed = b"\xfe" * order + plain.lower(text).encode() + b"\xff"
+        for *context, byte in plain.windows(framed, order + 1):
+            for known in range(8):
+                yield (*context, f"{byte:08b}"[:known]), f"{byte:08b}"[known]
+
+    contexts, training, text = Contexts(orders), [*TRAINING[:5], "\0\0é", ""], UNSEEN[:300] + "\0é"
+    counts = contexts.count([pa.array(training)])
+    events = contexts.events(pa.array([text]))[0][: -orders[-1]]
+    for order, grams in zip(orders, contexts.grams(events)):
+        seen = Counter(decision for known in training for decision in decisions(known, order))
+        expected = [[seen[node, "0"], seen[node, "1"]] for node, _ in decisions(text, order)]
+        assert counts.decisions(grams).reshape(-1, 2).tolist() == expected
+
+
+@pytest.mark.parametrize("held_out", ["doc_id % 3 = 1", "true"])
+def test_joined_counts_give_the_scores_of_broadcast_ones(request, tied_frame, low_limits, held_out):
+    expected = score_documents(tied_frame, F.expr(held_out)).toArrow()
+    request.getfixturevalue("no_broadcasts")
+    assert_same_rows(score_documents(tied_frame, F.expr(held_out)).toArrow(), expected)

@@ -67,18 +67,27 @@ class Blocks:
         notes: DataFrame | None = None,
     ) -> DataFrame:
         """Turn each block, with the rows of ``notes`` that name it, into rows of ``schema``."""
-        table = self.table
-        if notes is not None:
-            note = F.struct(*(name for name in notes.columns if name != "block"))
-            bundles = notes.groupBy("block").agg(F.collect_list(note).alias("notes"))
-            table = table.join(bundles.hint("merge"), "block", "left")
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    yield from compute(_unpack(batch.slice(row, 1)))
+            for block in unpack(batches):
+                yield from compute(block)
 
-        return map_partitions(table, apply, schema)
+        return map_partitions(self.with_notes(notes), apply, schema)
+
+    def with_notes(self, notes: DataFrame | None) -> DataFrame:
+        """A row for ``unpack`` per block, with the rows of ``notes`` that name it."""
+        if notes is None:
+            return self.table
+        note = F.struct(*(name for name in notes.columns if name != "block"))
+        bundles = notes.groupBy("block").agg(F.collect_list(note).alias("notes"))
+        return self.table.join(bundles.hint("merge"), "block", "left")
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks in rows of ``Blocks.with_notes``, one at a time."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield _unpack(batch.slice(row, 1))
 
 
 def finish_phase(frame: DataFrame) -> DataFrame:

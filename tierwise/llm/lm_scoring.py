@@ -1,13 +1,15 @@
 """Score documents by how well a context-mixing model of the corpus predicts them.
 
-Training makes two passes over all training texts. In the first, tasks fill the predictors' tables,
-which are added up. In the second, each task adapts the mixing weights online, and those are
-averaged. The model then stays fixed, so no score depends on which texts are scored beside it.
+Training makes two passes over all training texts. The first counts every byte in each of its
+contexts, into a table that grows with the corpus. In the second, each task adapts the mixing
+weights online, and those are averaged. The model then stays fixed, so no score depends on which
+texts are scored beside it. A small table of counts is broadcast; a large one is joined to the
+contexts that each block holds. Either way a task reads the same, exact counts.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm import arrays
-from tierwise.llm.blocks import BLOCK_BYTES, Block, Blocks
+from tierwise.llm.blocks import BLOCK_BYTES, Block, Blocks, finish_phase, unpack
 from tierwise.llm.census import take_census, totals_of
-from tierwise.llm.context_mixer import Contexts, Mixer
-from tierwise.llm.frames import Columns, slices_by_size, text_sizes
+from tierwise.llm.context_mixer import Contexts, Counts, Mixer
+from tierwise.llm.frames import Columns, map_partitions, slices_by_size, text_sizes
 from tierwise.llm.partials import merge_partials
 from tierwise.llm.texts import Spans, Texts
+from tierwise.operators import lookups
+from tierwise.runtime import materialize_counted
 
+_GRAM_BYTES = 16
 _RESULT = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double, bits_per_byte double"
@@ -31,29 +36,61 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class ByteModel:
-    """A trained model. Its size is fixed by ``contexts``, whatever it was trained on."""
+    """A trained model. Without broadcast ``counts``, each block finds its own in its notes."""
 
     contexts: Contexts
-    counts: Broadcast
+    counts: Broadcast | None
     state: np.ndarray | None = None
 
-    def mixer(self) -> Mixer:
-        """The model, ready for use inside a task."""
+    def mixer(self, block: Block) -> Mixer:
+        """The model, ready for use on a block inside a task."""
+        if self.counts is None:
+            noted = (block.notes[name].flatten().to_numpy() for name in ("gram", "times"))
+            return Mixer.of(self.contexts, Counts.of(*noted), self.state)
         return Mixer.of(self.contexts, self.counts.value, self.state)
 
 
-def fit_byte_model(documents: DataFrame, contexts: Contexts = Contexts()) -> ByteModel:
-    """Train on the whole ``text`` of every row. Without rows, all bytes are equally likely."""
-    texts = documents.select("text")
-    counts = merge_partials(
-        texts, lambda rows: contexts.count(_texts(rows)), np.add, (1 << contexts.bits, 2), np.int64
-    )
-    shared = documents.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
+def count_grams(documents: DataFrame, contexts: Contexts = Contexts()) -> DataFrame:
+    """Every ``gram`` in the ``text`` of any row, and how many ``times`` it occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for texts in _texts(batches):
+            counts = contexts.count([texts])
+            yield {"gram": counts.grams.view(np.int64), "times": np.diff(counts.running)}
+
+    partial = map_partitions(documents.select("text"), count, "gram long, times long")
+    return partial.groupBy("gram").agg(F.sum("times").alias("times"))
+
+
+def fit_byte_model(
+    training: DataFrame, blocks: Blocks, contexts: Contexts = Contexts()
+) -> tuple[ByteModel, DataFrame | None]:
+    """Train on the whole ``text`` of every row. Without rows, all bytes are equally likely.
+
+    ``blocks`` hold these rows and those that are ``held_out``. Beside the model come the notes that
+    it needs on them, or None if its counts are broadcast.
+    """
+    table, size = materialize_counted(count_grams(training, contexts))
+    if size * _GRAM_BYTES <= lookups.BROADCAST_BYTES:
+        counts = Counts.of(*(column.to_numpy() for column in table.toArrow().columns))
+        shared, notes = training.sparkSession.sparkContext.broadcast(counts), None
+    else:
+        shared, notes = None, _counts_by_block(table, blocks, contexts)
     counted = ByteModel(contexts, shared)
-    state = merge_partials(
-        texts, lambda rows: counted.mixer().learn(_texts(rows)), np.add, contexts.state_shape, float
-    )
-    return ByteModel(contexts, shared, state)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        mixer, state = None, np.zeros(contexts.state_shape)
+        for block in unpack(batches):
+            fresh = counted.mixer(block)
+            mixer = replace(mixer or fresh, counts=fresh.counts)
+            in_training = ~block.documents["held_out"].to_numpy()
+            state = mixer.learn([block.documents["text"].filter(in_training)])
+        return state
+
+    # Weights settle over a long run of blocks, so there is only a learner per input partition.
+    runs = blocks.with_notes(notes).coalesce(max(training.rdd.getNumPartitions(), 1))
+    state = merge_partials(runs, learn, np.add, contexts.state_shape, float)
+    return ByteModel(contexts, shared, state), notes
 
 
 def score_documents(
@@ -73,19 +110,20 @@ def score_documents(
     is_held_out = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     documents = documents.select("doc_id", "text", is_held_out)
     training = documents.where(~F.col("held_out"))
-    model, ends = fit_byte_model(training, contexts), training.count()
+    blocks, ends = Blocks.of(documents), training.count()
+    model, gram_notes = fit_byte_model(training, blocks, contexts)
 
-    blocks = Blocks.of(documents)
     census = take_census(blocks, _training_counts, exact=True)
     kinds, words = census.agg(F.sum("distinct_keys"), F.sum("occurrences")).fillna(0).first()
     tokens, vocabulary = words + ends, kinds + (ends > 0)
 
     def score(block: Block) -> Iterator[Columns]:
         spans, hashes, numbers = _vocabulary(block.documents)
-        counts = totals_of(hashes, block, exact=True)
+        replies = block.notes.filter(block.notes["totals"].is_valid())
+        counts = totals_of(hashes, replace(block, notes=replies), exact=True)
         evidence = arrays.row_sums(np.log10(counts + 1)[numbers], spans.offsets)
         norm = (spans.counts + 1) * math.log10(tokens + vocabulary + 1)
-        bits = model.mixer().code_lengths(block.documents["text"])
+        bits = model.mixer(block).code_lengths(block.documents["text"])
         yield {
             "doc_id": block.documents["doc_id"],
             "held_out": block.documents["held_out"],
@@ -97,7 +135,26 @@ def score_documents(
             "bits_per_byte": bits / text_sizes(block.documents["text"]),
         }
 
-    return blocks.map(score, _RESULT, census)
+    if gram_notes is None:
+        return blocks.map(score, _RESULT, census)
+    return blocks.map(score, _RESULT, census.unionByName(gram_notes, allowMissingColumns=True))
+
+
+def _counts_by_block(table: DataFrame, blocks: Blocks, contexts: Contexts) -> DataFrame:
+    """For each block and each context in it, the counts of all bytes that follow that context."""
+
+    def ask(block: Block) -> Iterator[Columns]:
+        events, _ = contexts.distinct_events(block.documents["text"])
+        wanted = np.unique(contexts.grams(events).view(np.int64) >> 8)
+        yield {"block": np.full(len(wanted), block.number), "context": wanted}
+
+    followers = (
+        table.groupBy(F.shiftright("gram", 8).alias("context"))
+        .agg(F.sort_array(F.collect_list(F.struct("gram", "times"))).alias("seen"))
+        .select("context", "seen.gram", "seen.times")
+    )
+    asked = blocks.map(ask, "block long, context long")
+    return finish_phase(lookups.look_up(asked, followers, ["context"]).drop("context"))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
