@@ -118,6 +118,24 @@ def test_hidden_and_old_files_are_loaded_and_headers_recorded(output, tmp_path):
     assert rows(headers) == [(number, [name, *HEADER[1:]]) for number, name in rows(lines)]
 
 
+def test_hidden_files_are_read_where_they_lie(output, tmp_path, monkeypatch):
+    names = [".a 100%.xlsx", "_archive/b%20#é?.xlsx", "_c.xlsx"]
+    (tmp_path / "in" / "_archive").mkdir(parents=True)
+    for name in names:
+        (tmp_path / "in" / name).write_bytes(workbook([HEADER, line(text=name)]))
+    monkeypatch.setattr("tierwise.sources.files.copy", lambda *_: pytest.fail("a file was copied"))
+    lines = ingest_workbooks(str(tmp_path / "in"), output).select("file_id", "description")
+    assert rows(lines) == list(enumerate(names, 1))
+
+
+def test_a_hidden_file_that_only_hadoop_can_open_is_loaded(output, tmp_path, configure):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "_a.xlsx").write_bytes(workbook([HEADER, line(text="mounted")]))
+    configure({"fs.viewfs.mounttable.depots.link./mount": tmp_path.as_uri()})
+    lines = ingest_workbooks("viewfs://depots/mount/in", output).select("file_id", "description")
+    assert rows(lines) == [(1, "mounted")]
+
+
 def test_a_sheet_that_breaks_off_late_gives_no_lines(spark, output):
     whole, damaged = zipfile.ZipFile(io.BytesIO(workbook([HEADER, *[line()] * 500]))), io.BytesIO()
     with zipfile.ZipFile(damaged, "w") as archive:

@@ -3,12 +3,17 @@
 Spark's file sources pass over empty files, over names that start with ``_`` or ``.`` and over all
 below such a folder, and its streams ignore files with an old time stamp. Here the folder's own
 listing says what is there. Empty files become uploads without bytes, which end in the quarantine,
-and hidden ones are read from a copy under a plain name.
+and tasks read the hidden ones with Arrow. Where only Hadoop can open a hidden file, for its file
+system or its credentials, it is read from a copy under a plain name.
 """
 
 import re
+from collections.abc import Iterator
+from functools import cache
 from itertools import batched
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +28,8 @@ _LISTING = "path string, is_empty boolean, is_hidden boolean"
 _FILES_PER_PAGE = 50_000
 # The names of files and folders that Spark does not list.
 _HIDDEN = re.compile(r"(?!_metadata|_common_metadata)(\..*|_[^=]*|.*\._COPYING_)", re.DOTALL)
+# Hadoop writes a scheme, perhaps a host, and then the path without any escapes.
+_ROOT_AND_PATH = re.compile(r"([^:/]+:(?://[^/]*)?/)(.*)", re.DOTALL)
 _WATCHED = "watched_folder"
 
 
@@ -83,13 +90,45 @@ def _read_overlooked(listed: DataFrame) -> DataFrame:
     hidden = listed.where("NOT is_empty").select("file_id", "path")
     if hidden.isEmpty():
         return uploads
+    dealt = hidden.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id")
+    read = materialize(dealt.mapInArrow(_with_content, "file_id long, path string, content binary"))
+    uploads = uploads.union(_as_uploads(read.where("content IS NOT NULL")))
+    unopened = read.where("content IS NULL").drop("content")
+    return uploads if unopened.isEmpty() else uploads.union(_read_copies(unopened))
+
+
+def _with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the bytes at each ``path``, a file at a time; null where Arrow cannot read them."""
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            columns = [*batch.slice(row, 1).columns, pa.array([_read_bytes(path)], pa.binary())]
+            yield pa.record_batch(columns, [*batch.schema.names, "content"])
+
+
+def _read_bytes(path: str) -> bytes | None:
+    root, below = _ROOT_AND_PATH.fullmatch(path).groups()
+    try:
+        system, base = _file_system(root)
+        with system.open_input_file(f"{base.rstrip('/')}/{below}") as file:
+            return file.read()
+    except (OSError, ImportError, ValueError, pa.ArrowException):
+        return None
+
+
+@cache
+def _file_system(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(root)
+
+
+def _read_copies(hidden: DataFrame) -> DataFrame:
+    spark = hidden.sparkSession
     copies = new_work_folder(spark, "uploads")
     for file_id, path in hidden.toLocalIterator():
         files.copy(spark, path, f"{copies}/{file_id}.xlsx")
     contents = spark.read.load(copies, "binaryFile", _SCHEMA).select(
         F.regexp_extract("path", r"(-?\d+)\.xlsx$", 1).cast("long").alias("file_id"), "content"
     )
-    return uploads.union(_as_uploads(look_up(contents, hidden, ["file_id"])))
+    return _as_uploads(look_up(contents, hidden, ["file_id"]))
 
 
 def _as_uploads(found: DataFrame) -> DataFrame:
