@@ -29,9 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and count ``n_chars`` anew where any went.
 
+    The first occurrence of each line stays, so that a text with many copies survives in one.
     Every row stays, also if its text is null or has become empty.
     """
-    stripped = drop_repeated_lines(enclosed(docs))
+    stripped = drop_repeated_lines(enclosed(docs), keep_first=True)
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         recounted = F.when(F.size("dropped_lines") > 0, F.length("text"))

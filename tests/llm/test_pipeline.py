@@ -33,13 +33,21 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(run):
     assert survivors == [[*range(12), *rest] for rest in ([14, 15, 16], [14, 15, 16], [16], [])]
     assert all(stage.schema.types == table.schema.types for stage in filtered)
     left = by_key(filtered[-1], "doc_id")
-    for number, text in enumerate(clean):
+    kept = [clean[0] + FOOTER, *clean[1:]]
+    for number, text in enumerate(kept):
         assert (left[number]["text"], left[number]["n_chars"]) == (text, len(text))
     words = dict.fromkeys("ab", 0)
     for reading in records(mixed):
-        assert clean[reading["doc_id"]].startswith(reading["text"])
+        assert kept[reading["doc_id"]].startswith(reading["text"])
         words[reading["source"]] += len(plain.words(reading["text"]))
-    assert words == {"a": 480, "b": 960}
+    assert words == {"a": 481, "b": 963}
+
+
+def test_a_text_with_many_copies_reaches_the_mix_in_its_first_copy(run):
+    copied, single = corpora.prose("copied", 120), corpora.prose("single", 120)
+    *_, mixed = run(corpora.documents([copied] * 12 + [single], sources=["a"] * 13))
+    readings = sorted((reading["doc_id"], reading["text"]) for reading in records(mixed))
+    assert readings == [(0, copied), (12, single)]
 
 
 def test_odd_rows_and_further_columns_pass_all_stages(run):
