@@ -32,3 +32,11 @@ def test_a_local_session_makes_its_own_folder_once():
 def test_the_failure_of_a_concurrent_step_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, {"fine": spark.range(3).count, "broken": lambda: 1 / 0})
+
+
+def test_size_estimates_do_not_compound_in_a_loop_of_joins(spark):
+    frame = spark.range(5)
+    for _ in range(7):
+        frame = runtime.materialize(frame.join(frame.toDF("id"), "id"))
+    assert sorted(row.id for row in frame.collect()) == [0, 1, 2, 3, 4]
+    assert frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
