@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import corpora, plain
 from tests.llm.comparing import assert_rows
+from tierwise.llm import suffix_array_dedup
 from tierwise.llm.suffix_array import common_prefixes, merge_runs, sort_suffixes
 from tierwise.llm.suffix_array_dedup import remove_repeated_bytes
 
@@ -50,3 +52,21 @@ def test_strings_spread_over_shards_are_merged(frame_of, low_limits, length, anc
     documents = list(zip(range(len(texts), 0, -1), texts))
     result = remove_repeated_bytes(frame_of(texts, range(len(texts), 0, -1)), length, anchor)
     assert_rows(result, plain.without_repeated_bytes(documents, length))
+
+
+def test_no_shuffle_carries_as_many_bytes_of_passages_as_the_corpus_has(
+    frame_of, low_limits, monkeypatch
+):
+    carried, search = [], suffix_array_dedup.map_partitions
+
+    def weighing(passages, *more):
+        carried.append(passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+        return search(passages, *more)
+
+    monkeypatch.setattr(suffix_array_dedup, "map_partitions", weighing)
+    monkeypatch.setattr(suffix_array_dedup, "WAVE_BYTES", 0, raising=False)
+    originals = [corpora.prose(f"wave {number}", 200) for number in range(6)]
+    texts = originals * 2 + [corpora.edited(originals[0], seed, 3)[:200] for seed in range(4)]
+    result = remove_repeated_bytes(frame_of(texts))
+    assert_rows(result, plain.without_repeated_bytes(list(enumerate(texts))))
+    assert max(carried) < len("".join(texts)) < sum(carried) / 3
