@@ -7,6 +7,7 @@ from tests import brute_force
 from tests import point_clouds as clouds
 from tests.comparing import by_key, only
 from tierwise.operators.clustering.validity import group_separation, score_labellings
+from tierwise.operators.tasks import Groups
 
 
 def labelled(spark, labellings):
@@ -106,3 +107,19 @@ def test_equal_rivals_go_to_the_lowest_group(spark, layout):
     groups = by_key(group_separation(frame, clouds.UNIT), "cluster")
     assert (groups[5]["rival_group"], groups[5]["worst_ratio"]) == (2, pytest.approx(0.2))
     assert (groups[0]["rival_group"], groups[0]["worst_ratio"]) == (None, None)
+
+
+def test_the_copies_on_their_way_do_not_grow_with_the_blocks(spark, monkeypatch):
+    shuffled, apply = [], Groups.apply
+
+    def counting(groups, frame, *more):
+        shuffled.append(frame.count())
+        return apply(groups, frame, *more)
+
+    monkeypatch.setattr(Groups, "apply", counting)
+    monkeypatch.setattr("tierwise.operators.clustering.blocks.BLOCK_ROWS", 15)
+    places = clouds.rating_like(300)
+    labels = places[:, 2] // 251
+    scores = only(score_labellings(labelled(spark, {0: (places, labels)}), clouds.UNIT))
+    assert scores["silhouette"] == round(brute_force.silhouette(places, labels), 4)
+    assert max(shuffled) <= len(places)

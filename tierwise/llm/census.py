@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm import arrays
-from tierwise.llm.blocks import Block, Blocks, finish_phase
+from tierwise.llm.blocks import Block, Blocks
 from tierwise.llm.frames import Columns
+from tierwise.runtime import finish_phase
 
 # One group merges the arrays of about two to this power senders.
 FAN_BITS = 9

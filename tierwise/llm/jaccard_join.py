@@ -22,14 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm import arrays
-from tierwise.llm.blocks import Block, Blocks, finish_phase
+from tierwise.llm.blocks import Block, Blocks
 from tierwise.llm.census import take_census, totals_of
 from tierwise.llm.frames import LAST_ID, Columns
 from tierwise.llm.text_measures import repeats_within
 from tierwise.llm.texts import Texts
 from tierwise.operators.components import connected_components
 from tierwise.operators.lookups import FIELD_BYTES, Lookup, look_up
-from tierwise.runtime import materialize_counted, materialize_measured, small_table
+from tierwise.runtime import finish_phase, materialize_counted, materialize_measured, small_table
 
 # Each pass compares a shingle's holders with this many times more of them than the pass before.
 HUB_GROWTH = 32

@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm import arrays
-from tierwise.llm.blocks import BLOCK_BYTES, Block, Blocks, finish_phase, unpack
+from tierwise.llm.blocks import BLOCK_BYTES, Block, Blocks, unpack
 from tierwise.llm.census import take_census, totals_of
 from tierwise.llm.context_mixer import Contexts, Counts, Mixer
 from tierwise.llm.frames import Columns, map_partitions, slices_by_size, text_sizes
 from tierwise.llm.partials import merge_partials
 from tierwise.llm.texts import Spans, Texts
 from tierwise.operators import lookups
-from tierwise.runtime import materialize_counted
+from tierwise.runtime import finish_phase, materialize_counted
 
 _GRAM_BYTES = 16
 _RESULT = (

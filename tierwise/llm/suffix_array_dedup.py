@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm import arrays
-from tierwise.llm.blocks import Block, Blocks, finish_phase
+from tierwise.llm.blocks import Block, Blocks
 from tierwise.llm.frames import Columns, map_partitions, ordering_ids, slices_by_size, whole_groups
 from tierwise.llm.repeats import (
     PASSAGE,
@@ -41,6 +41,7 @@ from tierwise.llm.repeats import (
 from tierwise.llm.suffix_array import common_prefixes, merge_runs, sort_suffixes
 from tierwise.llm.texts import Texts, cut_bytes
 from tierwise.llm.winnowing import Anchors, check_lengths, winnow
+from tierwise.runtime import finish_phase
 
 # A shard of this size is sorted within the processor's cache.
 SHARD_BYTES = 1 << 16
