@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
+from tierwise.operators.clustering import geometry
 from tierwise.operators.clustering.geometry import ball_sums
 from tierwise.operators.clustering.points import MAX_EXTENT
 
@@ -20,3 +21,28 @@ def test_ball_sums_are_exact_on_and_just_off_the_boundary(extent, seed, point_co
     limits = np.maximum(squares[:, 0] - random.integers(0, 2, ball_count), 0)
     expected = (squares <= limits[:, None]) @ values
     assert np.array_equal(ball_sums(places, values, centres, limits), expected)
+
+
+def share_measured(monkeypatch, search, places, centres):
+    """Check a search on balls whose border meets a point, and return its share of all distances."""
+    measured, measure = [], geometry._sums_within
+
+    def counting(balls, limits, points, values):
+        measured.append(len(balls) * len(points))
+        return measure(balls, limits, points, values)
+
+    monkeypatch.setattr(geometry, "_sums_within", counting)
+    squares = brute_force.squared(centres, places)
+    limits = np.sort(squares)[:, len(places) // 30] - np.arange(len(centres)) % 2
+    assert np.array_equal(
+        search(places, places * 1000, centres, limits), (squares <= limits[:, None]) @ places * 1000
+    )
+    return sum(measured) / squares.size
+
+
+@pytest.mark.parametrize("extent", [200, 10**6, MAX_EXTENT])
+def test_a_crowd_of_balls_is_measured_only_against_its_shell(monkeypatch, extent):
+    random = np.random.default_rng(0)
+    places = random.integers(0, extent, (20_000, 3))
+    centres = extent // 2 + random.integers(0, extent // 100, (300, 3))
+    assert share_measured(monkeypatch, geometry.crowded_ball_sums, places, centres) < 0.03
