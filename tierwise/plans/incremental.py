@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import month_start, wall_clock
 from tierwise.operators import rfm
 from tierwise.operators.cleaning import cancellations_of, clean_lines, purchases_of
+from tierwise.operators.sieve import Sieve
 from tierwise.runtime import materialize, materialize_measured, run_together
 from tierwise.schema import CLEAN_LINE_SCHEMA, FEED_ORDER, LEDGER_ORDER, LINE_COLUMNS
 from tierwise.settings import DEFAULT_RULES, TradeRules
@@ -58,7 +59,7 @@ class LineStore:
     """The stored purchases and cancellations, which never hold the same line twice.
 
     Both are partitioned by invoice month. A repeat has the same date as its original, so a
-    delivery is compared only with the months that it touches.
+    delivery scans only the months that it touches, and moves only the lines of its own invoices.
     """
 
     def __init__(self, output: OutputFolder, rules: TradeRules = DEFAULT_RULES):
@@ -95,7 +96,8 @@ class LineStore:
         month = F.col("month").cast("string")
         lines, touched = materialize_measured(lines, months=F.collect_set(month))
         nearby = self._stored(before=batch).where(month.isin(touched["months"]) | month.isNull())
-        return materialize(rows_not_stored(lines, nearby, LINE_COLUMNS))
+        alike, _ = Sieve.of(lines, (*_INVOICE_KEYS, "invoice_date")).split(nearby)
+        return materialize(rows_not_stored(lines, alike, LINE_COLUMNS))
 
 
 class CustomerStore:
