@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tests import sample_data
-from tierwise.operators import sieve
+from tierwise.operators import cleaning, sieve
 from tierwise.plans import incremental
 from tierwise.plans.incremental import Delivery, LineStore
 
@@ -38,3 +38,11 @@ def test_a_delivery_is_joined_only_to_its_own_invoices(spark, output, monkeypatc
         added = store.merge(batch, Delivery.of_ledger(sample_data.ledger(spark, delivered)))
     assert sorted(row.invoice_id for row in added.collect()) == ["498", "499"]
     assert joined == [3]
+
+
+def test_only_repeats_are_shuffled_to_list_the_dropped_lines(spark, monkeypatch):
+    grouped = rows_given(monkeypatch, cleaning, "distinct_lines", 0)
+    joined = rows_given(monkeypatch, cleaning, "look_up", 0)
+    dropped = cleaning.dropped_lines(sample_data.ledger(spark, invoices(500) + invoices(2)))
+    assert [row.row_no - row.duplicate_of for row in dropped.collect()] == [500, 500]
+    assert grouped == joined == [4]
