@@ -46,3 +46,10 @@ def test_only_repeats_are_shuffled_to_list_the_dropped_lines(spark, monkeypatch)
     dropped = cleaning.dropped_lines(sample_data.ledger(spark, invoices(500) + invoices(2)))
     assert [row.row_no - row.duplicate_of for row in dropped.collect()] == [500, 500]
     assert grouped == joined == [4]
+
+
+def test_only_repeats_are_shuffled_to_clean_a_delivery(spark, output, monkeypatch):
+    grouped = rows_given(monkeypatch, cleaning, "distinct_lines", 0)
+    delivery = Delivery.of_ledger(sample_data.ledger(spark, invoices(500) + invoices(2)))
+    assert LineStore(output).merge(0, delivery).count() == 500
+    assert grouped == [4]

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import month_start, wall_clock
 from tierwise.operators import rfm
-from tierwise.operators.cleaning import cancellations_of, clean_lines, purchases_of
+from tierwise.operators.cleaning import (
+    cancellations_of,
+    clean_lines,
+    passes_rules,
+    purchases_of,
+    split_off_repeats,
+    with_line_values,
+)
 from tierwise.operators.sieve import Sieve
 from tierwise.runtime import materialize, materialize_measured, run_together
 from tierwise.schema import CLEAN_LINE_SCHEMA, FEED_ORDER, LEDGER_ORDER, LINE_COLUMNS
@@ -74,7 +81,7 @@ class LineStore:
 
     def merge(self, batch: int, delivery: Delivery) -> DataFrame:
         """Store the clean lines of a delivery that are new, and return them."""
-        lines = clean_lines(delivery.lines, delivery.order, self.rules).withColumns(
+        lines = self._clean(delivery).withColumns(
             {
                 "source": F.lit(delivery.source),
                 "source_no": F.col(delivery.order[-1]),
@@ -89,6 +96,12 @@ class LineStore:
         }
         return DataFrame.unionByName(*run_together(self.spark, writes).values())
 
+    def _clean(self, delivery: Delivery) -> DataFrame:
+        """Only lines that may have a repeat are shuffled to meet it."""
+        single, doubtful = split_off_repeats(delivery.lines, delivery.order)
+        valid = with_line_values(single.where(passes_rules(self.rules)), self.rules)
+        return valid.unionByName(clean_lines(doubtful, delivery.order, self.rules))
+
     def _stored(self, before: int | None = None) -> DataFrame:
         return self.purchases.read(before).unionByName(self.cancellations.read(before))
 
