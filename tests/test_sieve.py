@@ -1,3 +1,4 @@
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import sample_data
@@ -53,3 +54,18 @@ def test_only_repeats_are_shuffled_to_clean_a_delivery(spark, output, monkeypatc
     delivery = Delivery.of_ledger(sample_data.ledger(spark, invoices(500) + invoices(2)))
     assert LineStore(output).merge(0, delivery).count() == 500
     assert grouped == [4]
+
+
+def test_the_first_purchases_are_stored_without_a_shuffle_by_month(spark, output, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    store = incremental.CustomerStore(output)
+    lines = [sample_data.line(when=f"{year}-01-01 09:00") for year in range(1980, 2020)]
+    store.apply(0, Delivery.of_ledger(sample_data.ledger(spark, lines).coalesce(1)))
+    assert "REBALANCE" not in plans[f"{store.lines.purchases.path}/batch=0"]
+    assert store.lines.purchases.read().select("month").distinct().count() == 40

@@ -88,10 +88,11 @@ class LineStore:
                 "month": month_start("invoice_date"),
             }
         )
-        if self.purchases.batches(before=batch):
+        is_first = not self.purchases.batches(before=batch)
+        if not is_first:
             lines = self._not_stored(lines, batch)
         writes = {
-            "purchases": partial(self.purchases.write, batch, purchases_of(lines)),
+            "purchases": partial(self.purchases.write, batch, purchases_of(lines), is_first),
             "cancellations": partial(self.cancellations.write, batch, cancellations_of(lines)),
         }
         return DataFrame.unionByName(*run_together(self.spark, writes).values())
