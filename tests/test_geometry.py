@@ -46,3 +46,21 @@ def test_a_crowd_of_balls_is_measured_only_against_its_shell(monkeypatch, extent
     places = random.integers(0, extent, (20_000, 3))
     centres = extent // 2 + random.integers(0, extent // 100, (300, 3))
     assert share_measured(monkeypatch, geometry.crowded_ball_sums, places, centres) < 0.03
+
+
+@pytest.mark.parametrize("extent", [8, MAX_EXTENT])
+def test_only_points_near_a_border_are_measured_against_the_centres(monkeypatch, extent):
+    places = np.random.default_rng(0).integers(0, extent + 1, (100_001, 3))
+    places = places[geometry.spatial_order(places)]
+    centres = np.array([[0.75, 0.5, 0.5], [0.25, 0.5, 0.5], [9, 9, 9]]) * extent
+    measured, nearest = [], geometry.nearest_centre
+    expected = geometry.sums_by_label(nearest(places, centres), places, 3)
+
+    def counting(points, centres):
+        measured.append(len(points))
+        return nearest(points, centres)
+
+    monkeypatch.setattr(geometry, "nearest_centre", counting)
+    sums = geometry.nearest_sums(places, places, [centres, centres[:1]])
+    assert np.array_equal(sums, [*expected, places.sum(axis=0)])
+    assert sum(measured) < len(places) / 2
