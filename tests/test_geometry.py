@@ -64,3 +64,12 @@ def test_only_points_near_a_border_are_measured_against_the_centres(monkeypatch,
     sums = geometry.nearest_sums(places, places, [centres, centres[:1]])
     assert np.array_equal(sums, [*expected, places.sum(axis=0)])
     assert sum(measured) < len(places) / 2
+
+
+@pytest.mark.parametrize("extent", [200, 10**6, MAX_EXTENT])
+def test_ordered_points_are_measured_only_where_a_border_cuts_them(monkeypatch, extent):
+    random = np.random.default_rng(0)
+    places, centres = (random.integers(0, extent, (count, 3)) for count in (50_001, 60))
+    ordered = places[geometry.spatial_order(places)]
+    assert share_measured(monkeypatch, geometry.ordered_ball_sums, places, centres) == 1
+    assert share_measured(monkeypatch, geometry.ordered_ball_sums, ordered, centres) < 0.2
